@@ -3,8 +3,10 @@ stay inside whole-stage code generation."""
 
 from seqdock.functions.paths import (
     READ_FILE_PATTERN,
+    file_name,
     has_hidden_part,
     is_read_file_name,
+    matches_read_pattern,
     read_mate,
     read_sample,
     run_folder,
@@ -21,6 +23,7 @@ from seqdock.functions.time import hours_between, seconds_between, utc_day
 
 __all__ = [
     "READ_FILE_PATTERN",
+    "file_name",
     "first_line",
     "fold_name",
     "has_blank_edges",
@@ -28,6 +31,7 @@ __all__ = [
     "hours_between",
     "is_int_text",
     "is_read_file_name",
+    "matches_read_pattern",
     "parse_int_strict",
     "read_mate",
     "read_sample",

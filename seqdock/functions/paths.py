@@ -11,12 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Read-file name rule: group 1 is the sample name, group 2 the mate (1 or 2). Case-sensitive and
-# anchored at the end of the path.
+# anchored at the end of the path. Other patterns are applied to the file name.
 READ_FILE_PATTERN = r"([^/]+)_R([12])[.](fastq|fq)[.]gz$"
 
-# File names that count as read files when listing a folder.
-READ_FILE_SUFFIX_PATTERN = r"[.](fastq|fq)[.]gz$"
-
 # Glob for the same suffixes, used to narrow a folder listing.
 READ_FILE_GLOB = "*.{fastq,fq}.gz"
 
@@ -27,30 +24,64 @@ def _c(col: Column | str) -> Column:
 
 def strip_scheme(path: Column | str) -> Column:
     """The path without a leading ``file:`` scheme, as local programs need it."""
-    return F.regexp_replace(_c(path), r"^file:", "")
+    p = _c(path)
+    return F.when(p.startswith("file:"), F.substring(p, 6, 1 << 30)).otherwise(p)
+
+
+def file_name(path: Column | str) -> Column:
+    """The part of the path after the last '/'."""
+    return F.substring_index(_c(path), "/", -1)
 
 
 def has_hidden_part(path: Column | str) -> Column:
     """True when a folder or file name of the path starts with ``_`` or ``.``; such files are
     ignored by discovery, as Hadoop-style listings ignore them."""
-    return strip_scheme(path).rlike(r"(^|/)[_.]")
+    p = strip_scheme(path)
+    return (
+        p.startswith("_") | p.startswith(".") | p.contains("/_") | p.contains("/.")
+    )
 
 
 def is_read_file_name(path: Column | str) -> Column:
     """True when the file name ends in ``.fastq.gz`` or ``.fq.gz`` (case-sensitive)."""
-    return _c(path).rlike(READ_FILE_SUFFIX_PATTERN)
+    p = _c(path)
+    return p.endswith(".fastq.gz") | p.endswith(".fq.gz")
+
+
+def _default_parts(path: Column | str) -> tuple[Column, Column]:
+    name = file_name(path)
+    n = F.length(name)
+    stem = (
+        F.when(name.endswith(".fastq.gz"), F.substring(name, F.lit(1), n - 9))
+        .when(name.endswith(".fq.gz"), F.substring(name, F.lit(1), n - 6))
+    )
+    m = F.length(stem)
+    tag = F.substring(stem, m - 2, 3)
+    ok = (m > 3) & ((tag == "_R1") | (tag == "_R2"))
+    sample = F.when(ok, F.substring(stem, F.lit(1), m - 3))
+    mate = F.when(ok, F.substring(stem, m, 1))
+    return sample, mate
 
 
 def read_sample(path: Column | str, pattern: str = READ_FILE_PATTERN) -> Column:
     """Sample name parsed from a read-file path; NULL when the path does not match."""
-    p = _c(path)
-    return F.when(p.rlike(pattern), F.regexp_extract(p, pattern, 1))
+    if pattern == READ_FILE_PATTERN:
+        return _default_parts(path)[0]
+    name = file_name(path)
+    return F.when(name.rlike(pattern), F.regexp_extract(name, pattern, 1))
 
 
 def read_mate(path: Column | str, pattern: str = READ_FILE_PATTERN) -> Column:
     """Mate ('1' or '2') parsed from a read-file path; NULL when the path does not match."""
-    p = _c(path)
-    return F.when(p.rlike(pattern), F.regexp_extract(p, pattern, 2))
+    if pattern == READ_FILE_PATTERN:
+        return _default_parts(path)[1]
+    name = file_name(path)
+    return F.when(name.rlike(pattern), F.regexp_extract(name, pattern, 2))
+
+
+def matches_read_pattern(path: Column | str, pattern: str = READ_FILE_PATTERN) -> Column:
+    """True when the path is a read file under the pairing rule."""
+    return read_sample(path, pattern).isNotNull()
 
 
 def run_folder(path: Column | str, incoming_prefix: str = "file:/data/seq/incoming/") -> Column:

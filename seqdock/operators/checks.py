@@ -12,6 +12,7 @@ from seqdock.functions import (
     has_blank_edges,
     has_hidden_part,
     is_int_text,
+    matches_read_pattern,
     strip_scheme,
 )
 from seqdock.sources.listing import latest_observations, list_read_files
@@ -29,7 +30,7 @@ def unlisted_files(observations: DataFrame, pattern: str = READ_FILE_PATTERN) ->
     reason = (
         F.when(has_hidden_part("path"), F.lit("hidden"))
         .when(F.col("latest.length") == 0, F.lit("empty"))
-        .when(~F.col("path").rlike(pattern), F.lit("not_read_file"))
+        .when(~matches_read_pattern("path", pattern), F.lit("not_read_file"))
     )
     return (
         latest.select("path", reason.alias("reason"), "n_rows")

@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqdock.functions import hours_between, read_sample, run_folder, seconds_between, utc_day
+from seqdock.functions import (
+    hours_between,
+    read_sample,
+    run_folder,
+    seconds_between,
+    strip_scheme,
+    utc_day,
+)
 from seqdock.operators.pairing import mate_groups
 
 ATTEMPT_COLUMNS = ("run_id", "sample", "success", "exit_code", "error", "started_at", "finished_at")
@@ -175,7 +182,7 @@ def _file_times(registry: DataFrame, listed: DataFrame, how: str) -> DataFrame:
         "sample", F.explode(F.array_distinct(F.array("r1", "r2"))).alias("local_path")
     ).filter(F.col("local_path").isNotNull())
     files = listed.select(
-        F.regexp_replace("path", r"^file:", "").alias("local_path"), "modification_time"
+        strip_scheme("path").alias("local_path"), "modification_time"
     )
     agg = F.min if how == "min" else F.max
     return (
