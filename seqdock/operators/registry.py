@@ -63,12 +63,20 @@ def key_violations(rows: DataFrame) -> DataFrame:
     return counts.filter(F.col("sample").isNull() | (F.col("n_rows") > 1))
 
 
-def require_unique_keys(rows: DataFrame, shown: int = 20) -> None:
-    """Raise, naming the keys, when ``rows`` hold a NULL or repeated sample name."""
-    bad = key_violations(rows).limit(shown).collect()
-    if bad:
+def require_unique_keys(rows: DataFrame, shown: int = 20) -> int:
+    """Raise, naming the keys, when ``rows`` hold a NULL or repeated sample name; otherwise
+    return the number of rows. One aggregate pass in the common case; the names are gathered
+    (at most ``shown`` of them) only when there is something to refuse."""
+    per_key = rows.groupBy("sample").agg(F.count(F.lit(1)).alias("n_rows"))
+    totals = per_key.agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n"),
+        F.count_if(F.col("sample").isNull() | (F.col("n_rows") > 1)).alias("bad"),
+    ).first()
+    if totals["bad"]:
+        bad = key_violations(rows).limit(shown).collect()
         names = ", ".join("NULL" if r["sample"] is None else repr(r["sample"]) for r in bad)
         raise ValueError(f"registration refused: NULL or repeated sample names: {names}")
+    return int(totals["n"])
 
 
 def pending_samples(registry: DataFrame) -> DataFrame:

@@ -47,6 +47,7 @@ def register_new_samples(
     store: Store,
     lines: DataFrame,
     snapshot_lines: bool = True,
+    snapshot_pending: bool = True,
 ) -> DataFrame:
     """Append the unseen samples of ``lines`` to the store's registry; return the rows added.
 
@@ -57,13 +58,14 @@ def register_new_samples(
     """
     store.create_registry()
     if snapshot_lines:
-        store.snapshot("discovered", lines)
+        # Later steps read the snapshot, so the sheet is parsed once.
+        lines = store.snapshot("discovered", lines)
     registry = store.samples()
     staged = store.snapshot("new", validated_new_rows(lines, registry))
-    require_unique_keys(staged)
-    if staged.limit(1).count() > 0:
+    if require_unique_keys(staged) > 0:
         store.append("samples", staged.select(*REGISTRY_COLUMNS))
-    store.snapshot("pending", pending_samples(store.registry()))
+    if snapshot_pending:
+        store.snapshot("pending", pending_samples(store.registry()))
     return store.read_stage("new", REGISTRY_SCHEMA)
 
 

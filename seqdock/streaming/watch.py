@@ -97,7 +97,7 @@ def register_batch(
     )
     observed = seen.join(touched, "sample", "left_semi").drop("sample")
     paired = discover_samples(list_read_files(observed), species, genome_size)
-    return register_new_samples(store, paired, snapshot_lines=False)
+    return register_new_samples(store, paired, snapshot_lines=False, snapshot_pending=False)
 
 
 def watch_folder(
