@@ -48,6 +48,7 @@ def register_new_samples(
     lines: DataFrame,
     snapshot_lines: bool = True,
     snapshot_pending: bool = True,
+    names_unique: bool = False,
 ) -> DataFrame:
     """Append the unseen samples of ``lines`` to the store's registry; return the rows added.
 
@@ -55,6 +56,9 @@ def register_new_samples(
     the registry (first registration wins). The whole batch is refused, and nothing appended,
     on a NULL or repeated new name or a genome size that is not a 32-bit integer. The lines,
     the new rows and the pending rows after the append are kept as stage snapshots.
+
+    ``names_unique`` skips the key check for input that has one non-NULL name per row by
+    construction, such as pairing output (grouped by name).
     """
     store.create_registry()
     if snapshot_lines:
@@ -62,7 +66,8 @@ def register_new_samples(
         lines = store.snapshot("discovered", lines)
     registry = store.samples()
     staged = store.snapshot("new", validated_new_rows(lines, registry))
-    if require_unique_keys(staged) > 0:
+    n_new = staged.limit(1).count() if names_unique else require_unique_keys(staged)
+    if n_new > 0:
         store.append("samples", staged.select(*REGISTRY_COLUMNS))
     if snapshot_pending:
         store.snapshot("pending", pending_samples(store.registry()))

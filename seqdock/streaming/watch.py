@@ -4,15 +4,22 @@ Mates can land in different micro-batches, so a batch is never paired alone. Eac
 
 1. stores its observations as ``seen_files/batch_id=<id>`` (overwritten on a replay, so a
    replayed batch adds nothing);
-2. takes the sample names the batch touches, and pairs all seen observations of those names
-   with the discovery rules;
+2. folds them into the *open files*: the latest observation of every read-file path whose
+   sample is not registered yet, and pairs the open files with the discovery rules;
 3. registers the paired names the registry does not hold (the anti join makes this
    idempotent), and optionally processes them at once.
 
 A sample is registered at the first batch end at which it is paired; later files never undo or
-change it. The checkpoint lets a restarted query resume without losing or repeating a batch.
-There is no watermark or state store: the seen-files table is the state, and it is shared
-storage that survives executor and driver loss.
+change it, so files of registered names leave the open set. A batch therefore costs in
+proportion to the open files, not to everything ever seen. The open set is written to one of
+two slots (``open_files/slot=<id % 2>``) with a marker naming the batch; batch ``N`` reads
+slot ``(N - 1) % 2`` and writes the other, so a replayed batch finds its input intact. When the
+marker of the previous batch is missing (first batch, or a stop between the write and the
+marker), the open set is rebuilt from the seen-files table.
+
+The checkpoint lets a restarted query resume without losing or repeating a batch. There is no
+watermark or state store: the tables are the state, on shared storage that survives executor
+and driver loss.
 """
 
 from __future__ import annotations
@@ -30,6 +37,7 @@ from seqdock.operators.processing import DEFAULT_PROGRAM
 from seqdock.plans.processing import new_run_id, run_selected_samples
 from seqdock.plans.registration import register_new_samples
 from seqdock.sources.listing import list_read_files
+from seqdock.session import path_exists, touch_file
 from seqdock.sources.store import Store
 
 BINARY_FILE_SCHEMA = T.StructType(
@@ -72,6 +80,44 @@ def folder_stream(
     )
 
 
+# The seen-files table as read back, with its partition column.
+SEEN_TABLE_SCHEMA = T.StructType([*SEEN_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+
+OPEN_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("sample", T.StringType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("modification_time", T.TimestampType()),
+    ]
+)
+
+
+def _open_slot(store: Store, batch_id: int) -> str:
+    return store.path(f"open_files/slot={batch_id % 2}")
+
+
+def _marker(store: Store, batch_id: int) -> str:
+    return f"{_open_slot(store, batch_id)}/_batch_{batch_id}"
+
+
+def _previous_open_files(store: Store, batch_id: int) -> DataFrame:
+    """Open files as of the end of the previous batch: its slot when the marker shows it is
+    complete, else rebuilt from every earlier seen batch."""
+    spark = store.spark
+    if batch_id > 0 and path_exists(spark, _marker(store, batch_id - 1)):
+        return spark.read.schema(OPEN_SCHEMA).parquet(_open_slot(store, batch_id - 1))
+    seen_root = store.path("seen_files")
+    if not path_exists(spark, seen_root):
+        return spark.createDataFrame([], OPEN_SCHEMA)
+    return (
+        spark.read.schema(SEEN_TABLE_SCHEMA)
+        .parquet(seen_root)
+        .filter((F.col("batch_id") < batch_id) & F.col("sample").isNotNull())
+        .select(*OPEN_SCHEMA.fieldNames())
+    )
+
+
 def register_batch(
     store: Store,
     batch: DataFrame,
@@ -81,23 +127,41 @@ def register_batch(
 ) -> DataFrame:
     """Handle one micro-batch of observations; returns the rows registered by it."""
     spark = store.spark
-    seen_root = store.path("seen_files")
+    current = f"{store.path('seen_files')}/batch_id={batch_id}"
     batch.select(
         "path", "length", "modification_time", read_sample("path").alias("sample")
-    ).write.mode("overwrite").parquet(f"{seen_root}/batch_id={batch_id}")
+    ).write.mode("overwrite").parquet(current)
 
-    seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_root).select(*SEEN_SCHEMA.fieldNames())
-    touched = (
+    arrived = (
         spark.read.schema(SEEN_SCHEMA)
-        .parquet(f"{seen_root}/batch_id={batch_id}")
+        .parquet(current)
         .filter(F.col("sample").isNotNull())
-        .select("sample")
-        .distinct()
+        .select(*OPEN_SCHEMA.fieldNames())
+    )
+    # Latest state per path (a partial aggregate, so a hot name is combined map-side), keeping
+    # only names the registry does not hold yet.
+    latest = (
+        _previous_open_files(store, batch_id)
+        .unionByName(arrived)
+        .groupBy("path", "sample")
+        .agg(F.max(F.struct("modification_time", "length")).alias("_latest"))
         .join(store.samples().select("sample"), "sample", "left_anti")
+        .select(
+            "path",
+            "sample",
+            F.col("_latest.length").alias("length"),
+            F.col("_latest.modification_time").alias("modification_time"),
+        )
+    )
+    slot = _open_slot(store, batch_id)
+    latest.write.mode("overwrite").parquet(slot)
+    touch_file(spark, _marker(store, batch_id))
+
+    open_files = spark.read.schema(OPEN_SCHEMA).parquet(slot).drop("sample")
+    paired = discover_samples(list_read_files(open_files), species, genome_size)
+    return register_new_samples(
+        store, paired, snapshot_lines=False, snapshot_pending=False, names_unique=True
     )
-    observed = seen.join(touched, "sample", "left_semi").drop("sample")
-    paired = discover_samples(list_read_files(observed), species, genome_size)
-    return register_new_samples(store, paired, snapshot_lines=False, snapshot_pending=False)
 
 
 def watch_folder(

@@ -72,3 +72,43 @@ def test_stream_mark_processed_equals_batch_marking(spark, tmp_path):
     want = sorted(map(tuple, mark_processed(registry, outcomes).collect()), key=repr)
     assert got == want
     assert {r["sample"] for r in store.registry().filter(F.col("processed")).collect()} == {"s0", "s1", "s2"}
+
+
+def test_open_files_rebuilt_when_marker_missing(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    store.create_registry()
+    b0 = obs(spark, [("file:/in/a_R1.fastq.gz", 10, T0), ("file:/in/b_R1.fastq.gz", 10, T0)])
+    assert register_batch(store, b0, 0).count() == 0
+    # A stop between the open-files write and its marker: the next batch rebuilds the open
+    # files from the seen-files table and still pairs the earlier mates.
+    marker = tmp_path / "store" / "open_files" / "slot=0" / "_batch_0"
+    assert marker.exists()
+    marker.unlink()
+    b1 = obs(spark, [("file:/in/a_R2.fastq.gz", 10, T0), ("file:/in/b_R2.fastq.gz", 10, T0)])
+    assert sorted(r["sample"] for r in register_batch(store, b1, 1).collect()) == ["a", "b"]
+
+
+def test_registered_names_leave_the_open_files(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    store.create_registry()
+    b0 = obs(spark, [("file:/in/a_R1.fastq.gz", 10, T0), ("file:/in/a_R2.fastq.gz", 10, T0),
+                     ("file:/in/c_R1.fastq.gz", 10, T0)])
+    assert [r["sample"] for r in register_batch(store, b0, 0).collect()] == ["a"]
+    b1 = obs(spark, [("file:/in/x/a_R1.fastq.gz", 10, T0)])
+    assert register_batch(store, b1, 1).count() == 0
+    left = store.spark.read.parquet(store.path("open_files/slot=1"))
+    assert sorted(r["path"] for r in left.collect()) == ["file:/in/c_R1.fastq.gz"]
+
+
+def test_file_emptied_later_makes_a_sample_paired(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    store.create_registry()
+    b0 = obs(spark, [("file:/in/d_R1.fastq.gz", 10, T0), ("file:/in/x/d_R1.fastq.gz", 10, T0),
+                     ("file:/in/d_R2.fastq.gz", 10, T0)])
+    assert register_batch(store, b0, 0).count() == 0  # ambiguous
+    # The second R1 is rewritten empty, so it leaves the listing; a replay of the old,
+    # non-empty observation does not bring it back.
+    b1 = obs(spark, [("file:/in/x/d_R1.fastq.gz", 0, T0 + dt.timedelta(hours=1)),
+                     ("file:/in/x/d_R1.fastq.gz", 10, T0)])
+    rows = register_batch(store, b1, 1).collect()
+    assert [(r["sample"], r["r1"]) for r in rows] == [("d", "/in/d_R1.fastq.gz")]
