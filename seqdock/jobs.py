@@ -276,6 +276,11 @@ def genome_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.genome_size_quantiles(stored_registry(spark, tables_dir))
 
 
+def species_size_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored samples whose genome size is far outside their species' quartile range."""
+    return ops.species_size_outliers(stored_registry(spark, tables_dir))
+
+
 def backlog_age(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Pending samples of the view by wait since their files were written, as of ``as_of``
     (default: the latest file observation, i.e. the time of the last listing)."""

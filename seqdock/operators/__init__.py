@@ -52,6 +52,7 @@ from seqdock.operators.reports import (
     run_folder_summary,
     run_summary,
     run_totals,
+    species_size_outliers,
     status_by_species,
     status_counts,
     time_to_first_success,

@@ -172,6 +172,47 @@ def genome_size_quantiles(registry: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
+def species_size_outliers(
+    registry: DataFrame, fence: float = 1.5, min_samples: int = 5, accuracy: int = 10_000
+) -> DataFrame:
+    """Registered samples whose genome size lies outside their species' Tukey fences.
+
+    The fences are ``q25 - fence * IQR`` and ``q75 + fence * IQR`` from the approximate
+    quartiles of :func:`genome_size_quantiles`; species with fewer than ``min_samples`` sized
+    samples are not judged. ``side`` is ``low`` or ``high``. Such rows are most often a wrong
+    species or a size typed in the wrong unit.
+
+    The quartiles are one row per species, built from mergeable per-task summaries, so a
+    species holding most of the registry never gathers its sizes in one task; the join back to
+    the samples is left to AQE, which broadcasts the small quartile side or splits a hot
+    species' partition.
+    """
+    sized = registry.filter(F.col("genome_size").isNotNull() & F.col("species").isNotNull())
+    quartiles = genome_size_quantiles(sized, accuracy).filter(F.col("n") >= min_samples)
+    iqr = F.col("q75") - F.col("q25")
+    fences = quartiles.select(
+        "species",
+        "n",
+        "q25",
+        "q75",
+        (F.col("q25") - F.lit(fence) * iqr).alias("low_fence"),
+        (F.col("q75") + F.lit(fence) * iqr).alias("high_fence"),
+    )
+    side = (
+        F.when(F.col("genome_size") < F.col("low_fence"), F.lit("low"))
+        .when(F.col("genome_size") > F.col("high_fence"), F.lit("high"))
+    )
+    return (
+        sized.select("sample", "species", "genome_size")
+        .join(fences, "species")
+        .withColumn("side", side)
+        .filter(F.col("side").isNotNull())
+        .select(
+            "sample", "species", "genome_size", "n", "q25", "q75", "low_fence", "high_fence", "side"
+        )
+    )
+
+
 def _file_times(registry: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     """Per registry sample, the least or greatest time of its listed r1/r2 files.
 

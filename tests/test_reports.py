@@ -80,3 +80,44 @@ def test_chronic_failures_threshold(spark, threshold):
     )
     rows = chronic_failures(registry, outcomes, threshold).collect()
     assert len(rows) == 1 and rows[0]["last_error"] == "new\ntail" and rows[0]["n_failed"] == 2
+
+
+def test_species_size_outliers_fences(spark):
+    from seqdock.operators import species_size_outliers
+
+    rows = [(f"e{i}", None, 5_000_000, "E", None, None, False, None) for i in range(8)]
+    rows += [("e_big", None, 5_000_000_000 // 1000, "E", None, None, False, None),
+             ("e_small", None, 5_000, "E", None, None, True, None),
+             ("s1", None, 2_800_000, "S", None, None, False, None),
+             ("s2", None, 280_000_000, "S", None, None, False, None),
+             ("nosize", None, None, "E", None, None, False, None),
+             ("nospecies", None, 1, None, None, None, False, None)]
+    reg = spark.createDataFrame(rows, REGISTRY_SCHEMA)
+    got = {(r["sample"], r["side"]) for r in species_size_outliers(reg).collect()}
+    # E's quartiles are all 5 Mb, so any other size is outside; S has too few samples to judge.
+    assert got == {("e_small", "low")}
+
+
+def test_species_size_outliers_match_brute_force(spark):
+    from seqdock.operators import genome_size_quantiles, species_size_outliers
+
+    rnd = random.Random(11)
+    rows = []
+    for sp, centre in [("E", 5_000_000), ("S", 2_800_000), ("K", 5_500_000)]:
+        for i in range(200):
+            size = int(rnd.gauss(centre, centre * 0.05))
+            if i % 40 == 0:
+                size = size * 100 if i % 80 == 0 else size // 1000
+            rows.append((f"{sp}{i}", None, size, sp, None, None, False, None))
+    reg = spark.createDataFrame(rows, REGISTRY_SCHEMA)
+    q = {r["species"]: r for r in genome_size_quantiles(reg).collect()}
+    expected = set()
+    for name, _, size, sp, *_ in rows:
+        iqr = q[sp]["q75"] - q[sp]["q25"]
+        if size < q[sp]["q25"] - 1.5 * iqr:
+            expected.add((name, "low"))
+        elif size > q[sp]["q75"] + 1.5 * iqr:
+            expected.add((name, "high"))
+    got = {(r["sample"], r["side"]) for r in species_size_outliers(reg).collect()}
+    assert got == expected
+    assert len(got) >= 15
