@@ -182,8 +182,15 @@ def snapshot_stage(
     )
 
 
-def manifest_line_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.manifest_line_errors(_t(spark, tables_dir, "manifest_rows"))
+def manifest_line_errors(
+    spark: SparkSession, tables_dir: str, store_root: str | None = None
+) -> DataFrame:
+    """Sheet lines that would break registration, with every reason; kept as the quarantine
+    table that :func:`seqdock.plans.register_clean_lines` also writes and registers around."""
+    store = Store(spark, store_root or scratch_path(spark, "store"))
+    return store.replace(
+        "quarantine/lines", ops.manifest_line_errors(_t(spark, tables_dir, "manifest_rows"))
+    )
 
 
 def manifest_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

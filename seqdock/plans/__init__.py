@@ -13,6 +13,7 @@ from seqdock.plans.registration import (
     ensure_registry,
     intake_counts,
     pending_after_delivery,
+    register_clean_lines,
     register_new_samples,
     register_samples,
     registry_after_delivery,
@@ -27,6 +28,7 @@ __all__ = [
     "pending_after_delivery",
     "process_backlog_in_waves",
     "process_pending_samples",
+    "register_clean_lines",
     "register_new_samples",
     "register_samples",
     "registry_after_delivery",

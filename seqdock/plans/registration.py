@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seqdock.operators.checks import manifest_line_errors
 from seqdock.operators.registry import (
     conform_samples,
     new_samples,
@@ -74,6 +75,19 @@ def register_new_samples(
     return store.read_stage("new", REGISTRY_SCHEMA)
 
 
+def register_clean_lines(store: Store, lines: DataFrame) -> DataFrame:
+    """Quarantine the sheet lines that would break registration and register the rest.
+
+    The problem lines (see :func:`seqdock.operators.manifest_line_errors`), with every reason,
+    replace the table ``quarantine/lines``; the other lines are registered as in
+    :func:`register_new_samples`. Unlike that job, one bad line does not refuse the sheet.
+    ``lines`` must carry the provenance column ``row_id``. Returns the rows appended.
+    """
+    quarantined = store.replace("quarantine/lines", manifest_line_errors(lines))
+    clean = lines.join(quarantined.select("row_id"), "row_id", "left_anti")
+    return register_new_samples(store, clean)
+
+
 def register_samples(store: Store, lines: DataFrame) -> DataFrame:
     """Register the sheet and return the whole registry after the append (stored rows).
 

@@ -122,3 +122,22 @@ def test_snapshot_stage_replaces(spark, store):
     plans.snapshot_stage(store, "new", lines)
     back = plans.snapshot_stage(store, "new", new_samples(lines, store.samples()))
     assert sorted(r["sample"] for r in Store(spark, store.root).read_stage("new", back.schema).collect()) == ["007", "NA"]
+
+
+def test_register_clean_lines_quarantines_bad_lines(spark, store):
+    from seqdock.schemas import MANIFEST_COLUMNS
+
+    def line(row_id, sample, size):
+        return (row_id, "s.tsv", row_id, sample, "paired-end", size, "E", f"/in/{sample}_R1.fastq.gz",
+                f"/in/{sample}_R2.fastq.gz", None)
+
+    schema = "row_id bigint, sheet string, line_no int, " + ", ".join(f"{c} string" for c in MANIFEST_COLUMNS)
+    lines = spark.createDataFrame(
+        [line(1, "ok1", "5000000"), line(2, "bad_size", "4.8e6"), line(3, None, "1"),
+         line(4, "twice", "1"), line(5, "twice", "1"), line(6, " padded", "1"), line(7, "b", "1")],
+        schema,
+    )
+    added = plans.register_clean_lines(store, lines)
+    assert sorted(r["sample"] for r in added.collect()) == ["ok1"]  # b is already registered
+    quarantined = spark.read.parquet(store.path("quarantine/lines"))
+    assert sorted(r["row_id"] for r in quarantined.collect()) == [2, 3, 4, 5, 6]
