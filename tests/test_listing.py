@@ -79,3 +79,39 @@ def test_latest_observation_decides(spark):
     obs = spark.createDataFrame(rows, "path string, length bigint, modification_time timestamp")
     listed = {r["path"]: r["length"] for r in list_read_files(obs).collect()}
     assert listed == {"file:/in/a_R1.fastq.gz": 10, "file:/in/old_R1.fastq.gz": 3}
+
+
+def _fails_on_007(argv):
+    sample = argv[argv.index("--sample") + 1]
+    return 1 if sample == "007" else 0
+
+
+def test_intake_of_a_folder_twice(spark, folder, tmp_path):
+    from seqdock.plans import run_intake
+    from seqdock.sources import Store
+
+    store = Store(spark, str(tmp_path / "store"))
+    sheet = str(tmp_path / "sheet")
+    first = run_intake(store, observe_folder(spark, str(folder)), sheet, _fails_on_007,
+                       species="Escherichia coli", run_id="i1").first().asDict()
+    # Paired: a, b_1, 007; e is ambiguous, c and d are incomplete.
+    assert first == {"n_paired": 3, "n_inserted": 3, "attempted": 3, "succeeded": 2, "failed": 1,
+                     "n_pending_after": 1}
+    again = run_intake(store, observe_folder(spark, str(folder)), sheet, _fails_on_007,
+                       run_id="i2").first().asDict()
+    assert again == {"n_paired": 3, "n_inserted": 0, "attempted": 1, "succeeded": 0, "failed": 1,
+                     "n_pending_after": 1}
+    assert {r["species"] for r in store.samples().collect()} == {"Escherichia coli"}
+
+
+def test_intake_of_an_empty_folder_reports_zeros(spark, tmp_path):
+    from seqdock.plans import run_intake
+    from seqdock.sources import Store
+
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    store = Store(spark, str(tmp_path / "store"))
+    row = run_intake(store, observe_folder(spark, str(empty)), str(tmp_path / "sheet"),
+                     _fails_on_007, run_id="i0").first().asDict()
+    assert set(row.values()) == {0}
+    assert store.exists("samples") and store.samples().count() == 0

@@ -154,3 +154,18 @@ def test_select_and_enqueue(spark, tmp_path):
     keys = spark.createDataFrame([("s001",), ("p",), ("n",), ("ghost",)], "sample string")
     out = plans.run_selected_samples(store, keys, fails_on_multiples_of_seven, "sel").collect()
     assert [r["sample"] for r in out] == ["s001"]
+
+
+def test_enqueue_serves_one_run_per_new_key(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    store.create_registry()
+    store.append("samples", spark.createDataFrame(registry_rows(8), REGISTRY_SCHEMA))
+    store.append("work_keys", spark.createDataFrame([("s001",)], "sample string"))
+    added = plans.enqueue_pending(store, fails_on_multiples_of_seven, run_id="q1", parallelism=3)
+    assert sorted(r["sample"] for r in added.collect()) == [f"s{i:03d}" for i in range(8) if i != 1]
+    runs = store.outcomes().filter(F.col("run_id") == "q1").collect()
+    assert sorted(r["sample"] for r in runs) == [f"s{i:03d}" for i in range(8) if i != 1]
+    assert {r["sample"] for r in runs if not r["success"]} == {"s000", "s007"}
+    # Successes are marked; failures stay pending and are not queued again.
+    assert plans.enqueue_pending(store, fails_on_multiples_of_seven, run_id="q2").count() == 0
+    assert store.outcomes().filter(F.col("run_id") == "q2").count() == 0
