@@ -66,9 +66,10 @@ def register_new_samples(
         # Later steps read the snapshot, so the sheet is parsed once.
         lines = store.snapshot("discovered", lines)
     registry = store.samples()
-    staged = store.snapshot("new", validated_new_rows(lines, registry))
-    n_new = staged.limit(1).count() if names_unique else require_unique_keys(staged)
+    staged, n_new = store.snapshot_counted("new", validated_new_rows(lines, registry))
     if n_new > 0:
+        if not names_unique:
+            require_unique_keys(staged)
         store.append("samples", staged.select(*REGISTRY_COLUMNS))
     if snapshot_pending:
         store.snapshot("pending", pending_samples(store.registry()))

@@ -18,7 +18,9 @@ jobs, which commit whole or not at all. One writer per store is assumed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,8 +59,17 @@ class Store:
 
         ``df`` must not read the table it replaces; stage inputs never do.
         """
-        df.write.mode("overwrite").parquet(self.path(table))
-        return self.spark.read.schema(df.schema).parquet(self.path(table))
+        return self.replace_counted(table, df)[0]
+
+    def replace_counted(self, table: str, df: DataFrame) -> tuple[DataFrame, int]:
+        """Like :meth:`replace`, also returning the number of rows written. The count is
+        observed during the write itself, so it costs no second pass."""
+        written = Observation(f"rows_written_{uuid.uuid4().hex[:8]}")
+        df.observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
+            self.path(table)
+        )
+        back = self.spark.read.schema(df.schema).parquet(self.path(table))
+        return back, int(written.get["n"])
 
     # -- registry ----------------------------------------------------------------------------
     def create_registry(self) -> None:
@@ -98,5 +109,9 @@ class Store:
         """Keep ``df`` as the stage table ``name``, replacing the previous snapshot."""
         return self.replace(self.stage(name), df)
 
+    def snapshot_counted(self, name: str, df: DataFrame) -> tuple[DataFrame, int]:
+        """:meth:`snapshot` that also returns the number of rows kept."""
+        return self.replace_counted(self.stage(name), df)
+
     def read_stage(self, name: str, schema: T.StructType) -> DataFrame:
         return self.read(self.stage(name), schema)
