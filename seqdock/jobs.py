@@ -34,18 +34,22 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File observations: path, length, modification_time."""
     return _t(spark, tables_dir, "read_files").select("path", "length", "modification_time")
 
 
 def listed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listed read files (latest observation per path, discovery rules applied)."""
     return listing.list_read_files(observations(spark, tables_dir))
 
 
 def stored_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry as stored, flags as written."""
     return _t(spark, tables_dir, "sample_registry")
 
 
 def attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every recorded analysis attempt."""
     return _t(spark, tables_dir, "outcomes")
 
 
@@ -60,6 +64,7 @@ def latest_sheet(lines: DataFrame) -> str | None:
 
 
 def sheet_lines(spark: SparkSession, tables_dir: str, sheet: str | None = None) -> DataFrame:
+    """The lines of one sheet (default: the sheet delivered last)."""
     lines = _t(spark, tables_dir, "manifest_rows")
     chosen = sheet if sheet is not None else latest_sheet(lines)
     return lines.filter(F.col("sheet") == F.lit(chosen))
@@ -124,14 +129,17 @@ def unlisted_files(
 
 
 def duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations delivered more than once with identical values."""
     return ops.duplicate_listings(observations(spark, tables_dir))
 
 
 def rewritten_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths whose observations disagree on size or time: first and latest state."""
     return ops.rewritten_files(observations(spark, tables_dir))
 
 
 def daily_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed read files and bytes per day of modification."""
     return ops.daily_arrivals(listed_files(spark, tables_dir))
 
 
@@ -152,6 +160,7 @@ def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def intake_counts(spark: SparkSession, tables_dir: str, sheet: str | None = None) -> DataFrame:
+    """One row: how many samples the sheet adds and how many then wait."""
     return registration.intake_counts(
         stored_registry(spark, tables_dir), sheet_lines(spark, tables_dir, sheet)
     )
@@ -194,14 +203,17 @@ def manifest_line_errors(
 
 
 def manifest_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names delivered with different values on several lines."""
     return ops.manifest_conflicts(_t(spark, tables_dir, "manifest_rows"))
 
 
 def case_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered or delivered names that differ only in case or edge blanks."""
     return ops.case_collisions(stored_registry(spark, tables_dir), _t(spark, tables_dir, "manifest_rows"))
 
 
 def unsheeted_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples paired on disk that no sheet lists and the registry lacks."""
     return ops.unsheeted_samples(
         ops.discover_samples(listed_files(spark, tables_dir)),
         _t(spark, tables_dir, "manifest_rows"),
@@ -239,12 +251,14 @@ def build_invocations(
 
 
 def registry_path_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered samples whose stored paths differ from where discovery pairs them now."""
     return ops.registry_path_drift(
         stored_registry(spark, tables_dir), ops.discover_samples(listed_files(spark, tables_dir))
     )
 
 
 def registered_files_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered samples whose stored read files are no longer listed."""
     return ops.registered_files_missing(stored_registry(spark, tables_dir), observations(spark, tables_dir))
 
 
@@ -260,26 +274,32 @@ def status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_by_species(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed and unprocessed counts of the registry view per species."""
     return ops.status_by_species(registry_view(spark, tables_dir))
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts, successes and failures per processing run."""
     return ops.run_summary(attempts(spark, tables_dir))
 
 
 def run_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wall-clock span and attempt times of each processing run."""
     return ops.run_durations(attempts(spark, tables_dir))
 
 
 def daily_successes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples first succeeding on each day, and the attempts made that day."""
     return ops.daily_successes(attempts(spark, tables_dir))
 
 
 def approx_daily_distinct_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct sample names attempted per day."""
     return ops.approx_daily_distinct_samples(attempts(spark, tables_dir))
 
 
 def genome_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate genome-size quartiles per species."""
     return ops.genome_size_quantiles(stored_registry(spark, tables_dir))
 
 
@@ -298,10 +318,12 @@ def backlog_age(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
 
 
 def run_folder_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run folder: pairing status counts, registered and processed samples."""
     return ops.run_folder_summary(listed_files(spark, tables_dir), registry_view(spark, tables_dir))
 
 
 def time_to_first_success(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from a sample's files landing to its first successful analysis."""
     return ops.time_to_first_success(
         stored_registry(spark, tables_dir), attempts(spark, tables_dir), listed_files(spark, tables_dir)
     )
@@ -309,30 +331,37 @@ def time_to_first_success(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- attempts ----------------------------------------------------------------------------------
 def attempts_per_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sample: attempts, failures and the first success."""
     return ops.attempts_per_sample(attempts(spark, tables_dir))
 
 
 def chronic_failures(spark: SparkSession, tables_dir: str, threshold: int = 5) -> DataFrame:
+    """Pending samples with at least ``threshold`` failed attempts."""
     return ops.chronic_failures(registry_view(spark, tables_dir), attempts(spark, tables_dir), threshold)
 
 
 def failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed attempts by exit status and first line of the error."""
     return ops.failure_reasons(attempts(spark, tables_dir))
 
 
 def orphan_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts recorded for names the registry does not hold."""
     return ops.orphan_outcomes(attempts(spark, tables_dir), stored_registry(spark, tables_dir))
 
 
 def unmarked_successes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered samples with a recorded success that the stored flag misses."""
     return ops.unmarked_successes(stored_registry(spark, tables_dir), attempts(spark, tables_dir))
 
 
 def null_flag_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered samples whose flag is NULL (never pending, never run)."""
     return ops.null_flag_samples(stored_registry(spark, tables_dir), attempts(spark, tables_dir))
 
 
 def duplicate_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempt rows written more than once."""
     return ops.duplicate_attempts(attempts(spark, tables_dir))
 
 
@@ -342,4 +371,5 @@ def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retry_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending samples of the view, never-tried first, then the least tried."""
     return ops.retry_queue(registry_view(spark, tables_dir), attempts(spark, tables_dir))
