@@ -112,3 +112,35 @@ def test_file_emptied_later_makes_a_sample_paired(spark, tmp_path):
                      ("file:/in/x/d_R1.fastq.gz", 10, T0)])
     rows = register_batch(store, b1, 1).collect()
     assert [(r["sample"], r["r1"]) for r in rows] == [("d", "/in/d_R1.fastq.gz")]
+
+
+def test_watch_a_real_folder_and_process_new_samples(spark, tmp_path):
+    import gzip
+    import os
+
+    from seqdock.streaming import folder_stream
+
+    root = tmp_path / "incoming"
+    old = (T0 - dt.timedelta(days=400)).timestamp()
+    for rel in ["run1/a_R1.fastq.gz", "run1/a_R2.fastq.gz", "run1/b_R1.fq.gz", "run2/b_R2.fq.gz",
+                "run2/c_R1.fastq.gz", "run2/notes.txt"]:
+        p = root / rel
+        p.parent.mkdir(parents=True, exist_ok=True)
+        p.write_bytes(gzip.compress(b"@r\nACGT\n+\nIIII\n"))
+        os.utime(p, (old, old))  # copied with an old modification time
+
+    def fails_on_b(argv):
+        return 1 if argv[argv.index("--sample") + 1] == "b" else 0
+
+    store = Store(spark, str(tmp_path / "store"))
+    checkpoint = str(tmp_path / "ckpt")
+    watch_folder(store, folder_stream(spark, str(root)), checkpoint, species="E", processor=fails_on_b,
+                 trigger={"availableNow": True}, parallelism=2).awaitTermination()
+    assert sorted(r["sample"] for r in store.samples().collect()) == ["a", "b"]
+    flags = {r["sample"]: r["processed"] for r in store.registry().collect()}
+    assert flags == {"a": True, "b": False}
+    assert store.outcomes().count() == 2
+    # A restart over the same checkpoint sees no new file and repeats nothing.
+    watch_folder(store, folder_stream(spark, str(root)), checkpoint, processor=fails_on_b,
+                 trigger={"availableNow": True}).awaitTermination()
+    assert store.samples().count() == 2 and store.outcomes().count() == 2
