@@ -115,6 +115,11 @@ def ambiguous_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.ambiguous_samples(listed_files(spark, tables_dir))
 
 
+def mate_arrival_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per paired sample, the hours between its R1 and R2 files landing."""
+    return ops.mate_arrival_gaps(listed_files(spark, tables_dir))
+
+
 def incomplete_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Samples with one mate on disk, and since when."""
     return ops.incomplete_samples(listed_files(spark, tables_dir))
@@ -329,6 +334,14 @@ def time_to_first_success(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def turnaround_by_species(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile hours from files landing to first success,
+    per species."""
+    return ops.turnaround_by_species(
+        stored_registry(spark, tables_dir), attempts(spark, tables_dir), listed_files(spark, tables_dir)
+    )
+
+
 # -- attempts ----------------------------------------------------------------------------------
 def attempts_per_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sample: attempts, failures and the first success."""

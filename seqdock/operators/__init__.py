@@ -26,6 +26,7 @@ from seqdock.operators.pairing import (
     ambiguous_samples,
     discover_samples,
     incomplete_samples,
+    mate_arrival_gaps,
     mate_groups,
     pair_reads,
 )
@@ -56,6 +57,7 @@ from seqdock.operators.reports import (
     status_by_species,
     status_counts,
     time_to_first_success,
+    turnaround_by_species,
 )
 
 __all__ = [name for name in dir() if not name.startswith("_")]

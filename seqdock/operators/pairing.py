@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqdock.functions import READ_FILE_PATTERN, read_mate, read_sample, strip_scheme
+from seqdock.functions import READ_FILE_PATTERN, hours_between, read_mate, read_sample, strip_scheme
 
 
 def parse_read_files(listed: DataFrame, pattern: str = READ_FILE_PATTERN) -> DataFrame:
@@ -111,3 +111,26 @@ def incomplete_samples(listed: DataFrame, pattern: str = READ_FILE_PATTERN) -> D
         F.when(has1, F.col("r1")).otherwise(F.col("r2")).alias("present_path"),
         F.when(has1, F.col("r1_time")).otherwise(F.col("r2_time")).alias("since"),
     )
+
+
+def mate_arrival_gaps(listed: DataFrame, pattern: str = READ_FILE_PATTERN) -> DataFrame:
+    """Per paired sample: when each mate's file was written and the hours between them.
+
+    Mates of one sample often land hours apart; this shows how long a half-arrived sample
+    waits, which sizes the watcher's trigger interval and the patience for incomplete samples.
+    ``gap_hours`` is never negative; ``first_mate`` is '1', '2' or 'same' for equal times.
+    """
+    pairs = mate_groups(listed, pattern).filter(F.col("pair_status") == "paired")
+    r2_after = hours_between("r1_time", "r2_time")
+    return pairs.select(
+        "sample",
+        "r1",
+        "r2",
+        "r1_time",
+        "r2_time",
+        F.abs(r2_after).alias("gap_hours"),
+        F.when(r2_after > 0, F.lit("1"))
+        .when(r2_after < 0, F.lit("2"))
+        .otherwise(F.lit("same"))
+        .alias("first_mate"),
+    )

@@ -279,6 +279,32 @@ def time_to_first_success(registry: DataFrame, outcomes: DataFrame, listed: Data
     )
 
 
+def turnaround_by_species(
+    registry: DataFrame, outcomes: DataFrame, listed: DataFrame, accuracy: int = 10_000
+) -> DataFrame:
+    """Per species: how many processed samples have a known turnaround, and the approximate
+    median and 90th percentile of the hours from their files landing to their first success.
+
+    Built on :func:`time_to_first_success`; the percentiles come from mergeable per-task
+    summaries, so a species holding most samples is never gathered in one task. Samples
+    without a species form the group with species NULL.
+    """
+    hours = time_to_first_success(registry, outcomes, listed).join(
+        registry.select("sample", "species"), "sample"
+    )
+    q = F.percentile_approx("hours", [0.5, 0.9], accuracy)
+    return (
+        hours.groupBy("species")
+        .agg(F.count(F.lit(1)).alias("n_samples"), q.alias("_q"))
+        .select(
+            "species",
+            "n_samples",
+            F.col("_q")[0].alias("p50_hours"),
+            F.col("_q")[1].alias("p90_hours"),
+        )
+    )
+
+
 def run_folder_summary(listed: DataFrame, registry: DataFrame) -> DataFrame:
     """Per run folder: pairing status counts, and how many paired samples are registered and
     processed in the registry view.

@@ -121,3 +121,41 @@ def test_species_size_outliers_match_brute_force(spark):
     got = {(r["sample"], r["side"]) for r in species_size_outliers(reg).collect()}
     assert got == expected
     assert len(got) >= 15
+
+
+def test_turnaround_by_species_within_rank_bounds(spark):
+    from seqdock.operators import turnaround_by_species
+    from seqdock.schemas import FILE_SCHEMA
+    from seqdock.sources import list_read_files
+
+    rnd = random.Random(5)
+    t = dt.datetime(2025, 1, 1)
+    registry, files, outcomes, hours = [], [], [], {"E": [], None: []}
+    for i in range(400):
+        sp = "E" if i % 4 else None
+        name = f"s{i}"
+        r1, r2 = f"/in/{name}_R1.fastq.gz", f"/in/{name}_R2.fastq.gz"
+        landed = t + dt.timedelta(hours=rnd.randint(0, 500))
+        registry.append((name, None, None, sp, r1, r2, False, None))
+        files += [("file:" + r1, 5, landed - dt.timedelta(hours=2)), ("file:" + r2, 5, landed)]
+        if i % 10 == 0:
+            continue  # never succeeded
+        done = landed + dt.timedelta(hours=rnd.randint(-3, 200))
+        outcomes += [("r", name, False, 1, "x", done - dt.timedelta(days=1), done - dt.timedelta(days=1)),
+                     ("r", name, True, 0, None, done, done),
+                     ("r2", name, True, 0, None, done, done + dt.timedelta(days=3))]
+        hours[sp].append((done - landed).total_seconds() / 3600)
+
+    out = {r["species"]: r for r in turnaround_by_species(
+        spark.createDataFrame(registry, REGISTRY_SCHEMA),
+        spark.createDataFrame(outcomes, OUTCOME_SCHEMA),
+        list_read_files(spark.createDataFrame(files, FILE_SCHEMA)),
+    ).collect()}
+    assert set(out) == {"E", None}
+    for sp, values in hours.items():
+        s = sorted(values)
+        assert out[sp]["n_samples"] == len(s)
+        for col, p in [("p50_hours", 0.5), ("p90_hours", 0.9)]:
+            v = out[sp][col]
+            lo, hi = s.index(v), len(s) - 1 - s[::-1].index(v)
+            assert lo - 1 <= p * len(s) <= hi + 1 + 0.01 * len(s)
