@@ -258,8 +258,13 @@ def backlog_age(registry: DataFrame, listed: DataFrame, as_of) -> DataFrame:
     )
 
 
-def time_to_first_success(registry: DataFrame, outcomes: DataFrame, listed: DataFrame) -> DataFrame:
-    """Hours from a sample's files landing (latest listed r1/r2 time) to its first success."""
+def time_to_first_success(
+    registry: DataFrame, outcomes: DataFrame, listed: DataFrame, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Hours from a sample's files landing (latest listed r1/r2 time) to its first success.
+
+    ``keep`` names registry columns to carry along (after ``sample``).
+    """
     arrived = _file_times(registry.select("sample", "r1", "r2"), listed, "max")
     first = (
         outcomes.filter(F.col("success"))
@@ -267,11 +272,12 @@ def time_to_first_success(registry: DataFrame, outcomes: DataFrame, listed: Data
         .agg(F.min("finished_at").alias("first_success"))
     )
     return (
-        registry.select("sample")
+        registry.select("sample", *keep)
         .join(arrived, "sample")
         .join(first, "sample")
         .select(
             "sample",
+            *keep,
             F.col("file_time").alias("arrived"),
             "first_success",
             hours_between("file_time", "first_success").alias("hours"),
@@ -289,9 +295,7 @@ def turnaround_by_species(
     summaries, so a species holding most samples is never gathered in one task. Samples
     without a species form the group with species NULL.
     """
-    hours = time_to_first_success(registry, outcomes, listed).join(
-        registry.select("sample", "species"), "sample"
-    )
+    hours = time_to_first_success(registry, outcomes, listed, keep=("species",))
     q = F.percentile_approx("hours", [0.5, 0.9], accuracy)
     return (
         hours.groupBy("species")
