@@ -138,16 +138,20 @@ def run_durations(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_distinct_samples(outcomes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct sample names attempted per UTC start date (HyperLogLog++).
-
-    With ``rsd`` = 1 % the estimates stay well within 5 % of the exact counts; each task keeps
-    one small sketch per day instead of the names.
+def approx_daily_distinct_samples(outcomes: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct sample names attempted per UTC start date.
+
+    Each task keeps one mergeable HLL sketch per day (Apache DataSketches, 2^``lg_config_k``
+    buckets, at most a few KB) instead of the names. Small days are counted in the sketch's
+    exact list and set modes, where HyperLogLog++ register collisions would cost whole names
+    (one lost name is 6 % of a 16-name day); large days have a relative standard error of
+    about 1.04 / sqrt(2^14), under 1 %.
     """
     return (
         outcomes.select(utc_day("started_at").alias("day"), "sample")
         .groupBy("day")
-        .agg(F.approx_count_distinct("sample", rsd).alias("n_samples"))
+        .agg(F.hll_sketch_agg("sample", lg_config_k).alias("_sketch"))
+        .select("day", F.hll_sketch_estimate("_sketch").alias("n_samples"))
     )
 
 
