@@ -88,10 +88,16 @@ def discover_samples(
     genome_size: int | None = None,
     manifest_path: str | None = None,
 ) -> DataFrame:
-    """Paired samples as manifest rows; also writes them as a sheet (replacing the last)."""
-    found = ops.discover_samples(listed_files(spark, tables_dir), species, genome_size)
-    manifest.write_manifest(found, manifest_path or scratch_path(spark, "manifest"))
-    return found
+    """Paired samples as manifest rows, written as a sheet (replacing the last one).
+
+    The rows returned are the sheet read back, so using them never repeats the listing and
+    pairing (a shuffle over every file observation); the round trip is exact.
+    """
+    path = manifest_path or scratch_path(spark, "manifest")
+    manifest.write_manifest(
+        ops.discover_samples(listed_files(spark, tables_dir), species, genome_size), path
+    )
+    return _sheet_rows(spark, path)
 
 
 def write_manifest(
@@ -99,8 +105,12 @@ def write_manifest(
 ) -> DataFrame:
     """Write the discovered samples as a sheet and return the rows read back from it."""
     path = manifest_path or scratch_path(spark, "manifest")
-    found = ops.discover_samples(listed_files(spark, tables_dir))
-    manifest.write_manifest(found, path)
+    manifest.write_manifest(ops.discover_samples(listed_files(spark, tables_dir)), path)
+    return _sheet_rows(spark, path)
+
+
+def _sheet_rows(spark: SparkSession, path: str) -> DataFrame:
+    """A written sheet read back, with genome_size as an int again."""
     back = manifest.read_manifest(spark, path)
     return back.select(
         *[
