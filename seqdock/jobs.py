@@ -28,6 +28,10 @@ from seqdock.sources.tables import load_table
 # Folder the analysis writes to when none is given.
 DEFAULT_OUTDIR = "./results"
 
+# Functions below that return an input view rather than a report; the command line lists the
+# others as jobs.
+INPUT_VIEWS = ("observations", "listed_files", "stored_registry", "attempts", "registry_view", "sheet_lines")
+
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return load_table(spark, tables_dir, name)
