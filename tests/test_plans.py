@@ -13,7 +13,7 @@ TABLE_JOBS = sorted(
     | {"approx_daily_distinct_samples", "genome_size_quantiles", "species_size_outliers", "turnaround_by_species"}
 )
 # Jobs whose result is a handful of global totals; their final aggregate is one small task.
-GLOBAL_TOTALS = {"status_counts", "status_report"}
+GLOBAL_TOTALS = {"status_counts", "status_report", "intake_counts"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
 

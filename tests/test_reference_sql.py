@@ -2,6 +2,7 @@
 
 import os
 
+import duckdb
 import pytest
 
 import seqdock.jobs as jobs
@@ -18,7 +19,13 @@ def test_job_matches_reference_sql(spark, data_dir, name, scale):
     tables = os.path.join(data_dir, scale)
     if not os.path.isdir(tables):
         pytest.skip(f"no {scale} tables")
+    try:
+        ref_cols, ref_rows = duckdb_rows(tables, QUERIES[name])
+    except duckdb.Error:
+        # The input breaks a rule that must fail the query; the job must fail too.
+        with pytest.raises(Exception):
+            spark_rows(getattr(jobs, name)(spark, tables))
+        return
     cols, rows = spark_rows(getattr(jobs, name)(spark, tables))
-    ref_cols, ref_rows = duckdb_rows(tables, QUERIES[name])
     assert cols == ref_cols
     assert canon(rows) == canon(ref_rows)
