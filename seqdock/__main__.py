@@ -73,6 +73,13 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def every_minutes(minutes: float) -> dict:
+    """A processing-time trigger; Spark takes fractions only of seconds."""
+    if minutes <= 0:
+        raise ValueError("--every must be positive")
+    return {"processingTime": f"{minutes * 60:g} seconds"}
+
+
 def _emit(df: DataFrame, output: str | None, fmt: str) -> None:
     if output:
         df.write.mode("overwrite").format(fmt).save(output)
@@ -129,7 +136,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         species=args.species,
         genome_size=args.genome_size,
         processor=CommandProcessor(timeout=args.timeout) if args.process else None,
-        trigger={"processingTime": f"{args.every} minutes"},
+        trigger=every_minutes(args.every),
         timeout=args.timeout,
         outdir=args.outdir,
         query_name="seqdock-watch",

@@ -80,13 +80,27 @@ def register_clean_lines(store: Store, lines: DataFrame) -> DataFrame:
     """Quarantine the sheet lines that would break registration and register the rest.
 
     The problem lines (see :func:`seqdock.operators.manifest_line_errors`), with every reason,
-    replace the table ``quarantine/lines``; the other lines are registered as in
-    :func:`register_new_samples`. Unlike that job, one bad line does not refuse the sheet.
-    ``lines`` must carry the provenance column ``row_id``. Returns the rows appended.
+    replace the table ``quarantine/lines``. When ``lines`` span several sheets, a new name may
+    also come on lines of different sheets: the earliest delivered line (least ``row_id``)
+    is kept, as if the sheets were registered in order, and the later ones are quarantined
+    with the reason ``later_delivery``. The other lines are registered as in
+    :func:`register_new_samples`; unlike that job, a bad line does not refuse the rest.
+    ``lines`` must carry the provenance columns ``row_id``, ``sheet`` and ``line_no``.
+    Returns the rows appended.
     """
-    quarantined = store.replace("quarantine/lines", manifest_line_errors(lines))
-    clean = lines.join(quarantined.select("row_id"), "row_id", "left_anti")
-    return register_new_samples(store, clean)
+    problems = manifest_line_errors(lines)
+    clean = lines.join(problems.select("row_id"), "row_id", "left_anti")
+    new = new_samples(clean, store.samples())
+    # The earliest line per name by a partial aggregate, so a name on many lines is never
+    # gathered in one task.
+    earliest = new.groupBy("sample").agg(F.min("row_id").alias("row_id"))
+    later = new.join(earliest, ["sample", "row_id"], "left_anti").select(
+        "row_id", "sheet", "line_no", "sample", F.array(F.lit("later_delivery")).alias("reasons")
+    )
+    quarantined = store.replace("quarantine/lines", problems.unionByName(later))
+    return register_new_samples(
+        store, clean.join(quarantined.select("row_id"), "row_id", "left_anti")
+    )
 
 
 def register_samples(store: Store, lines: DataFrame) -> DataFrame:

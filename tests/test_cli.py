@@ -27,3 +27,12 @@ def test_intake_dry_run_on_an_empty_store(spark, tmp_path, capsys):
             "--sheet", str(tmp_path / "sheet"), "--dry-run"]
     assert main(args, spark) == 0
     assert "argv" in capsys.readouterr().out
+
+
+def test_watch_trigger_is_accepted_by_spark(spark):
+    from seqdock.__main__ import every_minutes
+
+    writer = spark.readStream.format("rate").load().writeStream
+    for minutes in (1, 1.0, 0.5, 2.25):
+        writer.trigger(**every_minutes(minutes))
+    assert every_minutes(1.0) == {"processingTime": "60 seconds"}

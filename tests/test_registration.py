@@ -141,3 +141,19 @@ def test_register_clean_lines_quarantines_bad_lines(spark, store):
     assert sorted(r["sample"] for r in added.collect()) == ["ok1"]  # b is already registered
     quarantined = spark.read.parquet(store.path("quarantine/lines"))
     assert sorted(r["row_id"] for r in quarantined.collect()) == [2, 3, 4, 5, 6]
+
+
+def test_register_clean_lines_across_sheets_keeps_the_earliest(spark, store):
+    from seqdock.schemas import MANIFEST_COLUMNS
+
+    schema = "row_id bigint, sheet string, line_no int, " + ", ".join(f"{c} string" for c in MANIFEST_COLUMNS)
+    lines = spark.createDataFrame(
+        [(10, "s1.tsv", 1, "m", "paired-end", "1", "E", "/in/m_R1.fq.gz", "/in/m_R2.fq.gz", None),
+         (20, "s2.tsv", 1, "m", "paired-end", "2", "E", "/archive/m_R1.fq.gz", "/archive/m_R2.fq.gz", None),
+         (21, "s2.tsv", 2, "k", "paired-end", "3", "E", "/in/k_R1.fq.gz", "/in/k_R2.fq.gz", None)],
+        schema,
+    )
+    added = {r["sample"]: r["genome_size"] for r in plans.register_clean_lines(store, lines).collect()}
+    assert added == {"m": 1, "k": 3}
+    quarantined = spark.read.parquet(store.path("quarantine/lines")).collect()
+    assert [(r["row_id"], list(r["reasons"])) for r in quarantined] == [(20, ["later_delivery"])]
