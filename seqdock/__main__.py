@@ -125,6 +125,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             timeout=args.timeout,
             parallelism=args.parallelism,
             outdir=args.outdir,
+            root=args.folder,
         )
         print(summary.first().asDict())
         return 0
@@ -140,6 +141,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         timeout=args.timeout,
         outdir=args.outdir,
         query_name="seqdock-watch",
+        root=args.folder,
     )
     query.awaitTermination()
     return 0

@@ -7,6 +7,8 @@ identity, so the same name in two folders is the same sample.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,10 +35,27 @@ def file_name(path: Column | str) -> Column:
     return F.substring_index(_c(path), "/", -1)
 
 
-def has_hidden_part(path: Column | str) -> Column:
+# A URI scheme with the slashes after it, e.g. ``file:`` or ``hdfs://``.
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:/*"
+
+
+def below_root(path: Column | str, root: str) -> Column:
+    """The part of ``path`` below the folder ``root``, schemes and leading slashes compared
+    loosely (``file:/x`` and ``file:///x`` are the same place); the whole path (without its
+    scheme) when it does not lie under ``root``."""
+    p = F.regexp_replace(_c(path), _SCHEME, "/")
+    prefix = re.sub(_SCHEME, "/", root).rstrip("/") + "/"
+    return F.when(p.startswith(prefix), F.substring(p, len(prefix) + 1, 1 << 30)).otherwise(p)
+
+
+def has_hidden_part(path: Column | str, root: str | None = None) -> Column:
     """True when a folder or file name of the path starts with ``_`` or ``.``; such files are
-    ignored by discovery, as Hadoop-style listings ignore them."""
-    p = strip_scheme(path)
+    ignored by discovery, as Hadoop-style listings ignore them.
+
+    With ``root`` (the listed folder), only names below it count, as in Spark's own listing, so
+    a root such as ``/home/u/.data/incoming`` hides nothing by itself.
+    """
+    p = strip_scheme(path) if root is None else below_root(path, root)
     return (
         p.startswith("_") | p.startswith(".") | p.contains("/_") | p.contains("/.")
     )

@@ -21,14 +21,16 @@ from seqdock.sources.listing import latest_observations, list_read_files
 LINE_REASONS = ("null_sample", "blank_edges", "bad_genome_size", "repeated_in_sheet", "missing_path")
 
 
-def unlisted_files(observations: DataFrame, pattern: str = READ_FILE_PATTERN) -> DataFrame:
+def unlisted_files(
+    observations: DataFrame, pattern: str = READ_FILE_PATTERN, root: str | None = None
+) -> DataFrame:
     """Paths discovery ignores, each with the first reason that applies:
     'hidden' (a folder or file name starts with '_' or '.'), 'empty' (latest observation has
     length 0), 'not_read_file' (does not match the pairing pattern). Paths that match and are
     listed give no row. ``n_rows`` counts the path's observations."""
     latest = latest_observations(observations)
     reason = (
-        F.when(has_hidden_part("path"), F.lit("hidden"))
+        F.when(has_hidden_part("path", root), F.lit("hidden"))
         .when(F.col("latest.length") == 0, F.lit("empty"))
         .when(~matches_read_pattern("path", pattern), F.lit("not_read_file"))
     )

@@ -18,6 +18,7 @@ from seqdock.operators.processing import DEFAULT_PROGRAM
 from seqdock.operators.registry import pending_samples
 from seqdock.plans.processing import new_run_id, process_pending_samples
 from seqdock.plans.registration import register_new_samples
+from seqdock.session import qualified_path
 from seqdock.sources.listing import list_read_files
 from seqdock.sources.manifest import read_manifest, write_manifest
 from seqdock.sources.store import Store
@@ -40,9 +41,13 @@ def run_intake(
     parallelism: int | None = None,
     outdir: str | None = None,
     program: Sequence[str] = DEFAULT_PROGRAM,
+    root: str | None = None,
 ) -> DataFrame:
     """One intake run over file observations (see :func:`seqdock.sources.observe_folder`).
 
+    ``root`` is the folder the observations were listed under, if any; hidden names are then
+    only looked for below it.
+
     Steps: quarantine the files discovery ignores; pair the listed read files; write the sheet
     to ``manifest_path`` (replacing the last one) and register its unseen samples from the sheet
     read back; process every pending sample of the view; report one row of counts.
@@ -50,9 +55,10 @@ def run_intake(
     spark = store.spark
     run_id = run_id or new_run_id()
     store.create_registry()
-    store.replace("quarantine/files", unlisted_files(observations))
+    root = qualified_path(spark, root) if root else None
+    store.replace("quarantine/files", unlisted_files(observations, root=root))
 
-    discovered = discover_samples(list_read_files(observations), species, genome_size)
+    discovered = discover_samples(list_read_files(observations, root), species, genome_size)
     write_manifest(discovered, manifest_path)
     sheet = read_manifest(spark, manifest_path)
     n_paired = sheet.count()

@@ -6,6 +6,7 @@ mount). The library reads it from the session and never falls back to a machine-
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,6 +52,18 @@ def touch_file(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute with its file system's scheme (e.g. ``file:/abs/dir``)."""
+    fs, hpath = _fs_and_path(spark, path)
+    return str(fs.makeQualified(hpath).toString())
+
+
+def stream_key(spark: SparkSession, checkpoint: str) -> str:
+    """A short, stable name for a streaming query, from its checkpoint location: a restart
+    with the same checkpoint gets the same key, another checkpoint another key."""
+    return hashlib.sha1(qualified_path(spark, checkpoint).encode("utf-8")).hexdigest()[:12]
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())

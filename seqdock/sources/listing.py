@@ -51,10 +51,14 @@ def latest_observations(observations: DataFrame) -> DataFrame:
     )
 
 
-def list_read_files(observations: DataFrame) -> DataFrame:
-    """Listed read files: one row per path with the length and time of its latest observation."""
+def list_read_files(observations: DataFrame, root: str | None = None) -> DataFrame:
+    """Listed read files: one row per path with the length and time of its latest observation.
+
+    ``root`` is the folder the observations were listed under, if known; hidden names are then
+    only looked for below it.
+    """
     candidates = observations.filter(
-        is_read_file_name("path") & ~has_hidden_part("path")
+        is_read_file_name("path") & ~has_hidden_part("path", root)
     ).select("path", "length", "modification_time")
     latest = candidates.groupBy("path").agg(
         F.max(F.struct("modification_time", "length")).alias("latest")

@@ -2,8 +2,9 @@
 
 Mates can land in different micro-batches, so a batch is never paired alone. Each batch:
 
-1. stores its observations as ``seen_files/batch_id=<id>`` (overwritten on a replay, so a
-   replayed batch adds nothing);
+1. stores its observations as ``seen_files/stream=<key>/batch_id=<id>`` (overwritten on a
+   replay, so a replayed batch adds nothing; the key comes from the checkpoint location, so
+   streams sharing a store never overwrite each other);
 2. folds them into the *open files*: the latest observation of every read-file path whose
    sample is not registered yet, and pairs the open files with the discovery rules;
 3. registers the paired names the registry does not hold (the anti join makes this
@@ -12,10 +13,10 @@ Mates can land in different micro-batches, so a batch is never paired alone. Eac
 A sample is registered at the first batch end at which it is paired; later files never undo or
 change it, so files of registered names leave the open set. A batch therefore costs in
 proportion to the open files, not to everything ever seen. The open set is written to one of
-two slots (``open_files/slot=<id % 2>``) with a marker naming the batch; batch ``N`` reads
-slot ``(N - 1) % 2`` and writes the other, so a replayed batch finds its input intact. When the
-marker of the previous batch is missing (first batch, or a stop between the write and the
-marker), the open set is rebuilt from the seen-files table.
+two slots (``open_files/stream=<key>/slot=<id % 2>``) with a marker naming the batch; batch
+``N`` reads slot ``(N - 1) % 2`` and writes the other, so a replayed batch finds its input
+intact. When the marker of the previous batch is missing (first batch, or a stop between the
+write and the marker), the open set is rebuilt from the stream's seen files.
 
 The checkpoint lets a restarted query resume without losing or repeating a batch. There is no
 watermark or state store: the tables are the state, on shared storage that survives executor
@@ -37,7 +38,7 @@ from seqdock.operators.processing import DEFAULT_PROGRAM
 from seqdock.plans.processing import new_run_id, run_selected_samples
 from seqdock.plans.registration import register_new_samples
 from seqdock.sources.listing import list_read_files
-from seqdock.session import path_exists, touch_file
+from seqdock.session import path_exists, qualified_path, stream_key, touch_file
 from seqdock.sources.store import Store
 
 BINARY_FILE_SCHEMA = T.StructType(
@@ -93,21 +94,25 @@ OPEN_SCHEMA = T.StructType(
 )
 
 
-def _open_slot(store: Store, batch_id: int) -> str:
-    return store.path(f"open_files/slot={batch_id % 2}")
+def _seen_root(store: Store, stream: str) -> str:
+    return store.path(f"seen_files/stream={stream}")
 
 
-def _marker(store: Store, batch_id: int) -> str:
-    return f"{_open_slot(store, batch_id)}/_batch_{batch_id}"
+def _open_slot(store: Store, stream: str, batch_id: int) -> str:
+    return store.path(f"open_files/stream={stream}/slot={batch_id % 2}")
 
 
-def _previous_open_files(store: Store, batch_id: int) -> DataFrame:
+def _marker(store: Store, stream: str, batch_id: int) -> str:
+    return f"{_open_slot(store, stream, batch_id)}/_batch_{batch_id}"
+
+
+def _previous_open_files(store: Store, stream: str, batch_id: int) -> DataFrame:
     """Open files as of the end of the previous batch: its slot when the marker shows it is
-    complete, else rebuilt from every earlier seen batch."""
+    complete, else rebuilt from every earlier seen batch of the stream."""
     spark = store.spark
-    if batch_id > 0 and path_exists(spark, _marker(store, batch_id - 1)):
-        return spark.read.schema(OPEN_SCHEMA).parquet(_open_slot(store, batch_id - 1))
-    seen_root = store.path("seen_files")
+    if batch_id > 0 and path_exists(spark, _marker(store, stream, batch_id - 1)):
+        return spark.read.schema(OPEN_SCHEMA).parquet(_open_slot(store, stream, batch_id - 1))
+    seen_root = _seen_root(store, stream)
     if not path_exists(spark, seen_root):
         return spark.createDataFrame([], OPEN_SCHEMA)
     return (
@@ -124,10 +129,16 @@ def register_batch(
     batch_id: int,
     species: str | None = None,
     genome_size: int | None = None,
+    root: str | None = None,
+    stream: str = "default",
 ) -> DataFrame:
-    """Handle one micro-batch of observations; returns the rows registered by it."""
+    """Handle one micro-batch of observations; returns the rows registered by it.
+
+    ``root`` is the watched folder (hidden names are looked for below it); ``stream`` names
+    the query, so that streams sharing a store keep their own seen files and open files.
+    """
     spark = store.spark
-    current = f"{store.path('seen_files')}/batch_id={batch_id}"
+    current = f"{_seen_root(store, stream)}/batch_id={batch_id}"
     batch.select(
         "path", "length", "modification_time", read_sample("path").alias("sample")
     ).write.mode("overwrite").parquet(current)
@@ -141,7 +152,7 @@ def register_batch(
     # Latest state per path (a partial aggregate, so a hot name is combined map-side), keeping
     # only names the registry does not hold yet.
     latest = (
-        _previous_open_files(store, batch_id)
+        _previous_open_files(store, stream, batch_id)
         .unionByName(arrived)
         .groupBy("path", "sample")
         .agg(F.max(F.struct("modification_time", "length")).alias("_latest"))
@@ -153,12 +164,12 @@ def register_batch(
             F.col("_latest.modification_time").alias("modification_time"),
         )
     )
-    slot = _open_slot(store, batch_id)
+    slot = _open_slot(store, stream, batch_id)
     latest.write.mode("overwrite").parquet(slot)
-    touch_file(spark, _marker(store, batch_id))
+    touch_file(spark, _marker(store, stream, batch_id))
 
     open_files = spark.read.schema(OPEN_SCHEMA).parquet(slot).drop("sample")
-    paired = discover_samples(list_read_files(open_files), species, genome_size)
+    paired = discover_samples(list_read_files(open_files, root), species, genome_size)
     return register_new_samples(
         store, paired, snapshot_lines=False, snapshot_pending=False, names_unique=True
     )
@@ -177,17 +188,22 @@ def watch_folder(
     outdir: str | None = None,
     program: Sequence[str] = DEFAULT_PROGRAM,
     query_name: str | None = None,
+    root: str | None = None,
 ) -> StreamingQuery:
     """Start the watcher over a stream of observations (e.g. :func:`folder_stream`).
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``, e.g. ``{"processingTime": "5
     minutes"}`` for a standing job or ``{"availableNow": True}`` to drain what is there.
     With a ``processor``, each batch's new samples are processed right after registration.
+    ``root`` is the watched folder, if the observations come from one (see
+    :func:`folder_stream`); hidden names are then only looked for below it.
     """
     store.create_registry()
+    stream = stream_key(store.spark, checkpoint)
+    root = qualified_path(store.spark, root) if root else None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_rows = register_batch(store, batch, batch_id, species, genome_size)
+        new_rows = register_batch(store, batch, batch_id, species, genome_size, root, stream)
         if processor is not None and new_rows.limit(1).count() > 0:
             run_selected_samples(
                 store,

@@ -115,3 +115,20 @@ def test_intake_of_an_empty_folder_reports_zeros(spark, tmp_path):
                      _fails_on_007, run_id="i0").first().asDict()
     assert set(row.values()) == {0}
     assert store.exists("samples") and store.samples().count() == 0
+
+
+def test_a_root_under_a_hidden_folder_still_lists(spark, tmp_path):
+    from seqdock.plans import run_intake
+    from seqdock.sources import Store
+
+    root = tmp_path / ".cache" / "incoming"
+    for rel in ["a_R1.fastq.gz", "a_R2.fastq.gz", "_tmp/b_R1.fastq.gz", "_tmp/b_R2.fastq.gz"]:
+        touch(root, rel)
+    observed = observe_folder(spark, str(root))
+    # Without the root every path has a hidden part; with it only names below it count.
+    assert list_read_files(observed).count() == 0
+    assert sorted(r["path"].rsplit("/", 1)[1] for r in list_read_files(observed, str(root)).collect()) == [
+        "a_R1.fastq.gz", "a_R2.fastq.gz"]
+    store = Store(spark, str(tmp_path / "store"))
+    row = run_intake(store, observed, str(tmp_path / "sheet"), _fails_on_007, run_id="h1", root=str(root)).first()
+    assert (row["n_paired"], row["n_inserted"], row["succeeded"]) == (1, 1, 1)

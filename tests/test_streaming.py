@@ -81,7 +81,7 @@ def test_open_files_rebuilt_when_marker_missing(spark, tmp_path):
     assert register_batch(store, b0, 0).count() == 0
     # A stop between the open-files write and its marker: the next batch rebuilds the open
     # files from the seen-files table and still pairs the earlier mates.
-    marker = tmp_path / "store" / "open_files" / "slot=0" / "_batch_0"
+    marker = tmp_path / "store" / "open_files" / "stream=default" / "slot=0" / "_batch_0"
     assert marker.exists()
     marker.unlink()
     b1 = obs(spark, [("file:/in/a_R2.fastq.gz", 10, T0), ("file:/in/b_R2.fastq.gz", 10, T0)])
@@ -96,7 +96,7 @@ def test_registered_names_leave_the_open_files(spark, tmp_path):
     assert [r["sample"] for r in register_batch(store, b0, 0).collect()] == ["a"]
     b1 = obs(spark, [("file:/in/x/a_R1.fastq.gz", 10, T0)])
     assert register_batch(store, b1, 1).count() == 0
-    left = store.spark.read.parquet(store.path("open_files/slot=1"))
+    left = store.spark.read.parquet(store.path("open_files/stream=default/slot=1"))
     assert sorted(r["path"] for r in left.collect()) == ["file:/in/c_R1.fastq.gz"]
 
 
@@ -144,3 +144,18 @@ def test_watch_a_real_folder_and_process_new_samples(spark, tmp_path):
     watch_folder(store, folder_stream(spark, str(root)), checkpoint, processor=fails_on_b,
                  trigger={"availableNow": True}).awaitTermination()
     assert store.samples().count() == 2 and store.outcomes().count() == 2
+
+
+def test_two_mark_streams_keep_each_others_marks(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    store.create_registry()
+    store.append("samples", spark.createDataFrame(
+        [(s, None, None, None, None, None, False, None) for s in ("a", "b")], REGISTRY_SCHEMA))
+    for name, sample in [("one", "a"), ("two", "b")]:
+        src = tmp_path / f"src-{name}"
+        spark.createDataFrame([("r", sample, True, 0, None, T0, T0)], OUTCOME_SCHEMA).write.parquet(str(src))
+        stream = spark.readStream.schema(OUTCOME_SCHEMA).parquet(str(src))
+        # Each stream's only batch is batch 0; the second must not overwrite the first's marks.
+        stream_mark_processed(store, stream, str(tmp_path / f"ckpt-{name}"),
+                              trigger={"availableNow": True}).awaitTermination()
+    assert {r["sample"]: r["processed"] for r in store.registry().collect()} == {"a": True, "b": True}
