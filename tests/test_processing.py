@@ -136,9 +136,15 @@ def test_retry_until_drained(spark, tmp_path):
         return 1 if zlib.crc32(f"{sample}|{outdir}".encode()) % 3 == 0 else 0
 
     rounds = sorted(map(tuple, plans.retry_until_drained(store, flaky, 20, "rt", outdir="/out").collect()))
-    assert rounds[-1][-1] == 0
+    assert rounds[0][0] == 1 and rounds[0][2] == 40 and rounds[-1][-1] == 0
     for prev, cur in zip(rounds, rounds[1:]):
         assert cur[2] == prev[5]  # each round attempts what the last left pending
+    # A later call with the same prefix reports only its own rounds.
+    store.append("samples", spark.createDataFrame(
+        [(f"t{i}", None, None, None, None, None, False, None) for i in range(3)], REGISTRY_SCHEMA))
+    again = sorted(map(tuple, plans.retry_until_drained(store, flaky, 20, "rt", outdir="/out").collect()))
+    assert again[0][0] == 1 and again[0][2] == 3
+    assert not {r[1] for r in again} & {r[1] for r in rounds}
 
 
 def test_select_and_enqueue(spark, tmp_path):
