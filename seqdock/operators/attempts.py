@@ -101,7 +101,10 @@ def unmarked_successes(registry: DataFrame, outcomes: DataFrame) -> DataFrame:
     firsts = (
         outcomes.filter(F.col("success"))
         .groupBy("sample")
-        .agg(F.min(F.struct("finished_at", "run_id")).alias("_first"))
+        # NULL times sort last, as "least finished_at" means among known times first.
+        .agg(
+            F.min(F.struct(F.col("finished_at").isNull(), "finished_at", "run_id")).alias("_first")
+        )
     )
     return (
         registry.filter(~F.coalesce(F.col("processed"), F.lit(False)))

@@ -26,12 +26,12 @@ def unlisted_files(
 ) -> DataFrame:
     """Paths discovery ignores, each with the first reason that applies:
     'hidden' (a folder or file name starts with '_' or '.'), 'empty' (latest observation has
-    length 0), 'not_read_file' (does not match the pairing pattern). Paths that match and are
+    length 0, or no positive length), 'not_read_file' (does not match the pairing pattern). Paths that match and are
     listed give no row. ``n_rows`` counts the path's observations."""
     latest = latest_observations(observations)
     reason = (
         F.when(has_hidden_part("path", root), F.lit("hidden"))
-        .when(F.col("latest.length") == 0, F.lit("empty"))
+        .when(~(F.col("latest.length") > 0) | F.col("latest.length").isNull(), F.lit("empty"))
         .when(~matches_read_pattern("path", pattern), F.lit("not_read_file"))
     )
     return (
@@ -148,9 +148,15 @@ def registry_path_drift(registry: DataFrame, discovered: DataFrame) -> DataFrame
     )
 
 
-def registered_files_missing(registry: DataFrame, observations: DataFrame) -> DataFrame:
-    """Registry rows whose r1 or r2 is NULL or not a listed file (compared without 'file:')."""
-    listed = list_read_files(observations).select(strip_scheme("path").alias("_path"))
+def registered_files_missing(
+    registry: DataFrame, observations: DataFrame, root: str | None = None
+) -> DataFrame:
+    """Registry rows whose r1 or r2 is NULL or not a listed file (compared without 'file:').
+
+    ``root`` is passed to :func:`list_read_files`. Listed paths are made distinct after the
+    scheme is removed, so two spellings of one file never duplicate a registry row.
+    """
+    listed = list_read_files(observations, root).select(strip_scheme("path").alias("_path")).distinct()
     l1 = listed.select(F.col("_path").alias("r1"), F.lit(True).alias("_has1"))
     l2 = listed.select(F.col("_path").alias("r2"), F.lit(True).alias("_has2"))
     joined = (

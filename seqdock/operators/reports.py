@@ -6,7 +6,7 @@ per task to the shuffle, not one row per record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqdock.functions import (
@@ -58,8 +58,9 @@ def run_summary(outcomes: DataFrame) -> DataFrame:
 
 
 def run_totals(outcomes: DataFrame) -> DataFrame:
-    """One row of totals over the given attempts (one run's, typically)."""
-    return outcomes.agg(
+    """One row of totals over the given attempts (one run's, typically); rows written twice
+    count once."""
+    return distinct_attempts(outcomes).agg(
         F.count(F.lit(1)).alias("attempted"),
         F.count_if(F.col("success")).alias("succeeded"),
         F.count_if(~F.col("success")).alias("failed"),
@@ -110,7 +111,10 @@ def daily_successes(outcomes: DataFrame) -> DataFrame:
     firsts = (
         attempts.filter(F.col("success"))
         .groupBy("sample")
-        .agg(F.min(F.struct("finished_at", "started_at")).alias("first"))
+        # NULL times sort last, as "least finished_at" means among known times first.
+        .agg(
+            F.min(F.struct(F.col("finished_at").isNull(), "finished_at", "started_at")).alias("first")
+        )
         .select(utc_day(F.col("first.started_at")).alias("day"))
         .groupBy("day")
         .agg(F.count(F.lit(1)).alias("n_first_successes"))
@@ -242,8 +246,10 @@ def backlog_age(registry: DataFrame, listed: DataFrame, as_of) -> DataFrame:
 
     Waiting since: the least modification time of the listed files equal to the stored r1 or
     r2. Buckets '<1d', '1-7d', '7-30d', '>=30d' (lower bounds inclusive) and 'no_files'.
-    ``as_of`` is a timestamp column or literal.
+    ``as_of`` is a timestamp column or a value (``datetime`` or timestamp text).
     """
+    if not isinstance(as_of, Column):
+        as_of = F.lit(as_of).cast("timestamp")
     pending = registry.filter(~F.col("processed")).select("sample", "r1", "r2")
     since = _file_times(pending, listed, "min")
     age_days = hours_between(F.col("file_time"), as_of) / 24.0

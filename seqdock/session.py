@@ -64,6 +64,20 @@ def stream_key(spark: SparkSession, checkpoint: str) -> str:
     return hashlib.sha1(qualified_path(spark, checkpoint).encode("utf-8")).hexdigest()[:12]
 
 
+def complete_outputs(spark: SparkSession, path: str) -> list[str]:
+    """The subfolders of ``path`` that hold a committed Spark write (a ``_SUCCESS`` marker),
+    by name; none when ``path`` does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    out = []
+    for st in fs.listStatus(hpath):
+        if st.isDirectory() and fs.exists(hadoop_path(st.getPath(), "_SUCCESS")):
+            out.append(str(st.getPath().toString()))
+    return sorted(out)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())

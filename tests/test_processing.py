@@ -175,3 +175,30 @@ def test_enqueue_serves_one_run_per_new_key(spark, tmp_path):
     # Successes are marked; failures stay pending and are not queued again.
     assert plans.enqueue_pending(store, fails_on_multiples_of_seven, run_id="q2").count() == 0
     assert store.outcomes().filter(F.col("run_id") == "q2").count() == 0
+
+
+def test_half_written_plan_is_not_trusted_and_sizes_must_match(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    store.create_registry()
+    store.append("samples", spark.createDataFrame(registry_rows(6), REGISTRY_SCHEMA))
+    # A plan attempt that never committed (no _SUCCESS marker), as a crash would leave it.
+    broken = tmp_path / "store" / "stage" / "waves" / "p" / "attempt=crashed"
+    broken.mkdir(parents=True)
+    (broken / "part-00000.parquet").write_bytes(b"not parquet")
+    waves = plans.process_backlog_in_waves(store, fails_on_multiples_of_seven, 4, "p").collect()
+    assert sorted(r["n_attempted"] for r in waves) == [2, 4]
+    with pytest.raises(ValueError, match="wave size 4"):
+        plans.process_backlog_in_waves(store, fails_on_multiples_of_seven, 3, "p")
+
+
+def test_wave_prefixes_that_share_a_start_stay_apart(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    store.create_registry()
+    store.append("samples", spark.createDataFrame(registry_rows(3), REGISTRY_SCHEMA))
+    plans.process_backlog_in_waves(store, fails_on_multiples_of_seven, 2, "batch-west")
+    store.append("samples", spark.createDataFrame(
+        [(f"n{i}", None, None, None, None, None, False, None) for i in range(3)], REGISTRY_SCHEMA))
+    waves = sorted(map(tuple, plans.process_backlog_in_waves(store, fails_on_multiples_of_seven, 2, "batch").collect()))
+    # 'batch' plans only what was pending at its own start: the 3 new samples and the failure
+    # s000 that 'batch-west' left.
+    assert [(w, n) for w, n, _ in waves] == [(1, 2), (2, 2)]

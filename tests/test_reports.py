@@ -159,3 +159,26 @@ def test_turnaround_by_species_within_rank_bounds(spark):
             v = out[sp][col]
             lo, hi = s.index(v), len(s) - 1 - s[::-1].index(v)
             assert lo - 1 <= p * len(s) <= hi + 1 + 0.01 * len(s)
+
+
+def test_first_success_ignores_unknown_times_and_backlog_age_takes_a_datetime(spark):
+    from seqdock.operators import backlog_age, daily_successes, unmarked_successes
+
+    t = dt.datetime(2025, 1, 1)
+    registry = spark.createDataFrame(
+        [("a", None, None, None, "/in/a_R1.fq.gz", None, False, None)], REGISTRY_SCHEMA)
+    outcomes = spark.createDataFrame(
+        [("r2", "a", True, 0, None, t + dt.timedelta(days=5), None),
+         ("r1", "a", True, 0, None, t, t + dt.timedelta(hours=1))],
+        OUTCOME_SCHEMA,
+    )
+    first = unmarked_successes(registry, outcomes).first()
+    assert (first["first_success"], first["run_id"]) == (t + dt.timedelta(hours=1), "r1")
+    by_day = {r["day"]: r["n_first_successes"] for r in daily_successes(outcomes).collect()}
+    assert by_day.get(t.date()) == 1 and not by_day.get((t + dt.timedelta(days=5)).date())
+    from seqdock.schemas import FILE_SCHEMA
+    from seqdock.sources import list_read_files
+
+    listed = list_read_files(spark.createDataFrame([("file:/in/a_R1.fq.gz", 5, t)], FILE_SCHEMA))
+    rows = {r["bucket"]: r["n_samples"] for r in backlog_age(registry, listed, t + dt.timedelta(days=2)).collect()}
+    assert rows == {"1-7d": 1}
