@@ -75,9 +75,12 @@ def _parser() -> argparse.ArgumentParser:
 
 def every_minutes(minutes: float) -> dict:
     """A processing-time trigger; Spark takes fractions only of seconds."""
-    if minutes <= 0:
-        raise ValueError("--every must be positive")
-    return {"processingTime": f"{minutes * 60:g} seconds"}
+    millis = round(minutes * 60_000)
+    if millis < 1:
+        raise ValueError("--every must be at least a millisecond")
+    seconds, rest = divmod(millis, 1000)
+    text = f"{seconds}.{rest:03d}".rstrip("0").rstrip(".")
+    return {"processingTime": f"{text} seconds"}
 
 
 def _emit(df: DataFrame, output: str | None, fmt: str) -> None:

@@ -33,6 +33,8 @@ def test_watch_trigger_is_accepted_by_spark(spark):
     from seqdock.__main__ import every_minutes
 
     writer = spark.readStream.format("rate").load().writeStream
-    for minutes in (1, 1.0, 0.5, 2.25):
+    for minutes in (1, 1.0, 0.5, 2.25, 20000, 0.0001, 1234.5678):
         writer.trigger(**every_minutes(minutes))
     assert every_minutes(1.0) == {"processingTime": "60 seconds"}
+    assert every_minutes(20000) == {"processingTime": "1200000 seconds"}
+    assert every_minutes(0.0001) == {"processingTime": "0.006 seconds"}

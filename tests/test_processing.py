@@ -202,3 +202,21 @@ def test_wave_prefixes_that_share_a_start_stay_apart(spark, tmp_path):
     # 'batch' plans only what was pending at its own start: the 3 new samples and the failure
     # s000 that 'batch-west' left.
     assert [(w, n) for w, n, _ in waves] == [(1, 2), (2, 2)]
+
+
+def test_bool_results_and_timeouts_stop_the_process_tree(spark, tmp_path):
+    import time
+
+    from seqdock.operators.processing import _as_outcome
+
+    assert _as_outcome(False) == (1, "processor returned False")
+    assert _as_outcome(True) == (0, None)
+    assert _as_outcome(None)[0] == 1
+    assert _as_outcome(3) == (3, None)
+    # A child that starts a grandchild writing a file later; the timeout must stop both.
+    flag = tmp_path / "late"
+    script = f"(sleep 3; touch {flag}) & sleep 30"
+    code, message = CommandProcessor(timeout=1)(["sh", "-c", script])
+    assert code is None and "timed out" in message
+    time.sleep(3.5)
+    assert not flag.exists()
