@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -35,8 +35,9 @@ from pyspark.sql.streaming import StreamingQuery
 from seqdock.functions import read_sample
 from seqdock.operators.pairing import discover_samples
 from seqdock.operators.processing import DEFAULT_PROGRAM
-from seqdock.plans.processing import new_run_id, run_selected_samples
-from seqdock.plans.registration import register_new_samples
+from seqdock.plans.processing import run_selected_samples
+from seqdock.plans.registration import validated_new_rows
+from seqdock.schemas import REGISTRY_COLUMNS, REGISTRY_SCHEMA
 from seqdock.sources.listing import list_read_files
 from seqdock.session import path_exists, qualified_path, stream_key, touch_file
 from seqdock.sources.store import Store
@@ -61,18 +62,24 @@ SEEN_SCHEMA = T.StructType(
 
 
 def folder_stream(
-    spark: SparkSession, root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    max_file_age: str = "36500d",
 ) -> DataFrame:
     """File observations of ``root`` and its subfolders as a stream (metadata only).
 
-    ``maxFileAge`` is set far out: files copied with old modification times must still count.
-    Producers should move finished files into place, since each file is seen once.
+    ``max_file_age`` is far out by default: files copied with old modification times must
+    still count. The file source keeps every path younger than that in the driver's memory and
+    its checkpoint log, so a folder that receives millions of files may set a shorter age (at
+    least the oldest copy it expects to receive). Producers should move finished files into
+    place, since each file is seen once.
     """
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
-        .option("maxFileAge", "36500d")
+        .option("maxFileAge", max_file_age)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -168,11 +175,61 @@ def register_batch(
     latest.write.mode("overwrite").parquet(slot)
     touch_file(spark, _marker(store, stream, batch_id))
 
+    # The rows this batch registers are decided once and kept under the batch's own folder
+    # before anything is appended. A replay reuses that decision and appends only what the
+    # registry still lacks, so a stop anywhere between deciding, appending and processing
+    # neither loses nor repeats a registration.
+    decided_path = store.path(f"stream_new/stream={stream}/batch_id={batch_id}")
+    if path_exists(spark, f"{decided_path}/_SUCCESS"):
+        decided = spark.read.schema(REGISTRY_SCHEMA).parquet(decided_path)
+        missing = decided.join(store.samples().select("sample"), "sample", "left_anti")
+        if missing.limit(1).count() > 0:
+            store.append("samples", missing.select(*REGISTRY_COLUMNS))
+        return decided
     open_files = spark.read.schema(OPEN_SCHEMA).parquet(slot).drop("sample")
     paired = discover_samples(list_read_files(open_files, root), species, genome_size)
-    return register_new_samples(
-        store, paired, snapshot_lines=False, snapshot_pending=False, names_unique=True
-    )
+    # Pairing output has one non-NULL name per row, so no key check is needed.
+    written = Observation(f"decided_{stream}_{batch_id}")
+    validated_new_rows(paired, store.samples()).observe(
+        written, F.count(F.lit(1)).alias("n")
+    ).write.mode("overwrite").parquet(decided_path)
+    decided = spark.read.schema(REGISTRY_SCHEMA).parquet(decided_path)
+    if written.get["n"] > 0:
+        store.append("samples", decided.select(*REGISTRY_COLUMNS))
+    return decided
+
+
+def batch_run_id(stream: str, batch_id: int) -> str:
+    """The processing run of one micro-batch's new samples; the same on a replay."""
+    return f"stream-{stream}-b{batch_id:09d}"
+
+
+def handle_batch(
+    store: Store,
+    batch: DataFrame,
+    batch_id: int,
+    stream: str = "default",
+    species: str | None = None,
+    genome_size: int | None = None,
+    root: str | None = None,
+    processor: Callable | None = None,
+    timeout: float | None = None,
+    parallelism: int | None = None,
+    outdir: str | None = None,
+    program: Sequence[str] = DEFAULT_PROGRAM,
+) -> DataFrame:
+    """One micro-batch of the watcher: register (see :func:`register_batch`), then, with a
+    ``processor``, process the batch's new samples that have no outcome of its run yet (all of
+    them normally, the rest after a stop). Returns the batch's new rows."""
+    new_rows = register_batch(store, batch, batch_id, species, genome_size, root, stream)
+    if processor is None:
+        return new_rows
+    run_id = batch_run_id(stream, batch_id)
+    done = store.outcomes().filter(F.col("run_id") == run_id).select("sample")
+    todo = new_rows.select("sample").join(done, "sample", "left_anti")
+    if todo.limit(1).count() > 0:
+        run_selected_samples(store, todo, processor, run_id, timeout, parallelism, outdir, program)
+    return new_rows
 
 
 def watch_folder(
@@ -194,7 +251,9 @@ def watch_folder(
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``, e.g. ``{"processingTime": "5
     minutes"}`` for a standing job or ``{"availableNow": True}`` to drain what is there.
-    With a ``processor``, each batch's new samples are processed right after registration.
+    With a ``processor``, each batch's new samples are processed right after registration,
+    under the run id :func:`batch_run_id`; a replayed batch processes those still without an
+    outcome of that run.
     ``root`` is the watched folder, if the observations come from one (see
     :func:`folder_stream`); hidden names are then only looked for below it.
     """
@@ -203,18 +262,10 @@ def watch_folder(
     root = qualified_path(store.spark, root) if root else None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_rows = register_batch(store, batch, batch_id, species, genome_size, root, stream)
-        if processor is not None and new_rows.limit(1).count() > 0:
-            run_selected_samples(
-                store,
-                new_rows.select("sample"),
-                processor,
-                new_run_id(f"stream-b{batch_id}"),
-                timeout,
-                parallelism,
-                outdir,
-                program,
-            )
+        handle_batch(
+            store, batch, batch_id, stream, species, genome_size, root,
+            processor, timeout, parallelism, outdir, program,
+        )
 
     writer = (
         observations.writeStream.foreachBatch(handle)

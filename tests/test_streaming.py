@@ -24,7 +24,9 @@ def test_mates_in_different_batches_register_once(spark, tmp_path):
                      ("file:/in/L2/Undetermined_R1.fastq.gz", 5, T0)])
     assert register_batch(store, b0, 0).count() == 0
     assert [r["sample"] for r in register_batch(store, b1, 1).collect()] == ["a"]
-    assert register_batch(store, b1, 1).count() == 0  # a replay adds nothing
+    # A replay returns the batch's decision again and adds nothing to the registry.
+    assert [r["sample"] for r in register_batch(store, b1, 1).collect()] == ["a"]
+    assert store.samples().count() == 1
     b2 = obs(spark, [("file:/in/rerun/a_R1.fastq.gz", 10, T0)])
     register_batch(store, b2, 2)
     rows = store.samples().collect()
@@ -159,3 +161,26 @@ def test_two_mark_streams_keep_each_others_marks(spark, tmp_path):
         stream_mark_processed(store, stream, str(tmp_path / f"ckpt-{name}"),
                               trigger={"availableNow": True}).awaitTermination()
     assert {r["sample"]: r["processed"] for r in store.registry().collect()} == {"a": True, "b": True}
+
+
+def test_a_stop_between_registering_and_processing_is_made_up_on_replay(spark, tmp_path):
+    from seqdock.streaming import batch_run_id, handle_batch
+
+    store = Store(spark, str(tmp_path / "store"))
+    store.create_registry()
+    b0 = obs(spark, [("file:/in/a_R1.fastq.gz", 10, T0), ("file:/in/a_R2.fastq.gz", 10, T0),
+                     ("file:/in/b_R1.fastq.gz", 10, T0), ("file:/in/b_R2.fastq.gz", 10, T0)])
+    # The first attempt registers, then stops before processing.
+    assert sorted(r["sample"] for r in register_batch(store, b0, 0).collect()) == ["a", "b"]
+    def ok(argv):
+        return 0
+
+    # The replay registers nothing new and processes both samples under the batch's run.
+    handle_batch(store, b0, 0, processor=ok)
+    assert store.samples().count() == 2
+    runs = store.outcomes().collect()
+    assert sorted(r["sample"] for r in runs) == ["a", "b"]
+    assert {r["run_id"] for r in runs} == {batch_run_id("default", 0)}
+    # A second replay finds every sample done and runs nothing.
+    handle_batch(store, b0, 0, processor=ok)
+    assert store.outcomes().count() == 2
