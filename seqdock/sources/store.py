@@ -8,6 +8,7 @@
 | seen_files   | the folder watcher                | per batch |
 | work_keys    | enqueueing                        | append    |
 | stage/<name> | snapshots of stage results        | overwrite |
+| stage/runs/<run id>/<stage> | the input of one processing run | once per run |
 | quarantine/<name> | lines and files left out     | overwrite |
 
 Parquet tables have no keys and no in-place update, so the registry a user sees is a view:
