@@ -16,7 +16,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqdock.llm.batches import add_columns, by_position
+from seqdock.llm.batches import add_columns
 from seqdock.llm.pieces import PIECES, split_pieces
 
 CHUNK = 20_000  # characters after which a long text may be cut
@@ -24,7 +24,7 @@ CHUNK = 20_000  # characters after which a long text may be cut
 _SAFE = regex.compile(r"(?<=\p{L})(?= \p{L})")
 
 
-CACHED = 500_000  # pieces whose ids a worker remembers
+CACHED = 300_000  # pieces whose ids a worker remembers
 
 
 class Encoder(dict):
@@ -105,3 +105,13 @@ def encoding_digests(docs: DataFrame, ranks: str) -> DataFrame:
         F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def encode_corpus(docs: DataFrame, ranks: str) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``tokens`` and ``exact``: whether the ids decode to the text, byte for
+    byte (a null text is an empty one)."""
+    encoded = encode_texts(docs.select("doc_id", "text"), ranks)
+    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return decode_tokens(encoded, ranks).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", same.alias("exact")
+    )

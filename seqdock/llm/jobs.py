@@ -10,48 +10,73 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqdock.llm import bpe, decontamination, language_id, quality_classifier, quality_rules, token_counts
+from seqdock.llm import (
+    bpe, decontamination, language_id, line_dedup, ngram_join, quality_classifier, quality_rules,
+    secrets, sharding, token_counts,
+)
 
 
-def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def tokenizer_file(name: str, tokenizers: str | None = None) -> str:
+    """The path of a tokenizer file."""
     return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name)
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to, and its number of links."""
+    return ngram_join.near_duplicates(table(spark, tables_dir, "documents"))
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is good text, learned from good and unlabelled documents."""
-    docs, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    docs, labels = (table(spark, tables_dir, t) for t in ("documents", "labels"))
     return quality_classifier.quality_scores(docs, labels)
 
 
 def token_budgets(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Tokens of each document, and which documents exceed a context of 1,024 tokens."""
     path = tokenizer_file("byte_bpe_50k.json", tokenizers)
-    return token_counts.token_budget_report(_table(spark, tables_dir, "documents"), path)
+    return token_counts.token_budget_report(table(spark, tables_dir, "documents"), path)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document by its most frequent character n-grams."""
-    return language_id.language_report(_table(spark, tables_dir, "documents"))
+    return language_id.language_report(table(spark, tables_dir, "documents"))
+
+
+def shard_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and slot of each document in a shuffled corpus of 24 shards."""
+    return sharding.shard_plan(table(spark, tables_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that repeat an earlier line of any document, exactly or nearly."""
+    return line_dedup.line_report(table(spark, tables_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, keys and other random strings in each document."""
+    return secrets.secret_report(table(spark, tables_dir, "documents"))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of each document and whether the rules keep it."""
-    docs, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    docs, labels = (table(spark, tables_dir, t) for t in ("documents", "labels"))
     return quality_rules.quality_verdicts(docs, labels)
 
 
 def encoding_digests(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Token ids of each document and the bytes they decode to, as digests."""
     path = tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizers)
-    return bpe.encoding_digests(_table(spark, tables_dir, "documents"), path)
+    return bpe.encoding_digests(table(spark, tables_dir, "documents"), path)
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats benchmark passages, and whether it is contaminated."""
     return decontamination.contamination_report(
-        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+        table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")
     )
