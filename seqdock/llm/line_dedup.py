@@ -18,6 +18,7 @@ from seqdock.session import shared_dir
 WORDS = 5
 SIMILARITY = 0.8
 COMMON = 256  # most frequent tokens that are put last, in order of their frequency
+BUCKETS_BITS = 14  # of the token hashes by which frequent tokens are looked for
 SMALL_ROWS = 1_000_000  # of a few numbers each: up to this a table is sent to all tasks, beyond it joined by shuffle
 
 _WORD_RUN = r"(?:[^\x09-\x0D\x20]+[\x09-\x0D\x20]+){4}[^\x09-\x0D\x20]"
@@ -37,17 +38,27 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _tokens(lines: DataFrame) -> DataFrame:
-    words = F.array_remove(F.split("line", r"[\x09-\x0D\x20]+"), "")
-    hashed = lines.select("place", F.transform(words, lambda w: F.xxhash64(w)).alias("w"))
-    run = lambda first, i: F.xxhash64(first, *(F.get("w", i + k) for k in range(1, WORDS)))
+    """``id``, ``place``, ``first`` and the ``tokens`` of each line; null for a copy of an earlier line."""
+    blanks = F.col("line")
+    for other in "\t\r\x0b\x0c":
+        blanks = F.replace(blanks, F.lit(other), F.lit(" "))
+    words = F.array_remove(F.split(blanks, " "), "")
+    copy = F.col("first").isNotNull() & (F.col("place") != F.col("first"))
+    hashed = lines.select("place", "first", F.when(~copy, F.transform(words, lambda w: F.xxhash64(w))).alias("w"))
+    run = lambda word, i: F.xxhash64(word, *(F.get("w", i + k) for k in range(1, WORDS)))
     tokens = F.array_distinct(F.transform(F.slice("w", F.lit(1), F.size("w") - WORDS + 1), run))
-    return hashed.select(F.monotonically_increasing_id().alias("id"), "place", tokens.alias("tokens"))
+    return hashed.select(F.monotonically_increasing_id().alias("id"), "place", "first", tokens.alias("tokens"))
 
 
 def _common_tokens(lines: DataFrame) -> list[int]:
-    """The most frequent tokens, rarest first."""
-    top = lines.select(F.explode("tokens").alias("t")).agg(F.expr(f"approx_top_k(t, {COMMON}, {16 * COMMON})")).first()[0]
-    return [r["item"] for r in reversed(top or []) if r["count"] > 1]
+    """The most frequent tokens, rarest first. They are counted exactly within the buckets of hashes
+    that hold most tokens, as a frequent token fills its bucket."""
+    tokens = lines.select(F.explode("tokens").alias("token"))
+    bucket = F.shiftrightunsigned("token", 64 - BUCKETS_BITS)
+    fullest = tokens.groupBy(bucket.alias("b")).count().orderBy(F.desc("count"), "b").limit(COMMON).collect()
+    counted = tokens.where(bucket.isin([r["b"] for r in fullest])).groupBy("token").count()
+    top = counted.where("count > 1").orderBy(F.desc("count"), "token").limit(COMMON).collect()
+    return [r["token"] for r in reversed(top)]
 
 
 def _prefixes(lines: DataFrame) -> DataFrame:
@@ -94,18 +105,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     shared_dir(docs.sparkSession)
     lines = _lines(docs)
     copied = lines.groupBy("same").agg(F.min("place").alias("first"), F.max("place").alias("final")).where("first != final")
-    marked = lines.join(_checked(copied.select("same", "first").checkpoint()), "same", "left")
-    copies = marked.where("place != first").select("place", "first", F.lit(1.0).alias("similarity"))
-
-    sets = _tokens(marked.where("first is null or place = first")).checkpoint()
-    prefixes = _prefixes(sets)
-    shared = prefixes.groupBy("token").agg(F.min("id").alias("lead"), F.max("id").alias("top")).where("lead != top")
-    shared = prefixes.join(shared.select("token", "lead"), "token").checkpoint()
+    every = _tokens(lines.join(_checked(copied.select("same", "first").checkpoint()), "same", "left")).checkpoint()
+    copies = every.where("tokens is null").select("place", "first", F.lit(1.0).alias("similarity"))
+
+    sets = every.where("tokens is not null").select("id", "place", "tokens")
+    # Dealt by token once, for the grouping and the join.
+    prefixes = _prefixes(sets).repartition("token")
+    leads = prefixes.groupBy("token").agg(F.min("id").alias("lead"), F.max("id").alias("top")).where("lead != top")
+    shared = prefixes.join(leads.select("token", "lead"), "token").checkpoint()
     # Most edited copies match the first line of a shared token; only the others meet all its lines.
-    near = _verify(shared.where("id != lead").select("id", F.col("lead").alias("earlier")), sets)
+    pairs = shared.alias("a").join(shared.where("id = lead").alias("b"), F.expr("a.token = b.token and a.id > b.id") & _can_match("a", "b"))
+    ids = (F.col("a.id").alias("id"), F.col("b.id").alias("earlier"))
+    near = _verify(pairs.select(*ids), sets)
     open_ = shared.join(near.select("id").distinct(), "id", "left_anti").where("id != lead")
     rest = open_.alias("a").join(shared.alias("b"), F.expr("a.token = b.token and a.id > b.id and b.id != b.lead") & _can_match("a", "b"))
-    far = _verify(rest.select(F.col("a.id").alias("id"), F.col("b.id").alias("earlier")), sets)
+    far = _verify(rest.select(*ids), sets)
     edited = near.union(far).where("place != first").groupBy("place").agg(
         F.max(F.struct("similarity", "first")).alias("best")
     )
