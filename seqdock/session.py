@@ -91,3 +91,9 @@ def require_directory(spark: SparkSession, path: str) -> None:
     if not fs.getFileStatus(hpath).isDirectory():
         raise NotADirectoryError(f"input folder '{path}' is not a folder")
 
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``scratch_path`` named and this run wrote."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
