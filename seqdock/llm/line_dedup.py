@@ -9,11 +9,11 @@ verified on their whole sets. All steps are column expressions and joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqdock.llm.batches import by_position
-from seqdock.session import shared_dir
+from seqdock.session import remove_scratch, scratch_path
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -42,7 +42,9 @@ def _tokens(lines: DataFrame) -> DataFrame:
     blanks = F.col("line")
     for other in "\t\r\x0b\x0c":
         blanks = F.replace(blanks, F.lit(other), F.lit(" "))
-    words = F.array_remove(F.split(blanks, " "), "")
+    words = F.split(blanks, " ")
+    uneven = blanks.contains("  ") | blanks.startswith(" ") | blanks.endswith(" ")
+    words = F.when(uneven, F.array_remove(words, "")).otherwise(words)
     copy = F.col("first").isNotNull() & (F.col("place") != F.col("first"))
     hashed = lines.select("place", "first", F.when(~copy, F.transform(words, lambda w: F.xxhash64(w))).alias("w"))
     run = lambda word, i: F.xxhash64(word, *(F.get("w", i + k) for k in range(1, WORDS)))
@@ -71,14 +73,18 @@ def _prefixes(lines: DataFrame) -> DataFrame:
 
 
 def _can_match(a: str, b: str) -> Column:
-    """Length and positional filter: are there enough tokens left for the overlap a match needs?"""
+    """Length and positional filter: from their first common token on, both lines must have enough
+    tokens left for the overlap that a match needs."""
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
     needed = SIMILARITY / (1 + SIMILARITY) * (size_a + size_b) - 1e-6
-    left = F.least(size_a - F.col(f"{a}.i"), size_b - F.col(f"{b}.i"))
-    # Tokens before the shared one may be common to both as well.
-    return (F.least(size_a, size_b) >= SIMILARITY * F.greatest(size_a, size_b) - 1e-6) & (
-        left + F.least(F.col(f"{a}.i"), F.col(f"{b}.i")) >= needed
-    )
+    return F.least(size_a - F.col(f"{a}.i"), size_b - F.col(f"{b}.i")) >= needed
+
+
+def _parity(tokens: str) -> Column:
+    """64 bits that say of how many tokens with each hash remainder a set has an odd number. Every bit
+    in which two sets differ stands for a token that only one of them has."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", one, t.bitwiseAND(63).cast("int"))))
 
 
 def _verify(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -86,9 +92,13 @@ def _verify(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     pairs = pairs.distinct().checkpoint()
     ids = pairs.select("id").union(pairs.select("earlier")).distinct().checkpoint()
     sets = lines.join(_checked(ids), "id").checkpoint()
-    both = pairs.join(sets, "id").join(
-        sets.select(F.col("id").alias("earlier"), F.col("place").alias("first"), F.col("tokens").alias("others")), "earlier"
-    )
+    sign = sets.select("id", F.size("tokens").alias("size"), _parity("tokens").alias("bits"))
+    other = sign.toDF("earlier", "other_size", "other_bits")
+    most = (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("size") + F.col("other_size")) + 1e-6
+    close = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= most
+    pairs = _checked(pairs.join(sign, "id").join(other, "earlier").where(close).select("id", "earlier").checkpoint())
+    others = sets.select(F.col("id").alias("earlier"), F.col("place").alias("first"), F.col("tokens").alias("others"))
+    both = sets.join(pairs, "id").join(others.join(pairs, "earlier"), ["id", "earlier"])
     overlap = F.size(F.array_intersect("tokens", "others"))
     alike = both.withColumn("similarity", overlap / (F.size("tokens") + F.size("others") - overlap))
     return alike.where(F.col("similarity") >= SIMILARITY - 1e-9).select("id", "place", "first", "similarity").checkpoint()
@@ -102,17 +112,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines follow the order of the table's rows. Lines of fewer than five words never match. Rows
     that repeat both id and text count as one document. Null texts have no lines.
     """
-    shared_dir(docs.sparkSession)
+    spark = docs.sparkSession
     lines = _lines(docs)
     copied = lines.groupBy("same").agg(F.min("place").alias("first"), F.max("place").alias("final")).where("first != final")
-    every = _tokens(lines.join(_checked(copied.select("same", "first").checkpoint()), "same", "left")).checkpoint()
+    path = scratch_path(spark, "line-tokens")
+    _tokens(lines.join(_checked(copied.select("same", "first").checkpoint()), "same", "left")).write.parquet(path)
+    every = spark.read.parquet(path)
     copies = every.where("tokens is null").select("place", "first", F.lit(1.0).alias("similarity"))
 
     sets = every.where("tokens is not null").select("id", "place", "tokens")
-    # Dealt by token once, for the grouping and the join.
-    prefixes = _prefixes(sets).repartition("token")
-    leads = prefixes.groupBy("token").agg(F.min("id").alias("lead"), F.max("id").alias("top")).where("lead != top")
-    shared = prefixes.join(leads.select("token", "lead"), "token").checkpoint()
+    group = Window.partitionBy("token")
+    leads = _prefixes(sets).select("*", F.min("id").over(group).alias("lead"), F.max("id").over(group).alias("top"))
+    shared = leads.where("lead != top").drop("top").checkpoint()
     # Most edited copies match the first line of a shared token; only the others meet all its lines.
     pairs = shared.alias("a").join(shared.where("id = lead").alias("b"), F.expr("a.token = b.token and a.id > b.id") & _can_match("a", "b"))
     ids = (F.col("a.id").alias("id"), F.col("b.id").alias("earlier"))
@@ -123,7 +134,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     edited = near.union(far).where("place != first").groupBy("place").agg(
         F.max(F.struct("similarity", "first")).alias("best")
     )
-    return copies.union(edited.select("place", "best.first", "best.similarity"))
+    found = copies.union(edited.select("place", "best.first", "best.similarity")).checkpoint()
+    remove_scratch(spark, path)
+    return found
 
 
 def line_report(docs: DataFrame) -> DataFrame:
