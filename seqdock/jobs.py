@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from seqdock import operators as ops
 from seqdock.functions import parse_int_strict
+from seqdock.operators.registry import require_int_sizes
 from seqdock.plans import registration
-from seqdock.schemas import MANIFEST_COLUMNS
-from seqdock.session import scratch_path
+from seqdock.schemas import MANIFEST_COLUMNS, REGISTRY_SCHEMA
+from seqdock.session import path_exists, scratch_path
 from seqdock.sources import listing, manifest
 from seqdock.sources.store import Store
 from seqdock.sources.tables import load_table
@@ -165,7 +166,7 @@ def daily_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- sheets and registration -----------------------------------------------------------------
 def conform_samples(spark: SparkSession, tables_dir: str, sheet: str | None = None) -> DataFrame:
     """Registry-typed rows of one sheet; fails on a genome size that is not an int."""
-    return ops.conform_samples(sheet_lines(spark, tables_dir, sheet))
+    return require_int_sizes(ops.conform_samples(sheet_lines(spark, tables_dir, sheet)))
 
 
 def new_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,7 +289,9 @@ def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The status chart's two bars, over the registry view."""
+    """The status chart's two bars, over the registry view; two zeros without a registry."""
+    if not path_exists(spark, f"{tables_dir.rstrip('/')}/sample_registry.parquet"):
+        return ops.status_counts(spark.createDataFrame([], REGISTRY_SCHEMA))
     return ops.status_counts(registry_view(spark, tables_dir))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from seqdock.functions import parse_int_strict
 from seqdock.schemas import REGISTRY_COLUMNS, REGISTRY_SCHEMA
+from seqdock.session import scratch_path
 
 # Columns a sheet line may carry besides the registry's: its provenance.
 LINE_PROVENANCE = ("row_id", "sheet", "line_no")
@@ -44,6 +45,13 @@ def conform_samples(lines: DataFrame, provenance: tuple[str, ...] = LINE_PROVENA
     return lines.select(*out)
 
 
+def require_int_sizes(rows: DataFrame) -> DataFrame:
+    """``rows`` as they are, after reading every ``genome_size`` once: a value that fails its cast
+    raises here, even if the column is never read later."""
+    rows.agg(F.count("genome_size")).collect()
+    return rows
+
+
 def new_samples(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Lines whose sample equals no registry sample, whatever its flag.
 
@@ -64,18 +72,25 @@ def key_violations(rows: DataFrame) -> DataFrame:
 
 
 def require_unique_keys(rows: DataFrame, shown: int = 20) -> int:
-    """Raise, naming the keys, when ``rows`` hold a NULL or repeated sample name; otherwise
-    return the number of rows. One aggregate pass in the common case; the names are gathered
-    (at most ``shown`` of them) only when there is something to refuse."""
+    """Raise when ``rows`` hold a NULL or repeated sample name; otherwise return the number of rows.
+
+    One aggregate pass in the common case. Where there is something to refuse, all such names
+    are written to a table; the error gives their number, the first ``shown`` and the path."""
     per_key = rows.groupBy("sample").agg(F.count(F.lit(1)).alias("n_rows"))
     totals = per_key.agg(
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n"),
         F.count_if(F.col("sample").isNull() | (F.col("n_rows") > 1)).alias("bad"),
     ).first()
     if totals["bad"]:
-        bad = key_violations(rows).limit(shown).collect()
+        path = scratch_path(rows.sparkSession, "refused-names")
+        key_violations(rows).write.parquet(path)
+        bad = rows.sparkSession.read.parquet(path).orderBy("sample").limit(shown).collect()
         names = ", ".join("NULL" if r["sample"] is None else repr(r["sample"]) for r in bad)
-        raise ValueError(f"registration refused: NULL or repeated sample names: {names}")
+        more = ", ..." if totals["bad"] > shown else ""
+        raise ValueError(
+            f"registration refused: NULL or repeated sample names: {names}{more} "
+            f"({totals['bad']} in all, listed in {path})"
+        )
     return int(totals["n"])
 
 

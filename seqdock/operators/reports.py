@@ -181,13 +181,13 @@ def genome_size_quantiles(registry: DataFrame, accuracy: int = 10_000) -> DataFr
 
 
 def species_size_outliers(
-    registry: DataFrame, fence: float = 1.5, min_samples: int = 5, accuracy: int = 10_000
+    registry: DataFrame, fence: float = 1.5, accuracy: int = 10_000
 ) -> DataFrame:
     """Registered samples whose genome size lies outside their species' Tukey fences.
 
     The fences are ``q25 - fence * IQR`` and ``q75 + fence * IQR`` from the approximate
-    quartiles of :func:`genome_size_quantiles`; species with fewer than ``min_samples`` sized
-    samples are not judged. ``side`` is ``low`` or ``high``. Such rows are most often a wrong
+    quartiles of :func:`genome_size_quantiles`. Every species is judged; ``n`` says on how many
+    sized samples. ``side`` is ``low`` or ``high``. Such rows are most often a wrong
     species or a size typed in the wrong unit.
 
     The quartiles are one row per species, built from mergeable per-task summaries, so a
@@ -196,7 +196,7 @@ def species_size_outliers(
     species' partition.
     """
     sized = registry.filter(F.col("genome_size").isNotNull() & F.col("species").isNotNull())
-    quartiles = genome_size_quantiles(sized, accuracy).filter(F.col("n") >= min_samples)
+    quartiles = genome_size_quantiles(sized, accuracy)
     iqr = F.col("q75") - F.col("q25")
     fences = quartiles.select(
         "species",

@@ -22,6 +22,7 @@ from seqdock.operators.registry import (
     conform_samples,
     new_samples,
     pending_samples,
+    require_int_sizes,
     require_unique_keys,
 )
 from seqdock.schemas import REGISTRY_COLUMNS, REGISTRY_SCHEMA
@@ -29,10 +30,10 @@ from seqdock.sources.store import Store
 
 
 def ensure_registry(store: Store) -> DataFrame:
-    """Create the registry when absent and return it as users see it (the view). Calling it
-    again creates nothing and returns the same rows."""
+    """Create the registry when absent and return exactly the stored rows. Calling it again
+    creates nothing and returns the same rows."""
     store.create_registry()
-    return store.registry()
+    return store.samples()
 
 
 def validated_new_rows(lines: DataFrame, registry: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def registry_after_delivery(registry: DataFrame, lines: DataFrame) -> DataFrame:
     Evaluating it fails where registration would: bad values fail the cast, and NULL or
     repeated new names raise an error naming them before the plan is returned.
     """
-    new_rows = validated_new_rows(lines, registry)
+    new_rows = require_int_sizes(validated_new_rows(lines, registry))
     require_unique_keys(new_samples(lines, registry).select("sample"))
     return registry.select(*REGISTRY_COLUMNS).unionByName(new_rows)
 
@@ -131,23 +132,16 @@ def pending_after_delivery(registry: DataFrame, lines: DataFrame) -> DataFrame:
 def intake_counts(registry: DataFrame, lines: DataFrame) -> DataFrame:
     """One row: how many samples the sheet adds and how many then wait for processing.
 
-    One aggregate over the stored flags and the new rows together; counting the new rows'
-    genome sizes keeps their strict cast in the plan, so a bad value still fails the query.
+    One aggregate over the stored flags and the new rows together. A bad genome size fails
+    the call, however the result is read.
     """
-    new_rows = validated_new_rows(lines, registry)
+    new_rows = require_int_sizes(validated_new_rows(lines, registry))
     require_unique_keys(new_samples(lines, registry).select("sample"))
-    stored = registry.select(
-        "processed", F.lit(None).cast("int").alias("genome_size"), F.lit(False).alias("_new")
-    )
-    added = new_rows.select("processed", "genome_size", F.lit(True).alias("_new"))
-    totals = stored.unionByName(added).agg(
+    stored = registry.select("processed", F.lit(False).alias("_new"))
+    added = new_rows.select("processed", F.lit(True).alias("_new"))
+    return stored.unionByName(added).agg(
         F.count_if(F.col("_new")).alias("n_inserted"),
         F.count_if(~F.col("processed")).alias("n_pending"),
-        F.count("genome_size").alias("_sizes"),
-    )
-    # Referencing the size count keeps it (and the cast) from being pruned.
-    return totals.select(
-        F.when(F.col("_sizes") >= 0, F.col("n_inserted")).alias("n_inserted"), "n_pending"
     )
 
 

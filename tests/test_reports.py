@@ -94,7 +94,7 @@ def test_species_size_outliers_fences(spark):
              ("nospecies", None, 1, None, None, None, False, None)]
     reg = spark.createDataFrame(rows, REGISTRY_SCHEMA)
     got = {(r["sample"], r["side"]) for r in species_size_outliers(reg).collect()}
-    # E's quartiles are all 5 Mb, so any other size is outside; S has too few samples to judge.
+    # E's quartiles are all 5 Mb, so any other size is outside; S's two lie within their own fences.
     assert got == {("e_small", "low")}
 
 
