@@ -18,7 +18,7 @@ from seqdock.session import remove_scratch, scratch_path
 WORDS = 5
 SIMILARITY = 0.8
 COMMON = 256  # most frequent tokens that are put last, in order of their frequency
-BUCKETS_BITS = 14  # of the token hashes by which frequent tokens are looked for
+TRACKED = 65_536  # tokens that are counted at a time while the most frequent ones are looked for
 SMALL_ROWS = 1_000_000  # of a few numbers each: up to this a table is sent to all tasks, beyond it joined by shuffle
 
 _WORD_RUN = r"(?:[^\x09-\x0D\x20]+[\x09-\x0D\x20]+){4}[^\x09-\x0D\x20]"
@@ -37,47 +37,57 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.where(F.col("line").rlike(_WORD_RUN)).select(place.alias("place"), "line", F.xxhash64("line").alias("same"))
 
 
-def _tokens(lines: DataFrame) -> DataFrame:
-    """``id``, ``place``, ``first`` and the ``tokens`` of each line; null for a copy of an earlier line."""
+def _words() -> Column:
+    """The words of ``line``."""
     blanks = F.col("line")
     for other in "\t\r\x0b\x0c":
         blanks = F.replace(blanks, F.lit(other), F.lit(" "))
     words = F.split(blanks, " ")
     uneven = blanks.contains("  ") | blanks.startswith(" ") | blanks.endswith(" ")
-    words = F.when(uneven, F.array_remove(words, "")).otherwise(words)
-    copy = F.col("first").isNotNull() & (F.col("place") != F.col("first"))
-    hashed = lines.select("place", "first", F.when(~copy, F.transform(words, lambda w: F.xxhash64(w))).alias("w"))
-    run = lambda word, i: F.xxhash64(word, *(F.get("w", i + k) for k in range(1, WORDS)))
-    tokens = F.array_distinct(F.transform(F.slice("w", F.lit(1), F.size("w") - WORDS + 1), run))
-    return hashed.select(F.monotonically_increasing_id().alias("id"), "place", "first", tokens.alias("tokens"))
+    return F.when(uneven, F.array_remove(words, "")).otherwise(words)
+
+
+def _tokens() -> Column:
+    """The distinct hashes of all runs of five ``words``."""
+    runs = F.arrays_zip(*(F.slice("words", F.lit(k), F.size("words") - WORDS + 1) for k in range(1, WORDS + 1)))
+    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
 
 
 def _common_tokens(lines: DataFrame) -> list[int]:
-    """The most frequent tokens, rarest first. They are counted exactly within the buckets of hashes
-    that hold most tokens, as a frequent token fills its bucket."""
-    tokens = lines.select(F.explode("tokens").alias("token"))
-    bucket = F.shiftrightunsigned("token", 64 - BUCKETS_BITS)
-    fullest = tokens.groupBy(bucket.alias("b")).count().orderBy(F.desc("count"), "b").limit(COMMON).collect()
-    counted = tokens.where(bucket.isin([r["b"] for r in fullest])).groupBy("token").count()
-    top = counted.where("count > 1").orderBy(F.desc("count"), "token").limit(COMMON).collect()
-    return [r["token"] for r in reversed(top)]
-
-
-def _prefixes(lines: DataFrame) -> DataFrame:
-    """One row per line and prefix token: ``token``, its place ``i`` in the order, ``id`` and ``size``."""
-    common = F.array(*(F.lit(t) for t in _common_tokens(lines))).cast("array<long>")
-    ordered = F.concat(F.sort_array(F.array_except("tokens", common)), F.array_intersect(common, "tokens"))
+    """The most frequent tokens, rarest first, by a frequent-items sketch of all tokens. It may miss
+    some that are hardly frequent: this order decides how much is compared, not what is found."""
+    words = lines.select(_words().alias("words"))
+    starts = words.select("words", F.explode(F.sequence(F.lit(0), F.size("words") - WORDS)).alias("i"))
+    token = F.xxhash64(*(F.get("words", F.col("i") + k) for k in range(WORDS)))
+    top = starts.select(token.alias("token")).agg(F.expr(f"approx_top_k(token, {COMMON}, {TRACKED})").alias("top")).first()["top"]
+    return [r["item"] for r in reversed(top or []) if r["count"] > 1]
+
+
+def _with_prefixes(lines: DataFrame, common: list[int]) -> DataFrame:
+    """``lines`` with an ``id`` and the ``prefix`` of their token sets; null for a copy."""
+    last = F.array(*(F.lit(t) for t in common)).cast("array<long>")
+    keys = ["same", "place", "first"]
+    sets = lines.select(*keys, F.when(~_is_copy(), _words()).alias("words")).select(*keys, _tokens().alias("tokens"))
+    sets = sets.select("*", F.array_intersect(last, "tokens").alias("last"))
+    reordered = F.concat(F.sort_array(F.array_except("tokens", "last")), "last")
+    ordered = F.when(F.size("last") == 0, F.sort_array("tokens")).otherwise(reordered)
     size = F.size("tokens")
     prefix = F.slice(ordered, F.lit(1), size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1)
-    return lines.select("id", size.alias("size"), F.posexplode(prefix).alias("i", "token"))
+    return sets.select(F.monotonically_increasing_id().alias("id"), *keys, prefix.alias("prefix"))
+
+
+def _is_copy() -> Column:
+    return F.col("first").isNotNull() & (F.col("place") != F.col("first"))
 
 
 def _can_match(a: str, b: str) -> Column:
     """Length and positional filter: from their first common token on, both lines must have enough
-    tokens left for the overlap that a match needs."""
+    tokens left for the overlap that a match needs. Nor may their parities differ in more bits than
+    the tokens that a match may have on one side only."""
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
     needed = SIMILARITY / (1 + SIMILARITY) * (size_a + size_b) - 1e-6
-    return F.least(size_a - F.col(f"{a}.i"), size_b - F.col(f"{b}.i")) >= needed
+    enough = F.least(size_a - F.col(f"{a}.i"), size_b - F.col(f"{b}.i")) >= needed
+    return enough & (F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= size_a + size_b - 2 * needed)
 
 
 def _parity(tokens: str) -> Column:
@@ -87,18 +97,20 @@ def _parity(tokens: str) -> Column:
     return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", one, t.bitwiseAND(63).cast("int"))))
 
 
-def _verify(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+def _whole_sets(shared: DataFrame, stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """``id``, ``place``, all ``tokens`` and their ``size`` and parity ``bits`` for the lines in ``shared``;
+    only these are read again. Of a repeated row's lines, the ones with the smallest ids stand for all."""
+    wanted = stored.join(shared.select("id").distinct(), "id").groupBy("same", "place").agg(F.min("id").alias("id")).checkpoint()
+    found = lines.join(_checked(wanted), ["same", "place"]).dropDuplicates(["id"]).select("id", "place", _words().alias("words"))
+    sets = found.select("id", "place", _tokens().alias("tokens"))
+    return sets.select("*", F.size("tokens").alias("size"), _parity("tokens").alias("bits")).checkpoint()
+
+
+def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (``id``, ``earlier``) whose whole token sets match, with both places."""
-    pairs = pairs.distinct().checkpoint()
-    ids = pairs.select("id").union(pairs.select("earlier")).distinct().checkpoint()
-    sets = lines.join(_checked(ids), "id").checkpoint()
-    sign = sets.select("id", F.size("tokens").alias("size"), _parity("tokens").alias("bits"))
-    other = sign.toDF("earlier", "other_size", "other_bits")
-    most = (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("size") + F.col("other_size")) + 1e-6
-    close = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= most
-    pairs = _checked(pairs.join(sign, "id").join(other, "earlier").where(close).select("id", "earlier").checkpoint())
+    pairs = _checked(pairs.distinct().checkpoint())
     others = sets.select(F.col("id").alias("earlier"), F.col("place").alias("first"), F.col("tokens").alias("others"))
-    both = sets.join(pairs, "id").join(others.join(pairs, "earlier"), ["id", "earlier"])
+    both = sets.select("id", "place", "tokens").join(pairs, "id").join(others.join(pairs, "earlier"), ["id", "earlier"])
     overlap = F.size(F.array_intersect("tokens", "others"))
     alike = both.withColumn("similarity", overlap / (F.size("tokens") + F.size("others") - overlap))
     return alike.where(F.col("similarity") >= SIMILARITY - 1e-9).select("id", "place", "first", "similarity").checkpoint()
@@ -115,15 +127,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     lines = _lines(docs)
     copied = lines.groupBy("same").agg(F.min("place").alias("first"), F.max("place").alias("final")).where("first != final")
-    path = scratch_path(spark, "line-tokens")
-    _tokens(lines.join(_checked(copied.select("same", "first").checkpoint()), "same", "left")).write.parquet(path)
+    marked = lines.join(_checked(copied.select("same", "first").checkpoint()), "same", "left")
+    path = scratch_path(spark, "line-prefixes")
+    _with_prefixes(marked, _common_tokens(marked.where(~_is_copy()))).write.parquet(path)
     every = spark.read.parquet(path)
-    copies = every.where("tokens is null").select("place", "first", F.lit(1.0).alias("similarity"))
+    copies = every.where("prefix is null").select("place", "first", F.lit(1.0).alias("similarity"))
 
-    sets = every.where("tokens is not null").select("id", "place", "tokens")
+    stored = every.where("prefix is not null")
     group = Window.partitionBy("token")
-    leads = _prefixes(sets).select("*", F.min("id").over(group).alias("lead"), F.max("id").over(group).alias("top"))
+    prefixes = stored.select("id", F.posexplode("prefix").alias("i", "token"))
+    leads = prefixes.select("*", F.min("id").over(group).alias("lead"), F.max("id").over(group).alias("top"))
     shared = leads.where("lead != top").drop("top").checkpoint()
+    sets = _whole_sets(shared, stored, lines)
+    shared = shared.join(_checked(sets.select("id", "size", "bits")), "id").checkpoint()
     # Most edited copies match the first line of a shared token; only the others meet all its lines.
     pairs = shared.alias("a").join(shared.where("id = lead").alias("b"), F.expr("a.token = b.token and a.id > b.id") & _can_match("a", "b"))
     ids = (F.col("a.id").alias("id"), F.col("b.id").alias("earlier"))

@@ -61,6 +61,22 @@ def test_texts_lose_their_repeated_lines(spark):
     )
 
 
+def test_a_row_repeated_many_times_is_one_document(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(words))] * 500 + [(2, " ".join([*words[:-1], "other"]))]
+    got = d.line_report(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert [(r.doc_id, r.first_doc_id) for r in got] == [(2, 1)]
+
+
+def test_the_most_frequent_tokens_come_last(spark):
+    common, rare = "a b c d e f", [f"{i} {i}x {i}y {i}z {i}q" for i in range(40)]
+    lines = d._lines(spark.createDataFrame([(i, f"{common} {r}") for i, r in enumerate(rare)], "doc_id long, text string"))
+    found = d._common_tokens(lines)
+    assert len(found) == 2
+    marked = lines.selectExpr("*", "cast(null as struct<last:boolean,doc_id:long,doc:long,line_no:int>) first")
+    assert not any(set(r.prefix) & set(found) for r in d._with_prefixes(marked, found).collect())
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert d.line_report(docs).count() == 0 and d.drop_repeated_lines(docs).count() == 0
