@@ -4,21 +4,26 @@ A line's tokens are its runs of five words; lines match when the Jaccard similar
 sets is 0.8 or more. Two such lines share a token among the first fifth of their tokens in any
 common order, so only this prefix is joined. Rare tokens come first in the order, which keeps text
 that many lines share out of the prefixes. Pairs that pass the length and positional filters are
-verified on their whole sets. All steps are column expressions and joins.
+verified on their whole sets. Tokens are hashed and put in order in Arrow batches; all joins and
+filters are column expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqdock.llm.batches import by_position
+from seqdock.llm.batches import add_columns, by_position, text_slices
+from seqdock.llm.words import split_words, windows
 from seqdock.session import remove_scratch, scratch_path
 
 WORDS = 5
 SIMILARITY = 0.8
-COMMON = 256  # most frequent tokens that are put last, in order of their frequency
-TRACKED = 65_536  # tokens that are counted at a time while the most frequent ones are looked for
+BUCKET_BITS = 20  # tokens are counted in 2**20 buckets by their hash, at any size of the input
 SMALL_ROWS = 1_000_000  # of a few numbers each: up to this a table is sent to all tasks, beyond it joined by shuffle
 
 _WORD_RUN = r"(?:[^\x09-\x0D\x20]+[\x09-\x0D\x20]+){4}[^\x09-\x0D\x20]"
@@ -37,43 +42,63 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.where(F.col("line").rlike(_WORD_RUN)).select(place.alias("place"), "line", F.xxhash64("line").alias("same"))
 
 
-def _words() -> Column:
-    """The words of ``line``."""
-    blanks = F.col("line")
-    for other in "\t\r\x0b\x0c":
-        blanks = F.replace(blanks, F.lit(other), F.lit(" "))
-    words = F.split(blanks, " ")
-    uneven = blanks.contains("  ") | blanks.startswith(" ") | blanks.endswith(" ")
-    return F.when(uneven, F.array_remove(words, "")).otherwise(words)
+def _buckets(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def _frequencies(lines: DataFrame) -> np.ndarray:
+    """How many tokens of all ``lines`` fall into each bucket. Tokens that share a bucket with a
+    frequent one count as frequent: this order decides how much is compared, not what is found."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << BUCKET_BITS, np.int64)
+        for part in text_slices(batches, "line"):
+            tokens, _ = windows(split_words(part.column("line")), WORDS)
+            total += np.bincount(_buckets(tokens), minlength=len(total))
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["bucket", "n"])
+
+    sums = lines.select("line").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(1 << BUCKET_BITS, np.uint32)
+    total[sums.column("bucket").to_numpy()] = np.minimum(sums.column("n").to_numpy(), 2**32 - 1)
+    return total
 
 
-def _tokens() -> Column:
-    """The distinct hashes of all runs of five ``words``."""
-    runs = F.arrays_zip(*(F.slice("words", F.lit(k), F.size("words") - WORDS + 1) for k in range(1, WORDS + 1)))
-    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
+def _token_sets(lines: pa.Array, frequencies: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens of each line, line after line, rare ones first where ``frequencies`` are
+    given, and their number per line."""
+    tokens, counts = windows(split_words(lines), WORDS)
+    group = np.repeat(np.arange(len(counts), dtype=np.uint64) << np.uint64(32), counts)
+    if frequencies is not None:
+        group |= frequencies[_buckets(tokens)]
+    order = np.lexsort((tokens, group))
+    tokens, group = tokens[order], group[order]
+    new = np.ones(len(tokens), bool)
+    new[1:] = (tokens[1:] != tokens[:-1]) | (group[1:] != group[:-1])
+    sizes = np.bincount((group[new] >> np.uint64(32)).astype(np.int64), minlength=len(counts))
+    return tokens[new], sizes
 
 
-def _common_tokens(lines: DataFrame) -> list[int]:
-    """The most frequent tokens, rarest first, by a frequent-items sketch of all tokens. It may miss
-    some that are hardly frequent: this order decides how much is compared, not what is found."""
-    words = lines.select(_words().alias("words"))
-    starts = words.select("words", F.explode(F.sequence(F.lit(0), F.size("words") - WORDS)).alias("i"))
-    token = F.xxhash64(*(F.get("words", F.col("i") + k) for k in range(WORDS)))
-    top = starts.select(token.alias("token")).agg(F.expr(f"approx_top_k(token, {COMMON}, {TRACKED})").alias("top")).first()["top"]
-    return [r["item"] for r in reversed(top or []) if r["count"] > 1]
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """``values`` cut into one list per size."""
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64)))
 
 
-def _with_prefixes(lines: DataFrame, common: list[int]) -> DataFrame:
-    """``lines`` with an ``id`` and the ``prefix`` of their token sets; null for a copy."""
-    last = F.array(*(F.lit(t) for t in common)).cast("array<long>")
+def _with_prefixes(lines: DataFrame, frequencies: np.ndarray) -> DataFrame:
+    """``lines`` with an ``id`` and the ``prefix`` of their token sets; empty for a copy."""
+
+    def compute(texts: pa.Array) -> list:
+        tokens, sizes = _token_sets(texts, frequencies)
+        lengths = np.where(sizes > 0, sizes - np.ceil(sizes * SIMILARITY - 1e-9).astype(np.int64) + 1, 0)
+        place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return [_lists(tokens[place < np.repeat(lengths, sizes)], lengths)]
+
     keys = ["same", "place", "first"]
-    sets = lines.select(*keys, F.when(~_is_copy(), _words()).alias("words")).select(*keys, _tokens().alias("tokens"))
-    sets = sets.select("*", F.array_intersect(last, "tokens").alias("last"))
-    reordered = F.concat(F.sort_array(F.array_except("tokens", "last")), "last")
-    ordered = F.when(F.size("last") == 0, F.sort_array("tokens")).otherwise(reordered)
-    size = F.size("tokens")
-    prefix = F.slice(ordered, F.lit(1), size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1)
-    return sets.select(F.monotonically_increasing_id().alias("id"), *keys, prefix.alias("prefix"))
+    once = lines.select(*keys, F.when(~_is_copy(), F.col("line")).alias("line"))
+    return add_columns(once, "line", compute, "prefix array<long>", keep=keys).select(
+        F.monotonically_increasing_id().alias("id"), *keys, "prefix"
+    )
 
 
 def _is_copy() -> Column:
@@ -90,20 +115,28 @@ def _can_match(a: str, b: str) -> Column:
     return enough & (F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= size_a + size_b - 2 * needed)
 
 
-def _parity(tokens: str) -> Column:
-    """64 bits that say of how many tokens with each hash remainder a set has an odd number. Every bit
-    in which two sets differ stands for a token that only one of them has."""
-    one = F.lit(1).cast("long")
-    return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", one, t.bitwiseAND(63).cast("int"))))
+def _parity(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """64 bits per set that say of how many tokens with each hash remainder it has an odd number. Every
+    bit in which two sets differ stands for a token that only one of them has."""
+    bits = np.zeros(len(sizes), np.uint64)
+    held = sizes > 0
+    if held.any():
+        starts = (np.cumsum(sizes) - sizes)[held]
+        bits[held] = np.bitwise_xor.reduceat(np.uint64(1) << (tokens & np.uint64(63)), starts)
+    return bits.view(np.int64)
 
 
 def _whole_sets(shared: DataFrame, stored: DataFrame, lines: DataFrame) -> DataFrame:
     """``id``, ``place``, all ``tokens`` and their ``size`` and parity ``bits`` for the lines in ``shared``;
     only these are read again. Of a repeated row's lines, the ones with the smallest ids stand for all."""
     wanted = stored.join(shared.select("id").distinct(), "id").groupBy("same", "place").agg(F.min("id").alias("id")).checkpoint()
-    found = lines.join(_checked(wanted), ["same", "place"]).dropDuplicates(["id"]).select("id", "place", _words().alias("words"))
-    sets = found.select("id", "place", _tokens().alias("tokens"))
-    return sets.select("*", F.size("tokens").alias("size"), _parity("tokens").alias("bits")).checkpoint()
+    found = lines.join(_checked(wanted), ["same", "place"]).dropDuplicates(["id"]).select("id", "place", "line")
+
+    def compute(texts: pa.Array) -> list:
+        tokens, sizes = _token_sets(texts)
+        return [_lists(tokens, sizes), sizes, _parity(tokens, sizes)]
+
+    return add_columns(found, "line", compute, "tokens array<long>, size int, bits long", keep=["id", "place"]).checkpoint()
 
 
 def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -129,11 +162,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     copied = lines.groupBy("same").agg(F.min("place").alias("first"), F.max("place").alias("final")).where("first != final")
     marked = lines.join(_checked(copied.select("same", "first").checkpoint()), "same", "left")
     path = scratch_path(spark, "line-prefixes")
-    _with_prefixes(marked, _common_tokens(marked.where(~_is_copy()))).write.parquet(path)
+    _with_prefixes(marked, _frequencies(marked.where(~_is_copy()))).write.parquet(path)
     every = spark.read.parquet(path)
-    copies = every.where("prefix is null").select("place", "first", F.lit(1.0).alias("similarity"))
+    copies = every.where(_is_copy()).select("place", "first", F.lit(1.0).alias("similarity"))
 
-    stored = every.where("prefix is not null")
+    stored = every.where(~_is_copy())
     group = Window.partitionBy("token")
     prefixes = stored.select("id", F.posexplode("prefix").alias("i", "token"))
     leads = prefixes.select("*", F.min("id").over(group).alias("lead"), F.max("id").over(group).alias("top"))
