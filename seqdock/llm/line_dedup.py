@@ -23,7 +23,7 @@ from seqdock.session import remove_scratch, scratch_path
 
 WORDS = 5
 SIMILARITY = 0.8
-BUCKET_BITS = 20  # tokens are counted in 2**20 buckets by their hash, at any size of the input
+BUCKET_BITS = 16  # tokens are counted in 2**16 buckets by their hash, at any size of the input
 SMALL_ROWS = 1_000_000  # of a few numbers each: up to this a table is sent to all tasks, beyond it joined by shuffle
 
 _WORD_RUN = r"(?:[^\x09-\x0D\x20]+[\x09-\x0D\x20]+){4}[^\x09-\x0D\x20]"
@@ -46,19 +46,20 @@ def _buckets(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
-def _frequencies(lines: DataFrame) -> np.ndarray:
-    """How many tokens of all ``lines`` fall into each bucket. Tokens that share a bucket with a
-    frequent one count as frequent: this order decides how much is compared, not what is found."""
+def _frequencies(docs: DataFrame) -> np.ndarray:
+    """How many tokens of all texts fall into each bucket, copies and runs across line ends included.
+    Tokens that share a bucket with a frequent one count as frequent: this order decides how much is
+    compared, not what is found."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << BUCKET_BITS, np.int64)
-        for part in text_slices(batches, "line"):
-            tokens, _ = windows(split_words(part.column("line")), WORDS)
+        for part in text_slices(batches, "text"):
+            tokens, _ = windows(split_words(part.column("text")), WORDS)
             total += np.bincount(_buckets(tokens), minlength=len(total))
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["bucket", "n"])
 
-    sums = lines.select("line").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    sums = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(1 << BUCKET_BITS, np.uint32)
     total[sums.column("bucket").to_numpy()] = np.minimum(sums.column("n").to_numpy(), 2**32 - 1)
     return total
@@ -162,7 +163,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     copied = lines.groupBy("same").agg(F.min("place").alias("first"), F.max("place").alias("final")).where("first != final")
     marked = lines.join(_checked(copied.select("same", "first").checkpoint()), "same", "left")
     path = scratch_path(spark, "line-prefixes")
-    _with_prefixes(marked, _frequencies(marked.where(~_is_copy()))).write.parquet(path)
+    _with_prefixes(marked, _frequencies(docs)).write.parquet(path)
     every = spark.read.parquet(path)
     copies = every.where(_is_copy()).select("place", "first", F.lit(1.0).alias("similarity"))
 

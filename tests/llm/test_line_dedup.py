@@ -72,11 +72,11 @@ def test_a_row_repeated_many_times_is_one_document(spark):
 
 def test_the_most_frequent_tokens_come_last(spark):
     common, rare = "a b c d e f", [f"{i} {i}x {i}y {i}z {i}q" for i in range(40)]
-    lines = d._lines(spark.createDataFrame([(i, f"{common} {r}") for i, r in enumerate(rare)], "doc_id long, text string"))
+    docs = spark.createDataFrame([(i, f"{common} {r}") for i, r in enumerate(rare)], "doc_id long, text string")
     shared = set(d._token_sets(pa.array([common]))[0].view("int64").tolist())
     assert len(shared) == 2
-    marked = lines.selectExpr("*", "cast(null as struct<last:boolean,doc_id:long,doc:long,line_no:int>) first")
-    prefixes = [set(r.prefix) for r in d._with_prefixes(marked, d._frequencies(lines)).collect()]
+    marked = d._lines(docs).selectExpr("*", "cast(null as struct<last:boolean,doc_id:long,doc:long,line_no:int>) first")
+    prefixes = [set(r.prefix) for r in d._with_prefixes(marked, d._frequencies(docs)).collect()]
     assert len(prefixes) == 40 and all(p and not p & shared for p in prefixes)
 
 
