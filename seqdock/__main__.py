@@ -3,9 +3,10 @@
     python -m seqdock jobs
     python -m seqdock job NAME TABLES_DIR [--output PATH] [--format parquet|csv|json]
     python -m seqdock intake --folder DIR --store DIR --sheet PATH [--species S] [--genome-size N]
-                             [--outdir DIR] [--timeout SECONDS] [--parallelism N] [--dry-run]
+                             [--outdir DIR] [--timeout SECONDS] [--parallelism N] [--pattern REGEX]
+                             [--dry-run]
     python -m seqdock watch --folder DIR --store DIR --checkpoint DIR [--every MINUTES]
-                            [--process] [--outdir DIR] [--timeout SECONDS]
+                            [--process] [--outdir DIR] [--timeout SECONDS] [--pattern REGEX]
 
 ``job`` runs one report or check of :mod:`seqdock.jobs` over the service's tables and writes
 the result (or shows its first rows). ``intake`` discovers, registers and processes one folder
@@ -22,6 +23,10 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seqdock.functions import READ_FILE_PATTERN
+
+PATTERN_HELP = "regular expression for read-file names: group 1 is the sample, group 2 the mate (1 or 2)"
+
 
 def table_jobs() -> dict:
     """Name to function for every job of :mod:`seqdock.jobs` that takes (spark, tables_dir)."""
@@ -58,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     intake.add_argument("--outdir")
     intake.add_argument("--timeout", type=float)
     intake.add_argument("--parallelism", type=int)
+    intake.add_argument("--pattern", default=READ_FILE_PATTERN, help=PATTERN_HELP)
     intake.add_argument("--dry-run", action="store_true")
 
     watch = sub.add_parser("watch", help="register (and process) samples as files arrive")
@@ -70,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--process", action="store_true")
     watch.add_argument("--outdir")
     watch.add_argument("--timeout", type=float)
+    watch.add_argument("--pattern", default=READ_FILE_PATTERN, help=PATTERN_HELP)
     return p
 
 
@@ -129,6 +136,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             parallelism=args.parallelism,
             outdir=args.outdir,
             root=args.folder,
+            pattern=args.pattern,
         )
         print(summary.first().asDict())
         return 0
@@ -145,6 +153,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         outdir=args.outdir,
         query_name="seqdock-watch",
         root=args.folder,
+        pattern=args.pattern,
     )
     query.awaitTermination()
     return 0

@@ -12,11 +12,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from seqdock.functions import READ_FILE_PATTERN
 from seqdock.operators.checks import unlisted_files
 from seqdock.operators.pairing import discover_samples
 from seqdock.operators.processing import DEFAULT_PROGRAM
 from seqdock.operators.registry import pending_samples
-from seqdock.plans.processing import new_run_id, process_pending_samples
+from seqdock.plans.processing import STEP_SAMPLES, new_run_id, process_pending_samples
 from seqdock.plans.registration import register_new_samples
 from seqdock.session import qualified_path
 from seqdock.sources.listing import list_read_files
@@ -42,11 +43,14 @@ def run_intake(
     outdir: str | None = None,
     program: Sequence[str] = DEFAULT_PROGRAM,
     root: str | None = None,
+    pattern: str = READ_FILE_PATTERN,
+    step_samples: int = STEP_SAMPLES,
 ) -> DataFrame:
     """One intake run over file observations (see :func:`seqdock.sources.observe_folder`).
 
     ``root`` is the folder the observations were listed under, if any; hidden names are then
-    only looked for below it.
+    only looked for below it. ``pattern`` names the sample (group 1) and mate (group 2) in a file name.
+    Outcomes are stored after every ``step_samples`` samples or so.
 
     Steps: quarantine the files discovery ignores; pair the listed read files; write the sheet
     to ``manifest_path`` (replacing the last one) and register its unseen samples from the sheet
@@ -56,9 +60,11 @@ def run_intake(
     run_id = run_id or new_run_id()
     store.create_registry()
     root = qualified_path(spark, root) if root else None
-    store.replace("quarantine/files", unlisted_files(observations, root=root))
+    store.replace("quarantine/files", unlisted_files(observations, pattern, root))
 
-    discovered = discover_samples(list_read_files(observations, root), species, genome_size)
+    discovered = discover_samples(
+        list_read_files(observations, root), species, genome_size, pattern=pattern
+    )
     write_manifest(discovered, manifest_path)
     sheet = read_manifest(spark, manifest_path)
     n_paired = sheet.count()
@@ -67,7 +73,7 @@ def run_intake(
     n_inserted = inserted.count()
 
     totals = process_pending_samples(
-        store, processor, run_id, timeout, parallelism, outdir, program
+        store, processor, run_id, timeout, parallelism, outdir, program, step_samples
     ).first()
     n_pending_after = pending_samples(store.registry()).count()
     row = Row(

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from seqdock.functions import read_sample
+from seqdock.functions import READ_FILE_PATTERN, read_sample
 from seqdock.operators.pairing import discover_samples
 from seqdock.operators.processing import DEFAULT_PROGRAM
 from seqdock.plans.processing import run_selected_samples
@@ -138,6 +138,7 @@ def register_batch(
     genome_size: int | None = None,
     root: str | None = None,
     stream: str = "default",
+    pattern: str = READ_FILE_PATTERN,
 ) -> DataFrame:
     """Handle one micro-batch of observations; returns the rows registered by it.
 
@@ -147,7 +148,7 @@ def register_batch(
     spark = store.spark
     current = f"{_seen_root(store, stream)}/batch_id={batch_id}"
     batch.select(
-        "path", "length", "modification_time", read_sample("path").alias("sample")
+        "path", "length", "modification_time", read_sample("path", pattern).alias("sample")
     ).write.mode("overwrite").parquet(current)
 
     arrived = (
@@ -187,7 +188,7 @@ def register_batch(
             store.append("samples", missing.select(*REGISTRY_COLUMNS))
         return decided
     open_files = spark.read.schema(OPEN_SCHEMA).parquet(slot).drop("sample")
-    paired = discover_samples(list_read_files(open_files, root), species, genome_size)
+    paired = discover_samples(list_read_files(open_files, root), species, genome_size, pattern=pattern)
     # Pairing output has one non-NULL name per row, so no key check is needed.
     written = Observation(f"decided_{stream}_{batch_id}")
     validated_new_rows(paired, store.samples()).observe(
@@ -217,11 +218,12 @@ def handle_batch(
     parallelism: int | None = None,
     outdir: str | None = None,
     program: Sequence[str] = DEFAULT_PROGRAM,
+    pattern: str = READ_FILE_PATTERN,
 ) -> DataFrame:
     """One micro-batch of the watcher: register (see :func:`register_batch`), then, with a
     ``processor``, process the batch's new samples that have no outcome of its run yet (all of
     them normally, the rest after a stop). Returns the batch's new rows."""
-    new_rows = register_batch(store, batch, batch_id, species, genome_size, root, stream)
+    new_rows = register_batch(store, batch, batch_id, species, genome_size, root, stream, pattern)
     if processor is None:
         return new_rows
     run_id = batch_run_id(stream, batch_id)
@@ -246,6 +248,7 @@ def watch_folder(
     program: Sequence[str] = DEFAULT_PROGRAM,
     query_name: str | None = None,
     root: str | None = None,
+    pattern: str = READ_FILE_PATTERN,
 ) -> StreamingQuery:
     """Start the watcher over a stream of observations (e.g. :func:`folder_stream`).
 
@@ -256,6 +259,8 @@ def watch_folder(
     outcome of that run.
     ``root`` is the watched folder, if the observations come from one (see
     :func:`folder_stream`); hidden names are then only looked for below it.
+    ``pattern`` names the sample (group 1) and mate (group 2) in a file name; keep it for as long as
+    the checkpoint is used.
     """
     store.create_registry()
     stream = stream_key(store.spark, checkpoint)
@@ -264,7 +269,7 @@ def watch_folder(
     def handle(batch: DataFrame, batch_id: int) -> None:
         handle_batch(
             store, batch, batch_id, stream, species, genome_size, root,
-            processor, timeout, parallelism, outdir, program,
+            processor, timeout, parallelism, outdir, program, pattern,
         )
 
     writer = (

@@ -11,6 +11,7 @@ from seqdock.operators import CommandProcessor, build_invocations, process_sampl
 from seqdock.operators.reports import run_summary
 from seqdock.schemas import REGISTRY_SCHEMA
 from seqdock.sources import Store
+from seqdock.streaming.watch import register_batch
 
 
 def registry_rows(n, flag=False):
@@ -220,3 +221,40 @@ def test_bool_results_and_timeouts_stop_the_process_tree(spark, tmp_path):
     assert code is None and "timed out" in message
     time.sleep(3.5)
     assert not flag.exists()
+
+
+def test_a_stopped_run_keeps_the_outcomes_of_its_finished_steps(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path / "store"))
+    store.create_registry()
+    store.append("samples", spark.createDataFrame(registry_rows(30), REGISTRY_SCHEMA))
+    append, writes = store.append, []
+
+    def stops_at_the_second(table, df):
+        writes.append(table)
+        if len(writes) == 2:
+            raise RuntimeError("stopped")
+        append(table, df)
+
+    monkeypatch.setattr(store, "append", stops_at_the_second)
+    with pytest.raises(RuntimeError, match="stopped"):
+        plans.process_pending_samples(store, lambda argv: 0, "run-1", parallelism=2, step_samples=10)
+    kept = store.outcomes().count()
+    assert 0 < kept < 30
+    rest = plans.process_pending_samples(store, lambda argv: 0, "run-2", parallelism=2, step_samples=10).first()
+    assert (rest["attempted"], rest["succeeded"]) == (30 - kept, 30 - kept)
+    assert store.outcomes().select("sample").distinct().count() == 30
+
+
+def test_other_file_name_patterns_reach_the_registry(spark, tmp_path):
+    names = [f"file:/in/{s}_S1_L001_R{m}_001.fastq.gz" for s in ("a", "b") for m in (1, 2)]
+    seen = spark.createDataFrame([(n, 9) for n in names], "path string, length long").withColumn(
+        "modification_time", F.lit("2024-01-01").cast("timestamp")
+    )
+    pattern = r"^(.+)_S[0-9]+_L[0-9]{3}_R([12])_001[.]fastq[.]gz$"
+    store = Store(spark, str(tmp_path / "store"))
+    counts = plans.run_intake(store, seen, str(tmp_path / "sheet"), lambda argv: 0, parallelism=2, pattern=pattern).first()
+    assert (counts["n_paired"], counts["n_inserted"], counts["succeeded"]) == (2, 2, 2)
+    assert store.read("quarantine/files", "path string").count() == 0
+    watched = Store(spark, str(tmp_path / "watched"))
+    watched.create_registry()
+    assert {r["sample"] for r in register_batch(watched, seen, 0, pattern=pattern).collect()} == {"a", "b"}
