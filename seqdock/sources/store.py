@@ -13,8 +13,9 @@
 
 Parquet tables have no keys and no in-place update, so the registry a user sees is a view:
 the stored samples with the flag set for every sample whose success is recorded. Nothing is
-ever rewritten from itself, and a flag can never go back to false. Appends are Spark write
-jobs, which commit whole or not at all. One writer per store is assumed.
+ever rewritten from itself, and a flag can never go back to false. A stop while Spark commits
+an append can leave part of its rows, so resuming compares rows, not whole runs. One writer per
+store is assumed.
 """
 
 from __future__ import annotations
