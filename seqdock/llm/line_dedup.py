@@ -1,11 +1,11 @@
 """Find lines that repeat an earlier line, word for word or nearly, by an exact set-similarity join.
 
-A line's tokens are its runs of five words; lines match when the Jaccard similarity of their token
-sets is 0.8 or more. Two such lines share a token among the first fifth of their tokens in any
-common order, so only this prefix is joined. Rare tokens come first in the order, which keeps text
-that many lines share out of the prefixes. Pairs that pass the length and positional filters are
-verified on their whole sets. Tokens are hashed and put in order in Arrow batches; all joins and
-filters are column expressions.
+A line's tokens are its runs of five words, or all its words if it has fewer; lines match when the
+Jaccard similarity of their token sets is 0.8 or more. Two such lines share a token among the first
+fifth of their tokens in any common order, so only this prefix is joined. Rare tokens come first in
+the order, which keeps text that many lines share out of the prefixes. Pairs that pass the length
+and positional filters are verified on their whole sets. Tokens are hashed and put in order in Arrow
+batches; all joins and filters are column expressions.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ SIMILARITY = 0.8
 BUCKET_BITS = 16  # tokens are counted in 2**16 buckets by their hash, at any size of the input
 SMALL_ROWS = 1_000_000  # of a few numbers each: up to this a table is sent to all tasks, beyond it joined by shuffle
 
-_WORD_RUN = r"(?:[^\x09-\x0D\x20]+[\x09-\x0D\x20]+){4}[^\x09-\x0D\x20]"
+_WORD = r"[^\x09-\x0D\x20]"
 
 
 def _checked(table: DataFrame) -> DataFrame:
@@ -35,11 +35,11 @@ def _checked(table: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Lines of at least five words, with their ``place``: document id (nulls last), checksum of the
+    """Lines that have a word, with their ``place``: document id (nulls last), checksum of the
     text, and line number from 0."""
     rows = docs.select("doc_id", F.xxhash64("text").alias("doc"), F.posexplode(F.split("text", "\n")).alias("n", "line"))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "doc", F.col("n").alias("line_no"))
-    return rows.where(F.col("line").rlike(_WORD_RUN)).select(place.alias("place"), "line", F.xxhash64("line").alias("same"))
+    return rows.where(F.col("line").rlike(_WORD)).select(place.alias("place"), "line", F.xxhash64("line").alias("same"))
 
 
 def _buckets(tokens: np.ndarray) -> np.ndarray:
@@ -155,8 +155,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     (``first``) and their ``similarity``.
 
     Earlier means a smaller ``doc_id``, then text checksum, then line number, for copies; edited
-    lines follow the order of the table's rows. Lines of fewer than five words never match. Rows
-    that repeat both id and text count as one document. Null texts have no lines.
+    lines follow the order of the table's rows. Lines of one to four words match only the
+    same words. Rows that repeat both id and text count as one document. Null texts have no lines.
     """
     spark = docs.sparkSession
     lines = _lines(docs)
@@ -207,5 +207,5 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     joined = own.join(gone, F.expr("_doc = _gone_doc and _id <=> _gone_id"), "left")
     left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i))
     cut = joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
-    kept = cut.where(F.col("_gone").isNull() | F.col("text").rlike(r"[^\x09-\x0D\x20]"))
+    kept = cut.where(F.col("_gone").isNull() | F.col("text").rlike(_WORD))
     return kept.select(*by_position(docs).columns).toDF(*docs.columns)

@@ -9,7 +9,7 @@ from seqdock.llm import line_dedup as d
 
 def tokens(line):
     w = line.split()
-    return {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+    return {tuple(w[i : i + 5]) for i in range(len(w) - 4)} or ({tuple(w)} if w else set())
 
 
 def lines_of(rows):
@@ -59,7 +59,7 @@ def test_texts_lose_their_repeated_lines(spark):
     left = d.drop_repeated_lines(docs)
     assert left.columns == docs.columns
     assert sorted(map(tuple, left.collect()), key=repr) == sorted(
-        [rows[0], ("new\nshort", 2, "x"), rows[3], rows[4], (" end", None, "x"), rows[6], rows[7]], key=repr
+        [rows[0], ("new", 2, "x"), rows[3], rows[4], (" end", None, "x"), rows[6], rows[7]], key=repr
     )
 
 
