@@ -87,7 +87,7 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 
 def _with_prefixes(lines: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """``lines`` with an ``id`` and the ``prefix`` of their token sets; empty for a copy."""
+    """``lines`` with an ``id``, which orders them by place, and the ``prefix`` of their token sets; empty for a copy."""
 
     def compute(texts: pa.Array) -> list:
         tokens, sizes = _token_sets(texts, frequencies)
@@ -98,7 +98,7 @@ def _with_prefixes(lines: DataFrame, frequencies: np.ndarray) -> DataFrame:
     keys = ["same", "place", "first"]
     once = lines.select(*keys, F.when(~_is_copy(), F.col("line")).alias("line"))
     return add_columns(once, "line", compute, "prefix array<long>", keep=keys).select(
-        F.monotonically_increasing_id().alias("id"), *keys, "prefix"
+        F.col("place").alias("id"), *keys, "prefix"
     )
 
 
@@ -154,8 +154,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """One row per line that matches an earlier one: its ``place``, the place of an earlier match
     (``first``) and their ``similarity``.
 
-    Earlier means a smaller ``doc_id``, then text checksum, then line number, for copies; edited
-    lines follow the order of the table's rows. Lines of one to four words match only the
+    Earlier means a smaller ``doc_id``, then text checksum, then line number. Lines of one to four words match only the
     same words. Rows that repeat both id and text count as one document. Null texts have no lines.
     """
     spark = docs.sparkSession

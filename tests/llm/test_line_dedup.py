@@ -49,6 +49,16 @@ def test_equals_all_pairs(spark):
         assert first < (i, n) and abs(r.similarity - len(a & b) / len(a | b)) < 1e-9
 
 
+def test_order_is_that_of_the_places(spark, monkeypatch):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([*words[:-1], f"end{i}"])) for i in range(20)]
+    for small in (d.SMALL_ROWS, 0):
+        monkeypatch.setattr(d, "SMALL_ROWS", small)
+        docs = spark.createDataFrame(rows[::-1], "doc_id long, text string")
+        got = d.line_report(docs).where("similarity is not null").collect()
+        assert sorted(r.doc_id for r in got) == list(range(1, 20)) and all(r.first_doc_id < r.doc_id for r in got)
+
+
 def test_texts_lose_their_repeated_lines(spark):
     long = "this line is long enough to count as a repeat"
     rows = [
