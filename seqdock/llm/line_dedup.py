@@ -1,11 +1,12 @@
-"""Find lines that repeat an earlier line, word for word or nearly, by an exact set-similarity join.
+"""Find lines that repeat others, word for word or nearly, by an exact set-similarity join.
 
 A line's tokens are its runs of five words, or all its words if it has fewer; lines match when the
 Jaccard similarity of their token sets is 0.8 or more. Two such lines share a token among the first
-fifth of their tokens in any common order, so only this prefix is joined. Rare tokens come first in
-the order, which keeps text that many lines share out of the prefixes. Pairs that pass the length
-and positional filters are verified on their whole sets. Tokens are hashed and put in order in Arrow
-batches; all joins and filters are column expressions.
+fifth of their tokens in any common order, so only this prefix is searched. Rare tokens come first in
+the order, which keeps text that many lines share out of the prefixes. Lines that share a prefix token
+and pass the length, positional and parity filters, directly or in turn, form a candidate group, where
+all pairs are compared on their whole sets. Large groups are cut into blocks, and every pair of blocks
+is a piece of work of its own. Equal lines take part as one.
 """
 
 from __future__ import annotations
@@ -14,17 +15,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructType
 
 from seqdock.llm.batches import add_columns, by_position, text_slices
+from seqdock.llm.components import connected_components
+from seqdock.llm.ngram_join import lowest_reached, share_work, similar
 from seqdock.llm.words import split_words, windows
 from seqdock.session import remove_scratch, scratch_path
 
 WORDS = 5
 SIMILARITY = 0.8
 BUCKET_BITS = 16  # tokens are counted in 2**16 buckets by their hash, at any size of the input
-SMALL_ROWS = 1_000_000  # of a few numbers each: up to this a table is sent to all tasks, beyond it joined by shuffle
+SMALL_ROWS = 250_000  # of a few numbers each: up to this a table is sent to all tasks, beyond it joined by shuffle
 
 _WORD = r"[^\x09-\x0D\x20]"
 
@@ -39,7 +44,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     text, and line number from 0."""
     rows = docs.select("doc_id", F.xxhash64("text").alias("doc"), F.posexplode(F.split("text", "\n")).alias("n", "line"))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "doc", F.col("n").alias("line_no"))
-    return rows.where(F.col("line").rlike(_WORD)).select(place.alias("place"), "line", F.xxhash64("line").alias("same"))
+    return rows.where(F.col("line").rlike(_WORD)).select(place.alias("place"), "line", F.xxhash64("line").alias("key"))
 
 
 def _buckets(tokens: np.ndarray) -> np.ndarray:
@@ -87,33 +92,15 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 
 def _with_prefixes(lines: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """``lines`` with an ``id``, which orders them by place, and the ``prefix`` of their token sets; empty for a copy."""
+    """``key`` of each line with the ``size``, parity ``bits`` and ``prefix`` of its token set."""
 
     def compute(texts: pa.Array) -> list:
         tokens, sizes = _token_sets(texts, frequencies)
         lengths = np.where(sizes > 0, sizes - np.ceil(sizes * SIMILARITY - 1e-9).astype(np.int64) + 1, 0)
         place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        return [_lists(tokens[place < np.repeat(lengths, sizes)], lengths)]
+        return [sizes, _parity(tokens, sizes), _lists(tokens[place < np.repeat(lengths, sizes)], lengths)]
 
-    keys = ["same", "place", "first"]
-    once = lines.select(*keys, F.when(~_is_copy(), F.col("line")).alias("line"))
-    return add_columns(once, "line", compute, "prefix array<long>", keep=keys).select(
-        F.col("place").alias("id"), *keys, "prefix"
-    )
-
-
-def _is_copy() -> Column:
-    return F.col("first").isNotNull() & (F.col("place") != F.col("first"))
-
-
-def _can_match(a: str, b: str) -> Column:
-    """Length and positional filter: from their first common token on, both lines must have enough
-    tokens left for the overlap that a match needs. Nor may their parities differ in more bits than
-    the tokens that a match may have on one side only."""
-    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
-    needed = SIMILARITY / (1 + SIMILARITY) * (size_a + size_b) - 1e-6
-    enough = F.least(size_a - F.col(f"{a}.i"), size_b - F.col(f"{b}.i")) >= needed
-    return enough & (F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= size_a + size_b - 2 * needed)
+    return add_columns(lines, "line", compute, "size int, bits long, prefix array<long>", keep=["key"])
 
 
 def _parity(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -127,71 +114,137 @@ def _parity(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return bits.view(np.int64)
 
 
-def _whole_sets(shared: DataFrame, stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """``id``, ``place``, all ``tokens`` and their ``size`` and parity ``bits`` for the lines in ``shared``;
-    only these are read again. Of a repeated row's lines, the ones with the smallest ids stand for all."""
-    wanted = stored.join(shared.select("id").distinct(), "id").groupBy("same", "place").agg(F.min("id").alias("id")).checkpoint()
-    found = lines.join(_checked(wanted), ["same", "place"]).dropDuplicates(["id"]).select("id", "place", "line")
-
-    def compute(texts: pa.Array) -> list:
-        tokens, sizes = _token_sets(texts)
-        return [_lists(tokens, sizes), sizes, _parity(tokens, sizes)]
-
-    return add_columns(found, "line", compute, "tokens array<long>, size int, bits long", keep=["id", "place"]).checkpoint()
-
-
-def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``id``, ``earlier``) whose whole token sets match, with both places."""
-    pairs = _checked(pairs.distinct().checkpoint())
-    others = sets.select(F.col("id").alias("earlier"), F.col("place").alias("first"), F.col("tokens").alias("others"))
-    both = sets.select("id", "place", "tokens").join(pairs, "id").join(others.join(pairs, "earlier"), ["id", "earlier"])
-    overlap = F.size(F.array_intersect("tokens", "others"))
-    alike = both.withColumn("similarity", overlap / (F.size("tokens") + F.size("others") - overlap))
-    return alike.where(F.col("similarity") >= SIMILARITY - 1e-9).select("id", "place", "first", "similarity").checkpoint()
-
-
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """One row per line that matches an earlier one: its ``place``, the place of an earlier match
-    (``first``) and their ``similarity``.
-
-    Earlier means a smaller ``doc_id``, then text checksum, then line number. Lines of one to four words match only the
-    same words. Rows that repeat both id and text count as one document. Null texts have no lines.
+def _can_match(size_a: np.ndarray, size_b: np.ndarray, left: np.ndarray, differ: np.ndarray) -> np.ndarray:
+    """Length and positional filter: from their first common token on, both lines must have enough
+    tokens ``left`` for the overlap that a match needs. Nor may their parities ``differ`` in more bits
+    than the tokens that a match may have on one side only."""
+    needed = SIMILARITY / (1 + SIMILARITY) * (size_a + size_b) - 1e-6
+    return (left >= needed) & (differ <= size_a + size_b - 2 * needed)
+
+
+def _merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``label``, the lowest row that each row is connected with, after rows ``a`` and ``b`` are linked."""
+    while (apart := label[a] != label[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
+        while (label[label] != label).any():
+            label = label[label]
+    return label
+
+
+def _propose(table: pa.Table) -> pa.Table:
+    """Compare the lines of each token in one piece of work by their filters. Per line: another that it
+    is connected with by pairs that can match."""
+    table = table.select(["root", "key", "at", "size", "bits"]).sort_by("root")
+    root, key, at, size, bits = (c.to_numpy() for c in table.columns)
+    bits, left = bits.view(np.uint64), size - at
+    label, a, gap = np.arange(len(root)), np.arange(len(root)), 0
+    while len(a):  # all pairs of a token's lines, by their distance in the table
+        gap += 1
+        a = a[a + gap < len(root)]
+        a = a[root[a] == root[a + gap]]
+        x = a[label[a] != label[a + gap]]
+        y = x + gap
+        fits = _can_match(size[x], size[y], np.minimum(left[x], left[y]), np.bitwise_count(bits[x] ^ bits[y]))
+        label = _merge(label, x[fits], y[fits])
+    linked = label != np.arange(len(label))
+    return pa.table({"a": key[linked], "b": key[label[linked]]})
+
+
+def _candidates(sketches: DataFrame) -> DataFrame:
+    """``key`` and ``root`` of the lines that can match others, directly or in turn."""
+    entries = sketches.select("key", "size", "bits", F.posexplode("prefix").alias("at", "root"))
+    held = entries.groupBy("root").count().where("count > 1").select("root").checkpoint()
+    shared = entries.join(_checked(held), "root").distinct().checkpoint()
+    work = share_work(shared, keep=["key", "at", "size", "bits"])
+    edges = work.groupBy("work", "alone", "i", "j").applyInArrow(_propose, "a long, b long").checkpoint()
+    return connected_components(edges).withColumnRenamed("node", "key").checkpoint()
+
+
+def _compare(table: pa.Table) -> pa.Table:
+    """Compare the lines of each group in one piece of work. Per line: its ``links`` to others, with their
+    copies; ``partner``, a line that it is connected with by links found here; and its ``earliest`` match
+    before it, with their ``similarity``."""
+    place = table.column("place").combine_chunks()
+    parts = pa.table(place.flatten(), names=[f.name for f in place.type])
+    table = table.take(pc.sort_indices(parts, sort_keys=[(c, "ascending") for c in parts.column_names]))
+    place, key = (table.column(c).combine_chunks() for c in ("place", "key"))
+    root, block, copies = (table.column(c).to_numpy() for c in ("root", "block", "copies"))
+    across = table.column("i")[0].as_py() != table.column("j")[0].as_py()
+    tokens, sizes = _token_sets(table.column("line").combine_chunks())
+    sets = np.split(tokens, np.cumsum(sizes)[:-1])
+    links, partner, earliest = np.zeros(len(sets), np.int64), np.arange(len(sets)), np.arange(len(sets))
+    order = np.argsort(root, kind="stable")
+    for group in np.split(order, np.flatnonzero(np.diff(root[order])) + 1):
+        alike = similar([sets[k] for k in group])
+        np.fill_diagonal(alike, False)
+        if across:  # pairs within a block are another piece of work
+            alike &= block[group][:, None] != block[group][None, :]
+        links[group] = alike @ copies[group]
+        partner[group] = group[lowest_reached(alike)]
+        first = np.where(alike.any(axis=1), alike.argmax(axis=1), len(group))
+        earliest[group] = group[np.minimum(first, np.arange(len(group)))]
+    none = earliest == np.arange(len(sets))
+    common = np.array([0 if e == k else len(np.intersect1d(sets[k], sets[e], True)) for k, e in enumerate(earliest)])
+    return pa.table({
+        "key": key, "partner": key.take(pa.array(partner)), "links": links,
+        "earliest": place.take(pa.array(earliest, mask=none)),
+        "similarity": pa.array(common / (sizes + sizes[earliest] - common), mask=none),
+    })
+
+
+def _edited(lines: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per distinct line that matches others: ``key``, ``root`` of its class, ``links`` to other lines,
+    copies included, and its earliest match before it (``edited``)."""
+    texts = lines.join(_checked(candidates), "key").groupBy("key").agg(
+        *(F.first(c).alias(c) for c in ("place", "line", "copies", "root"))
+    ).checkpoint()
+    work = share_work(texts.withColumn("size", F.octet_length("line")))
+    schema = StructType().add("key", LongType()).add("partner", LongType()).add("links", LongType())
+    schema = schema.add("earliest", texts.schema["place"].dataType).add("similarity", DoubleType())
+    found = texts.select("key", "place", "line").join(work, "key").groupBy("work", "alone", "i", "j").applyInArrow(_compare, schema).checkpoint()
+    roots = connected_components(found.select(F.col("key").alias("a"), F.col("partner").alias("b")))
+    match = F.when(F.col("similarity").isNotNull(), F.struct(F.col("earliest").alias("first"), "similarity"))
+    links = found.groupBy("key").agg(F.sum("links").alias("links"), F.min(match).alias("edited"))
+    return links.join(roots.withColumnRenamed("node", "key"), "key")
+
+
+def line_links(docs: DataFrame) -> DataFrame:
+    """One row per line that matches another: its ``place``, the ``class_id`` that it shares with all
+    lines linked to it directly or in turn, and ``n_links``, the number of lines that match it. If it
+    matches an earlier line, ``first`` is the place of the earliest one (for a copy, of the first copy)
+    and ``similarity`` theirs; otherwise both are null.
+
+    Earlier means a smaller ``doc_id``, then text checksum, then line number. Lines of one to four
+    words match only the same words. Rows that repeat both id and text count as one document. Null
+    texts have no lines.
     """
     spark = docs.sparkSession
     lines = _lines(docs)
-    copied = lines.groupBy("same").agg(F.min("place").alias("first"), F.max("place").alias("final")).where("first != final")
-    marked = lines.join(_checked(copied.select("same", "first").checkpoint()), "same", "left")
-    path = scratch_path(spark, "line-prefixes")
-    _with_prefixes(marked, _frequencies(docs)).write.parquet(path)
-    every = spark.read.parquet(path)
-    copies = every.where(_is_copy()).select("place", "first", F.lit(1.0).alias("similarity"))
-
-    stored = every.where(~_is_copy())
-    group = Window.partitionBy("token")
-    prefixes = stored.select("id", F.posexplode("prefix").alias("i", "token"))
-    leads = prefixes.select("*", F.min("id").over(group).alias("lead"), F.max("id").over(group).alias("top"))
-    shared = leads.where("lead != top").drop("top").checkpoint()
-    sets = _whole_sets(shared, stored, lines)
-    shared = shared.join(_checked(sets.select("id", "size", "bits")), "id").checkpoint()
-    # Most edited copies match the first line of a shared token; only the others meet all its lines.
-    pairs = shared.alias("a").join(shared.where("id = lead").alias("b"), F.expr("a.token = b.token and a.id > b.id") & _can_match("a", "b"))
-    ids = (F.col("a.id").alias("id"), F.col("b.id").alias("earlier"))
-    near = _verify(pairs.select(*ids), sets)
-    open_ = shared.join(near.select("id").distinct(), "id", "left_anti").where("id != lead")
-    rest = open_.alias("a").join(shared.alias("b"), F.expr("a.token = b.token and a.id > b.id and b.id != b.lead") & _can_match("a", "b"))
-    far = _verify(rest.select(*ids), sets)
-    edited = near.union(far).where("place != first").groupBy("place").agg(
-        F.max(F.struct("similarity", "first")).alias("best")
+    path = scratch_path(spark, "lines")
+    lines.select("key", "place").distinct().write.parquet(f"{path}/places")
+    places = spark.read.parquet(f"{path}/places")
+    copied = places.groupBy("key").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1").checkpoint()
+    once = lines.join(_checked(copied), "key", "left").where("first is null or place = first").select(
+        "key", "place", "line", F.coalesce("copies", F.lit(1)).alias("copies")
     )
-    found = copies.union(edited.select("place", "best.first", "best.similarity")).checkpoint()
+    _with_prefixes(once, _frequencies(docs)).write.parquet(f"{path}/prefixes")
+    edited = _edited(once, _candidates(spark.read.parquet(f"{path}/prefixes")))
+    linked = copied.join(edited, "key", "full").where("copies is not null or links > 0").checkpoint()
+    match = F.when(F.col("place") != F.col("first"), F.struct("first", F.lit(1.0).alias("similarity"))).otherwise(F.col("edited"))
+    found = places.join(_checked(linked), "key").select(
+        "place", F.coalesce("root", "key").alias("class_id"),
+        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"), match.alias("match"),
+    ).select("place", "class_id", "n_links", "match.first", "match.similarity").checkpoint()
     remove_scratch(spark, path)
     return found
 
 
 def line_report(docs: DataFrame) -> DataFrame:
-    """One row per repeated line: where it is, and which earlier line it repeats."""
-    return repeated_lines(docs).select(
-        "place.doc_id", "place.line_no", F.col("first.doc_id").alias("first_doc_id"),
+    """One row per line that matches another: where it is, its class and number of links, and which
+    earlier line it repeats, if any."""
+    return line_links(docs).select(
+        "place.doc_id", "place.line_no", "class_id", "n_links", F.col("first.doc_id").alias("first_doc_id"),
         F.col("first.line_no").alias("first_line_no"), "similarity",
     )
 
@@ -200,7 +253,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that repeat earlier ones. A document that has no word left is
     dropped; one that had none before stays."""
     own = by_position(docs).withColumns({"_id": F.col(f"_{docs.columns.index('doc_id')}"), "_doc": F.xxhash64("text")})
-    gone = repeated_lines(docs).groupBy(F.col("place.doc_id").alias("_gone_id"), F.col("place.doc").alias("_gone_doc")).agg(
+    gone = line_links(docs).where("similarity is not null").groupBy(F.col("place.doc_id").alias("_gone_id"), F.col("place.doc").alias("_gone_doc")).agg(
         F.collect_set("place.line_no").alias("_gone")
     )
     joined = own.join(gone, F.expr("_doc = _gone_doc and _id <=> _gone_id"), "left")

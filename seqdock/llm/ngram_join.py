@@ -9,6 +9,7 @@ blocks, and every pair of blocks is a piece of work of its own. Equal texts take
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -82,8 +83,8 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return texts.withColumn("node", F.xxhash64("key")).join(groups, "node").select("key", "size", "copies", "root")
 
 
-def _work(candidates: DataFrame) -> DataFrame:
-    """``key``, ``copies`` and ``root`` with the piece of work (``work``, ``i``, ``j``) and the text's own
+def share_work(candidates: DataFrame, keep: Sequence[str] = ("key", "copies")) -> DataFrame:
+    """The columns ``keep`` and ``root`` with the piece of work (``work``, ``i``, ``j``) and the text's own
     ``block``. Small groups share a piece of work; a large one has one for each pair of blocks."""
     groups = candidates.groupBy("root").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("texts"))
     blocks = F.ceil(F.greatest(F.col("bytes") / BLOCK_BYTES, F.col("texts") / BLOCK_TEXTS)).cast("int")
@@ -94,7 +95,7 @@ def _work(candidates: DataFrame) -> DataFrame:
     placed = candidates.join(groups.select("root", "blocks"), "root").withColumn("block", block)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return placed.select("*", other.alias("other")).select(
-        "key", "copies", "root", "block",
+        *keep, "root", "block",
         F.when(F.col("blocks") == 1, F.pmod("root", F.lit(shared))).otherwise(F.col("root")).alias("work"),
         (F.col("blocks") > 1).alias("alone"),
         F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
@@ -117,7 +118,7 @@ def _compare(table: pa.Table) -> pa.Table:
         if across:  # pairs within a block are another piece of work
             alike &= block[group][:, None] != block[group][None, :]
         links[group] = alike @ copies[group]
-        partner[group] = group[_lowest_reached(alike)]
+        partner[group] = group[lowest_reached(alike)]
     key = table.column("key").combine_chunks()
     return pa.table({"key": key, "partner": key.take(pa.array(partner)), "links": links})
 
@@ -142,7 +143,7 @@ def similar(sets: list[np.ndarray], threshold: float = SIMILARITY) -> np.ndarray
     return common >= threshold * union - 1e-6 * union
 
 
-def _lowest_reached(alike: np.ndarray) -> np.ndarray:
+def lowest_reached(alike: np.ndarray) -> np.ndarray:
     """For each row, the lowest index that it is connected with."""
     label = np.arange(len(alike))
     while True:
@@ -162,7 +163,7 @@ def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"),
         F.first("size").alias("size"), F.first("bands").alias("bands"),
     )
-    work = _work(_candidates(texts)).checkpoint()
+    work = share_work(_candidates(texts)).checkpoint()
     whole = docs.select(text_key().alias("key"), "text").where("key is not null").groupBy("key").agg(F.first("text").alias("text"))
     found = (
         whole.join(work, "key").groupBy("work", "alone", "i", "j")

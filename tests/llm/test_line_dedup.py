@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 
 from seqdock.llm import line_dedup as d
+from seqdock.llm import ngram_join
 
 
 def tokens(line):
@@ -35,10 +36,32 @@ def invented(seed=1):
     return [(i, "\n".join(line() for _ in range(rnd.randrange(1, 9)))) for i in range(120)]
 
 
-def test_equals_all_pairs(spark):
+def classes(lines):
+    """(line, class, links) from every pair of lines; a class is named by its first line."""
+    near = [[k for k, t in enumerate(lines) if k != i and alike(s[2], t[2])] for i, s in enumerate(lines)]
+    out = {}
+    for i, (doc, n, _) in enumerate(lines):
+        seen, todo = {i}, [i]
+        while todo:
+            todo += [k for k in near[todo.pop()] if k not in seen and not seen.add(k)]
+        if near[i]:
+            out[doc, n] = (lines[min(seen)][:2], len(near[i]))
+    return out
+
+
+def named(rows):
+    """The same from a report."""
+    first = {}
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.line_no)):
+        first.setdefault(r.class_id, (r.doc_id, r.line_no))
+    return {(r.doc_id, r.line_no): (first[r.class_id], r.n_links) for r in rows}
+
+
+def test_equals_all_pairs(spark, monkeypatch):
     rows = invented()
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
-    got = {(r.doc_id, r.line_no): r for r in d.line_report(docs).collect()}
+    found = d.line_report(docs).collect()
+    got = {(r.doc_id, r.line_no): r for r in found if r.similarity is not None}
     lines = lines_of(rows)
     want = {(i, n) for k, (i, n, s) in enumerate(lines) if any(alike(s, t) for _, _, t in lines[:k])}
     assert set(got) == want and len(want) > 50
@@ -47,6 +70,17 @@ def test_equals_all_pairs(spark):
         first = (r.first_doc_id, r.first_line_no)
         a, b = at[i, n], at[first]
         assert first < (i, n) and abs(r.similarity - len(a & b) / len(a | b)) < 1e-9
+    assert named(found) == classes(lines)
+    monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", 3)  # groups cut into blocks give the same
+    assert set(d.line_report(docs).collect()) == set(found)
+
+
+def test_a_line_keeps_its_links_to_lines_that_do_not_match(spark):
+    words = [f"w{i}" for i in range(60)]
+    a, b = ["x"] * 5 + words[5:], words[:-5] + ["y"] * 5
+    rows = [(i, " ".join(w)) for i, w in enumerate([a, b, words])]
+    found = d.line_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert named(found) == classes(lines_of(rows)) == {(0, 0): ((0, 0), 1), (1, 0): ((0, 0), 1), (2, 0): ((0, 0), 2)}
 
 
 def test_order_is_that_of_the_places(spark, monkeypatch):
@@ -77,7 +111,7 @@ def test_a_row_repeated_many_times_is_one_document(spark):
     words = [f"w{i}" for i in range(60)]
     rows = [(1, " ".join(words))] * 500 + [(2, " ".join([*words[:-1], "other"]))]
     got = d.line_report(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
-    assert [(r.doc_id, r.first_doc_id) for r in got] == [(2, 1)]
+    assert sorted((r.doc_id, r.first_doc_id, r.n_links) for r in got) == [(1, None, 1), (2, 1, 1)]
 
 
 def test_the_most_frequent_tokens_come_last(spark):
@@ -85,8 +119,7 @@ def test_the_most_frequent_tokens_come_last(spark):
     docs = spark.createDataFrame([(i, f"{common} {r}") for i, r in enumerate(rare)], "doc_id long, text string")
     shared = set(d._token_sets(pa.array([common]))[0].view("int64").tolist())
     assert len(shared) == 2
-    marked = d._lines(docs).selectExpr("*", "cast(null as struct<last:boolean,doc_id:long,doc:long,line_no:int>) first")
-    prefixes = [set(r.prefix) for r in d._with_prefixes(marked, d._frequencies(docs)).collect()]
+    prefixes = [set(r.prefix) for r in d._with_prefixes(d._lines(docs), d._frequencies(docs)).collect()]
     assert len(prefixes) == 40 and all(p and not p & shared for p in prefixes)
 
 
