@@ -9,6 +9,8 @@ import regex
 
 #: The published split pattern, in the syntax of the tokenizer libraries.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The white space of this pattern.
+SPACES = frozenset(regex.findall(r"\s", "".join(map(chr, range(0xD800)))))
 
 
 def _ranges(kind: str, top: int) -> str:

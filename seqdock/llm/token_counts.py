@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqdock.llm.batches import add_columns, byte_lengths
-from seqdock.llm.pieces import split_pieces
+from seqdock.llm.pieces import SPACES, split_pieces
 
 CACHED = 500_000  # pieces or token pairs that a worker remembers
 
@@ -49,6 +49,7 @@ class PrefixCounter:
         self.longest = max(map(len, self.tokens))
         self.added = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True)))) if added else None
         self.totals = _Totals(self)
+        self.steps = _Steps(self)
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
 
     def _stay_apart(self, before: bytes, token: bytes) -> bool:
@@ -108,23 +109,51 @@ class PrefixCounter:
         return sum(1 if s is None else sum(map(self.totals.__getitem__, s)) for s in self._stretches(text))
 
     def prefixes(self, text: str) -> np.ndarray:
-        """Tokens of the first k bytes of the text, for k from 0 to its length: those of the
-        pieces before, and of the part of the piece that k cuts. An added token counts from its
-        last byte on."""
-        counts, before, at = [np.zeros(1, np.int32)], 0, 0
-        for stretch in self._stretches(text):
-            for piece in [None] if stretch is None else stretch:
-                if piece is None:
-                    held = self.added.match(text.encode()[at:].decode()).group()
-                    own = np.zeros(len(held.encode()), np.int32)
-                    own[-1] = 1
-                else:
-                    own = np.array(self.piece_prefixes(piece.encode())[1:], np.int32)
-                counts.append(before + own)
-                before, at = before + int(own[-1]), at + len(own)
+        """Tokens of the first k bytes of the text encoded by themselves, for k from 0 to its length.
+        Part of a character counts as a part of the piece that the whole character belongs to."""
+        counts, at = [np.zeros(1, np.int32)], 0
+        for found in self.added.finditer(text) if self.added else ():
+            # Up to its last byte, an added token is text like any other.
+            own = self.prefixes(text[at : found.end() - 1])[1:]
+            before, size = counts[-1][-1], len(text[at : found.start()].encode())
+            whole = before + (own[size - 1] if size else 0) + 1
+            last = np.full(len(text[found.end() - 1].encode()), whole, np.int32)
+            counts += [before + own, last]
+            at = found.end()
+        steps, before = [], "."
+        for piece in split_pieces(text[at:]):
+            steps.append(self.steps[(before, piece) if piece[0] in SPACES and before[-1] in SPACES else piece])
+            before = piece
+        counts.append(counts[-1][-1] + np.cumsum(np.frombuffer(b"".join(steps), np.int32), dtype=np.int32))
         return np.concatenate(counts)
 
 
+class _Steps(dict):
+    """By how much each byte of a piece changes the token count of the text up to there, as bytes of
+    32-bit numbers. White space that follows a piece of white space has both as its key: a text that
+    ends between them and the next word has them in one piece."""
+
+    def __init__(self, counter: PrefixCounter):
+        self.counter = counter
+
+    def __missing__(self, key: str | tuple[str, str]) -> bytes:
+        blanks, piece = key if isinstance(key, tuple) else ("", key)
+        count = self.counter.piece_prefixes
+        counts = count(piece.encode())
+        if piece in ("'re", "'ve", "'ll"):  # cut after its first letter, it is two pieces
+            counts[2] = counts[1] + count(piece[1].encode())[-1]
+        if blanks:
+            joined, size = count((blanks + piece[0]).encode()), len(blanks.encode())
+            for k in range(1, len(joined) - size):
+                counts[k] = joined[size + k] - joined[size]
+        steps = np.diff(np.array(counts, np.int32)).tobytes()
+        if len(blanks) + len(piece) <= 64:  # longer ones hardly come back
+            if len(self) >= CACHED:
+                self.clear()
+            self[key] = steps
+        return steps
+
+
 class _Totals(dict):
     """Token counts of pieces, worked out when first asked for."""
 
@@ -171,7 +200,9 @@ def store_prefix_counts(docs: DataFrame, tokenizer: str, keep: list[str] | None
 
     def compute(texts: pa.Array) -> list:
         counter = load_counter(spec.value)
-        return [[counter.prefixes(t or "") for t in texts.to_pylist()]]
+        counts = [counter.prefixes(t or "") for t in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, counts)]).astype(np.int32)
+        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(counts)))]
 
     return add_columns(docs, "text", compute, "prefix_tokens array<int>", keep=keep)
 
@@ -189,6 +220,8 @@ def bytes_within(budget: int) -> Column:
 
 def token_budget_report(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFrame:
     """One row per document: its bytes, its tokens and whether they exceed ``limit``."""
-    return count_tokens(docs, tokenizer, keep=["doc_id"]).select(
-        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
+    stored = store_prefix_counts(docs, tokenizer, keep=["doc_id"])
+    n_bytes = F.size("prefix_tokens") - 1
+    return stored.select("doc_id", n_bytes.cast("long").alias("n_bytes"), tokens_of_prefix(n_bytes).cast("long").alias("n_tokens")).select(
+        "*", (F.col("n_tokens") > limit).alias("over_limit")
     )

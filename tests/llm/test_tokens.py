@@ -55,6 +55,19 @@ def test_stored_prefixes_answer_cuts_and_budgets(docs, folder):
             at += len(piece.encode())
 
 
+def test_stored_prefixes_equal_the_encoded_cuts(spark, folder):
+    path = f"{folder}/byte_bpe_50k.json"
+    library = Tokenizer.from_file(path)
+    texts = [(t or "")[:150] for t in TEXTS] + [
+        "a  b", "a   \n\n  b \t c\t\td", "\u3000\u3000x \u3000 y", "we're they've he'll 'tis 'r", " " * 70 + "x",
+        "a!  <|endoftext|>  b<|endoftext|><|endoftext|> <|endof",
+    ]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    for text, prefix in token_counts.store_prefix_counts(docs, path).select("text", "prefix_tokens").collect():
+        cuts = [text[:k] for k in range(len(text) + 1)]
+        assert [prefix[len(c.encode())] for c in cuts] == [len(library.encode(c, add_special_tokens=False).ids) for c in cuts]
+
+
 def test_ids_equal_the_library_and_decode_to_the_text(docs, folder, monkeypatch):
     path = f"{folder}/byte_bpe_multi_50k.tiktoken"
     monkeypatch.setattr(bpe, "CHUNK", 100)
