@@ -1,4 +1,4 @@
-"""The corpus operators over a tables folder with ``documents``, ``labels`` and ``benchmark``.
+"""The corpus operators over a tables folder with ``documents``, ``labels``, ``benchmark`` and ``embeddings``.
 
 Tokenizer files are read from the folder ``tokenizers``, by default the one that the environment
 variable TOKENIZER_DIR names.
@@ -9,10 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seqdock.llm import (
-    bpe, decontamination, language_id, line_dedup, ngram_join, quality_classifier, quality_rules,
-    secrets, sharding, token_counts,
+    bpe, decontamination, language_id, line_dedup, merkle, ngram_join, quality_classifier, quality_rules,
+    secrets, sharding, token_alignment, token_counts, vector_search,
 )
 
 
@@ -80,3 +81,20 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.contamination_report(
         table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")
     )
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches, by inner product, of every vector whose id 50 divides."""
+    vectors = table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return vector_search.nearest(vectors, F.col("id") % 50 == 0)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how common the matches are."""
+    files = (tokenizer_file(name, tokenizers) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_tokens(table(spark, tables_dir, "documents"), *files)
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A proof for each document that it is part of the dataset."""
+    return merkle.proof_report(table(spark, tables_dir, "documents"))
