@@ -14,6 +14,8 @@ import pyarrow as pa
 
 from seqdock.llm.batches import utf8
 
+PIECE_BYTES = 1 << 18
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -28,23 +30,36 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def weights(n: int, seed: int = 0) -> np.ndarray:
     """The first ``n`` of an endless list of random odd 64-bit numbers."""
-    steps = np.arange(1, n + 1, dtype=np.uint64) + np.uint64(seed << 40)
+    return _weights_at(np.arange(n), seed)
+
+
+def _weights_at(places: np.ndarray, seed: int = 0) -> np.ndarray:
+    steps = places.astype(np.uint64) + np.uint64((seed << 40) + 1)
     return mix(steps * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
+_NEAR = weights(4096)  # of the places where nearly all bytes of words are
+
+
 def hash_segments(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of ``data[start:end]`` per segment. Segments are in order, don't overlap and
-    aren't empty; between them lie only bytes that count as nothing."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
+    aren't empty; between them lie only bytes that count as nothing.
+
+    The sums are built from ``PIECE_BYTES`` of the segments' bytes at a time, so a long text, or a long
+    segment, takes no more memory for them than a short one."""
     lengths = ends - starts
-    total = int(lengths.sum())
-    first = np.cumsum(lengths) - lengths
-    within = np.arange(total) - np.repeat(first, lengths)
-    if total != len(data):
-        data = data[within + np.repeat(starts, lengths)]
-    terms = (data.astype(np.uint64) + np.uint64(1)) * weights(int(lengths.max()))[within]
-    return mix(np.add.reduceat(terms, first))
+    stops = np.cumsum(lengths)
+    total, sums = int(lengths.sum()), np.zeros(len(starts), np.uint64)
+    for low in range(0, total, PIECE_BYTES):
+        high = min(low + PIECE_BYTES, total)
+        first, last = np.searchsorted(stops, [low, high - 1], side="right")
+        begun = stops[first : last + 1] - lengths[first : last + 1]  # may lie before this piece
+        inner = np.minimum(stops[first : last + 1], high) - np.maximum(begun, low)
+        within = np.arange(low, high) - np.repeat(begun, inner)
+        terms = data[within + np.repeat(starts[first : last + 1], inner)].astype(np.uint64) + np.uint64(1)
+        terms *= _NEAR[within] if within.max() < len(_NEAR) else _weights_at(within)
+        sums[first : last + 1] += np.add.reduceat(terms, np.cumsum(inner) - inner)
+    return mix(sums)
 
 
 @dataclass
