@@ -403,3 +403,42 @@ def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retry_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending samples of the view, never-tried first, then the least tried."""
     return ops.retry_queue(registry_view(spark, tables_dir), attempts(spark, tables_dir))
+
+
+# -- through time ------------------------------------------------------------------------------
+def peak_parallel_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the most analyses running at one moment and the hours they took."""
+    return ops.peak_parallel_attempts(attempts(spark, tables_dir))
+
+
+def failure_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of time in which every attempt failed, whatever the sample."""
+    return ops.failure_outages(attempts(spark, tables_dir))
+
+
+def backlog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, samples delivered, done and still waiting at its end."""
+    lines, ingests = (_t(spark, tables_dir, t) for t in ("manifest_rows", "line_ingests"))
+    return ops.backlog_history(lines, ingests, stored_registry(spark, tables_dir), attempts(spark, tables_dir))
+
+
+def sheet_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours between the landing of a run folder's files and the arrival of its sheets."""
+    lines, ingests = (_t(spark, tables_dir, t) for t in ("manifest_rows", "line_ingests"))
+    return ops.sheet_delivery_lag(listed_files(spark, tables_dir), lines, ingests)
+
+
+# -- over all tables -----------------------------------------------------------------------------
+def trace_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every sample name known anywhere has come."""
+    lines, keys = (_t(spark, tables_dir, t) for t in ("manifest_rows", "work_keys"))
+    return ops.trace_samples(
+        listed_files(spark, tables_dir), lines, stored_registry(spark, tables_dir), keys, attempts(spark, tables_dir)
+    )
+
+
+def archivable_read_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read files that no unfinished sample needs any more (nothing is deleted)."""
+    return ops.archivable_read_files(
+        listed_files(spark, tables_dir), registry_view(spark, tables_dir), attempts(spark, tables_dir)
+    )

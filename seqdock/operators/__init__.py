@@ -31,7 +31,7 @@ from seqdock.operators.pairing import (
     pair_reads,
 )
 from seqdock.operators.processing import CommandProcessor, build_invocations, process_samples
-from seqdock.operators.ranking import global_row_number
+from seqdock.operators.ranking import global_row_number, global_running_sum
 from seqdock.operators.registry import (
     conform_samples,
     key_violations,
@@ -60,4 +60,12 @@ from seqdock.operators.reports import (
     turnaround_by_species,
 )
 
+from seqdock.operators.timelines import (
+    backlog_history,
+    failure_outages,
+    peak_parallel_attempts,
+    sheet_delivery_lag,
+)
+from seqdock.operators.tracing import archivable_read_files, trace_samples
+
 __all__ = [name for name in dir() if not name.startswith("_")]

@@ -17,7 +17,7 @@ from seqdock.functions import (
     strip_scheme,
     utc_day,
 )
-from seqdock.operators.pairing import mate_groups
+from seqdock.operators.pairing import pair_reads, parse_read_files
 
 ATTEMPT_COLUMNS = ("run_id", "sample", "success", "exit_code", "error", "started_at", "finished_at")
 
@@ -323,17 +323,15 @@ def run_folder_summary(listed: DataFrame, registry: DataFrame) -> DataFrame:
     """Per run folder: pairing status counts, and how many paired samples are registered and
     processed in the registry view.
 
-    A sample's run folder is the first folder under the incoming root of its r1 (else r2), so
-    every sample, 'Undetermined' included, counts once, in one folder.
+    A sample belongs to every run folder, the first one under the incoming root, that holds one of its
+    files, with its status over all folders. So 'Undetermined' counts once in each.
     """
-    located = mate_groups(listed).select(
-        "sample", "pair_status", run_folder(F.coalesce("r1", "r2")).alias("run_folder")
-    )
+    places = parse_read_files(listed).select("sample", run_folder("path").alias("run_folder")).distinct()
+    located = places.filter(F.col("run_folder").isNotNull()).join(pair_reads(listed), "sample")
     reg = registry.select("sample", "processed", F.lit(True).alias("_registered"))
     paired = F.col("pair_status") == "paired"
     return (
-        located.filter(F.col("run_folder").isNotNull())
-        .join(reg, "sample", "left")
+        located.join(reg, "sample", "left")
         .groupBy("run_folder")
         .agg(
             F.count_if(paired).alias("n_paired"),

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Input tables: file observations, sheet lines, the stored registry, attempts, queued keys.
-TABLES = ("read_files", "manifest_rows", "sample_registry", "outcomes", "work_keys")
+# Input tables: file observations, sheet lines, the stored registry, attempts, queued keys, the
+# times when sheet lines were taken in.
+TABLES = ("read_files", "manifest_rows", "sample_registry", "outcomes", "work_keys", "line_ingests")
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

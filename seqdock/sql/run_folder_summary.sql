@@ -37,14 +37,10 @@ discovered AS (
   FROM sample_registry r
   LEFT JOIN (SELECT DISTINCT sample FROM outcomes WHERE success) s ON s.sample = r.sample
 ),
-located AS (
-  SELECT g.sample, g.pair_status, coalesce(g.r1, g.r2) AS p FROM groups g
-),
 folders AS (
-  SELECT sample, pair_status,
-         CASE WHEN starts_with(p, '/data/seq/incoming/') AND contains(substr(p, 20), '/')
-              THEN split_part(substr(p, 20), '/', 1) END AS run_folder
-  FROM located
+  SELECT DISTINCT p.sample, g.pair_status, split_part(substr(p.local_path, 20), '/', 1) AS run_folder
+  FROM parsed p JOIN groups g ON g.sample = p.sample
+  WHERE starts_with(p.local_path, '/data/seq/incoming/') AND contains(substr(p.local_path, 20), '/')
 )
 SELECT f.run_folder,
        count(*) FILTER (WHERE f.pair_status = 'paired') AS n_paired,

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("read_files", "manifest_rows", "sample_registry", "outcomes", "work_keys")
+TABLES = ("read_files", "manifest_rows", "sample_registry", "outcomes", "work_keys", "line_ingests")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
