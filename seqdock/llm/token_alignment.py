@@ -17,6 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from seqdock.llm.batches import text_slices
 from seqdock.session import scratch_path
 
 CHUNK_BYTES = 8_000_000  # of text whose pairs are looked up together
-KEPT_PIECES, KEPT_LENGTH = 200_000, 100  # pieces that a worker remembers, and their longest
+KEPT_PIECES, KEPT_LINKS = 250_000, 2_000_000  # beyond these, a worker forgets the pieces it has seen
 MARK = "▁"  # stands for a blank in the pieces of the second tokenizer
 
 _CUT = re.compile(r" (?<=\S )(?!\Z)")
@@ -61,6 +62,8 @@ class Aligner:
         for token, i in vocabulary.items():
             if all(c in alphabet for c in token):
                 self.first_bytes[i] = bytes(alphabet[c] for c in token)
+        if self.first.normalizer or {bytes([b]) for b in range(256)} - {*self.first_bytes}:
+            raise ValueError(f"{byte_file} doesn't give back every text byte for byte")
         pieces = [self.second.id_to_piece(i) for i in range(self.second.vocab_size())]
         if any(MARK in p.lstrip(MARK) for p in pieces):
             raise ValueError(f"{piece_file} has tokens that span words; texts can't be cut at blanks")
@@ -74,66 +77,110 @@ class Aligner:
         #: The id in the second vocabulary of the token with the same bytes, or -1.
         self.same = np.array([of.get(data, -1) for data in self.first_bytes], np.int64)
         self.lengths = tuple(np.array([len(b) for b in t], np.int64) for t in (self.first_bytes, self.second_bytes))
-        self.known: dict[str, tuple | None] = {}
-
-    def align(self, pieces: list[str]) -> dict[str, tuple | None]:
-        """Per piece (with a blank before it): numbers of tokens and groups, the groups as text, and the
-        linked id pairs; or none if the tokens' bytes aren't those of the piece."""
-        whole = [f" {p}" for p in pieces]
-        first = [e.ids for e in self.first.encode_batch(whole, add_special_tokens=False)]
+        #: Each id as text with what follows it in a list of groups.
+        self.texts = [f"{i}{mark}" for size, last in ((len(self.first_bytes), "|"), (len(self.second_bytes), ";")) for mark in (",", last) for i in range(size)]
+        self.text_lengths = np.array([len(t) for t in self.texts], np.int64)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no pieces. Each has an index, ``counts`` of tokens and groups, its ``groups`` as text and
+        its part of ``links``."""
+        self.index: dict[str, int] = {}
+        self.counts, self.groups = np.zeros((0, 3), np.int64), []
+        self.links, self.ends = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode and align new pieces, with a blank before each. One whose tokens' bytes aren't its own has
+        counts of -1."""
+        whole = [f" {p}".encode() for p in pieces]
+        sizes = np.array([len(w) for w in whole], np.int64)
+        first = self._encode_first(pieces)
+        ends = np.searchsorted(np.cumsum(self.lengths[0][first]), np.cumsum(sizes), side="right")
         second = self.second.encode(pieces, num_threads=1)
-        found: dict[str, tuple | None] = dict.fromkeys(pieces)
-        fit = [
-            k for k, text in enumerate(whole)
-            if b"".join([self.first_bytes[i] for i in first[k]]) == (data := text.encode())
-            and b"".join([self.second_bytes[i] for i in second[k]]) == data
-        ]
-        if not fit:
-            return found
-        ids = [np.concatenate([np.array(t[k], np.int64) for k in fit]) for t in (first, second)]
+        tokens = [np.diff(ends, prepend=0), np.array([len(x) for x in second], np.int64)]
+        ids = [first, np.fromiter(chain.from_iterable(second), np.int64, tokens[1].sum())]
+        fit = np.ones(len(pieces), bool)
+        for i, n, lengths in zip(ids, tokens, self.lengths, strict=True):
+            sums = np.cumsum(np.concatenate([[0], lengths[i]]))[np.cumsum(np.concatenate([[0], n]))]
+            fit &= np.diff(sums) == sizes
+        stops = np.cumsum(sizes[fit])
+        want = np.frombuffer(b"".join([w for w, f in zip(whole, fit.tolist(), strict=True) if f]), np.uint8)
+        unlike = np.zeros(len(want), bool)
+        for k, table in enumerate((self.first_bytes, self.second_bytes)):
+            held = ids[k][np.repeat(fit, tokens[k])]
+            unlike |= np.frombuffer(b"".join(map(table.__getitem__, held.tolist())), np.uint8) != want
+        fit[np.flatnonzero(fit)[np.searchsorted(stops, np.flatnonzero(unlike), side="right")]] = False
+        ids = [i[np.repeat(fit, n)] for i, n in zip(ids, tokens, strict=True)]
+        counts = np.full((len(pieces), 3), -1, np.int64)
+        links, ends, groups = self._align(ids, np.cumsum(sizes[fit]))
+        counts[fit] = np.column_stack([tokens[0][fit], tokens[1][fit], [g.count(";") + 1 for g in groups]]) if fit.any() else 0
+        self.index |= zip(pieces, range(len(self.index), len(self.index) + len(pieces)), strict=True)
+        self.counts = np.concatenate([self.counts, counts])
+        found = np.zeros(len(pieces), np.int64)
+        found[fit] = np.diff(ends, prepend=0)
+        self.ends = np.concatenate([self.ends, len(self.links) + np.cumsum(found)])
+        self.links = np.concatenate([self.links, links])
+        own = iter(groups)
+        self.groups += [next(own) if f else "" for f in fit.tolist()]
+
+    def _encode_first(self, pieces: list[str]) -> np.ndarray:
+        """The first tokenizer's ids of all pieces, encoded many at once with blanks between them. Only the
+        last may end with white space, which tokens share with a blank that follows."""
+        runs: list[list[str]] = [[]]
+        for piece in pieces:
+            runs[-1].append(piece)
+            if len(runs[-1]) == 500 or piece[-1].isspace():
+                runs.append([])
+        texts = [" " + " ".join(run) for run in runs if run]
+        return np.array([*chain.from_iterable(e.ids for e in self.first.encode_batch(texts, add_special_tokens=False))], np.int64)
+
+    def _align(self, ids: list[np.ndarray], stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """The linked id pairs of pieces in a row, that end at the bytes ``stops``, where those of each piece
+        end, and each piece's groups as text."""
         ends = [np.cumsum(lengths[i]) for lengths, i in zip(self.lengths, ids, strict=True)]
+        both = np.sort(np.concatenate(ends), kind="stable")
+        again = np.zeros(len(both), bool)
+        again[1:] = both[1:] == both[:-1]
         # Each stretch between neighbouring ends, of either tokenizer, belongs to one linked pair.
-        cuts = np.union1d(*ends)
+        cuts, common = both[~again], both[again]
         a, b = (i[np.searchsorted(e, cuts)] for i, e in zip(ids, ends, strict=True))
-        links = (a * len(self.second_bytes) + b).tolist()
-        common = np.intersect1d(*ends)
-        last = ends[0][np.cumsum([len(first[k]) for k in fit]) - 1]  # where pieces end
-        tops = [np.searchsorted(e, common, side="right").tolist() for e in ends]
-        group_ends, link_ends = (np.searchsorted(x, last, side="right").tolist() for x in (common, cuts))
-        texts = [[*map(str, i.tolist())] for i in ids]
-        begun = [0, 0]
-        groups = []
-        for stops in zip(*tops, strict=True):
-            groups.append("|".join(",".join(t[b:s]) for t, b, s in zip(texts, begun, stops, strict=True)))
-            begun = stops
-        group = link = 0
-        for k, group_end, link_end in zip(fit, group_ends, link_ends, strict=True):
-            found[pieces[k]] = (len(first[k]), len(second[k]), group_end - group, ";".join(groups[group:group_end]), links[link:link_end])
-            group, link = group_end, link_end
-        return found
-
-    def documents(self, texts: list[str | None]) -> list[tuple | None]:
-        """Per text: numbers of tokens and groups, the digest of the groups, and its links; or none."""
+        # Groups as text: each group's first ids, then its second ids, each with the mark that follows.
+        group = [np.searchsorted(common, e) for e in ends]
+        last = [e == common[g] for e, g in zip(ends, group, strict=True)]
+        width, more = len(self.first_bytes), len(self.second_bytes)
+        codes = np.concatenate([ids[0] + width * last[0], 2 * width + ids[1] + more * last[1]])
+        order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
+        codes = codes[order]
+        text = "".join(map(self.texts.__getitem__, codes.tolist()))
+        at = np.cumsum(np.concatenate([[0], self.text_lengths[codes]]))
+        held = np.searchsorted(ends[0], stops, side="right") + np.searchsorted(ends[1], stops, side="right")
+        edges = [0, *at[held].tolist()]
+        groups = [text[low : high - 1] for low, high in zip(edges, edges[1:], strict=False)]
+        return a * more + b, np.searchsorted(cuts, stops, side="right"), groups
+
+    def documents(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
+        """Per text: numbers of tokens and groups, the digest of the groups, and the number of links; then the
+        links of all texts. A text without tokens has zeros and an empty digest."""
+        if len(self.index) > KEPT_PIECES or len(self.links) > KEPT_LINKS:
+            self._forget()
         cut = [_CUT.split(t) if t else [] for t in texts]
-        new = [*{p for pieces in cut for p in pieces if p not in self.known}]
-        own = self.align(new) if new else {}
-        self.known |= own
-        found = []
-        for pieces in cut:
-            parts = [self.known[p] for p in pieces]
-            if not parts or None in parts:
-                found.append(None)
+        if new := [*{p: None for pieces in cut for p in pieces if p not in self.index}]:
+            self._learn(new)
+        codes = [[*map(self.index.__getitem__, pieces)] for pieces in cut]
+        counts, digests, sizes, links = np.zeros((len(texts), 3), np.int64), [], np.zeros(len(texts), np.int64), []
+        for k, own in enumerate(codes):
+            at = np.array(own, np.int64)
+            held = self.counts[at]
+            if not own or held[:, 0].min() < 0:
+                digests.append("")
                 continue
-            n_a, n_b, n_groups, groups, links = zip(*parts, strict=True)
-            digest = hashlib.sha256(";".join(groups).encode()).hexdigest()
-            found.append((sum(n_a), sum(n_b), sum(n_groups), digest, np.array([x for part in links for x in part], np.int64)))
-        if len(self.known) > KEPT_PIECES:
-            self.known = {}
-        else:
-            for piece in own:
-                if len(piece) > KEPT_LENGTH:
-                    del self.known[piece]
-        return found
+            counts[k] = held.sum(axis=0)
+            digests.append(hashlib.sha256(";".join(map(self.groups.__getitem__, own)).encode()).hexdigest())
+            ends = self.ends[at]
+            n = ends - np.where(at > 0, self.ends[at - 1], 0)
+            sizes[k] = n.sum()
+            links.append(self.links[np.repeat(ends - np.cumsum(n), n) + np.arange(sizes[k])])
+        return counts, digests, sizes, np.concatenate([np.zeros(0, np.int64), *links])
 
 
 @lru_cache(maxsize=1)
@@ -141,11 +188,6 @@ def _aligner(byte_file: str, piece_file: str) -> Aligner:
     return Aligner(byte_file, piece_file)
 
 
-def _lists(parts: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *parts])))
-
-
 _COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 _LINKS = "same array<long>, same_n array<long>, other array<long>, other_n array<long>"
 
@@ -162,26 +204,27 @@ def _aligned(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
         chunk, held, size = (task.partitionId() if task else 0) << 32, [], 0
 
         def flush() -> pa.RecordBatch:
-            ids = pa.concat_arrays([h[0] for h in held])
-            rows = [x for h in held for x in h[1]]
-            none = (0, 0, 0, "", np.zeros(0, np.int64))
-            counts = [x or none for x in rows]
-            same, same_n, other, other_n = [], [], [], []
-            for x in counts:
-                pairs, n = np.unique(x[4], return_counts=True)
-                a = pairs // len(aligner.second_bytes)
-                known = aligner.same[a] == pairs % len(aligner.second_bytes)
-                same.append(a[known])
-                same_n.append(n[known])
-                other.append(pairs[~known])
-                other_n.append(n[~known])
-            asked, asked_n = np.unique(np.concatenate(other), return_counts=True)
-            rest = [np.zeros(0, np.int64)] * (len(rows) - 1)
+            counts, digests, sizes, links = ([h[1][k] for h in held] for k in range(4))
+            counts, sizes, links = (np.concatenate(x) for x in (counts, sizes, links))
+            n = len(sizes)
+            doc = np.repeat(np.arange(n), sizes)
+            order = np.lexsort((links, doc))
+            links, doc = links[order], doc[order]
+            first = np.flatnonzero(np.diff(doc, prepend=-1) | np.diff(links, prepend=-1))
+            times, pairs, doc = np.diff(first, append=len(links)), links[first], doc[first]
+            a = pairs // len(aligner.second_bytes)
+            known = aligner.same[a] == pairs % len(aligner.second_bytes)
+            lists = []
+            for values, those in ((a, known), (pairs, ~known)):
+                ends = np.concatenate([[0], np.cumsum(np.bincount(doc[those], minlength=n))]).astype(np.int32)
+                lists += [pa.ListArray.from_arrays(pa.array(ends), pa.array(x[those])) for x in (values, times)]
+            ends = np.repeat([0, 1], [1, n]).astype(np.int32)
+            for x in np.unique(pairs[~known], return_counts=True):  # on the first row
+                lists.append(pa.ListArray.from_arrays(pa.array(ends * np.int32(len(x))), pa.array(x)))
             return pa.RecordBatch.from_arrays(
                 [
-                    ids, pa.array([chunk] * len(rows), pa.int64()), *(pa.array([x[k] for x in counts], pa.int64()) for k in range(3)),
-                    pa.array([len(x[4]) for x in counts], pa.int64()), pa.array([x[3] for x in counts], pa.string()),
-                    *map(_lists, (same, same_n, other, other_n, [asked, *rest], [asked_n, *rest])),
+                    pa.concat_arrays([h[0] for h in held]), pa.array([chunk] * n, pa.int64()), *map(pa.array, counts.T),
+                    pa.array(sizes), pa.array([d for part in digests for d in part], pa.string()), *lists,
                 ],
                 names=["doc_id", "chunk", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "same", "same_n", "other", "other_n", "asked", "asked_n"],
             )

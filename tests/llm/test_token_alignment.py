@@ -76,3 +76,10 @@ def test_equals_all_pairs_on_documents(spark, files, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").where("length(text) < 3000")
     rows = [(r.doc_id, r.text) for r in docs.collect()]
     assert sorted(map(tuple, t.align_tokens(docs, *files).collect())) == sorted(plain(rows, files))
+
+
+def test_unlike_bytes_of_equal_length(files):
+    aligner = t.Aligner(*files)
+    aligner.second_bytes[aligner.second.piece_to_id("▁cat")] = b" dog"  # as a tokenizer that replaces words would
+    counts, digests, _, _ = aligner.documents(["the cat", "the mat"])
+    assert not counts[0].any() and digests[0] == "" and counts[1].all() and digests[1]
