@@ -34,6 +34,11 @@ def _letters() -> np.ndarray:
     return np.where(is_letter, np.arange(0x110000), _BLANK)
 
 
+@lru_cache(maxsize=1)
+def _is_letter() -> np.ndarray:
+    return np.array([unicodedata.category(chr(c))[0] == "L" for c in range(0x110000)])
+
+
 def ngrams(text: str) -> np.ndarray:
     """The packed n-grams of a text in lower case: single letters, and runs of two or three
     characters within a word and the blank on either side. Everything but letters is a blank."""
@@ -65,7 +70,8 @@ class Profiles:
     def identify(self, text: str | None) -> tuple[str, float]:
         """The language of a whole text and the share of all likeness that is its own."""
         grams, counts = count_ngrams(ngrams(text or ""))
-        if not len(grams) or not self.languages:
+        single = grams[grams < len(_is_letter())]
+        if not _is_letter()[single].any() or not self.languages:
             return UNKNOWN, 0.0
         top = grams[np.argsort(-counts, kind="stable")[:PROFILE]]
         place = np.minimum(np.searchsorted(self.grams, top), len(self.grams) - 1)
@@ -126,7 +132,8 @@ def _rows(held: dict) -> pa.RecordBatch:
 
 def identify_languages(docs: DataFrame, profiles: Profiles, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1) of each whole text. A text that is null or
-    has no letter is ``und`` with score 0. Columns with the new names are replaced."""
+    has no letter (marks and signs aren't letters) is ``und`` with score 0. Among languages that fit
+    equally well the first by name is taken. Very long texts are read whole. Columns with the new names are replaced."""
 
     def compute(texts: pa.Array) -> list:
         found = [profiles.identify(t) for t in texts.to_pylist()]

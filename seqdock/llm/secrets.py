@@ -21,7 +21,7 @@ WINDOW = 20  # characters whose entropy is measured together
 #: from which it counts as random.
 CLASSES = (
     ("hex_entropy", r"\b(?=[0-9A-F]*[0-9])(?=[0-9A-F]*[A-F])[0-9A-F]{20,}\b", 3.0),
-    ("base64_entropy", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}", 3.7),
+    ("base64_entropy", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}", 3.7),
 )
 #: Strings that look random but are known to be harmless.
 ALLOWED = (
