@@ -2,6 +2,7 @@
 stay inside whole-stage code generation."""
 
 from seqdock.functions.paths import (
+    INSTRUMENT_PATTERN,
     READ_FILE_PATTERN,
     file_name,
     has_hidden_part,
@@ -22,6 +23,7 @@ from seqdock.functions.text import (
 from seqdock.functions.time import hours_between, seconds_between, utc_day
 
 __all__ = [
+    "INSTRUMENT_PATTERN",
     "READ_FILE_PATTERN",
     "file_name",
     "first_line",

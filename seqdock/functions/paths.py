@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # anchored at the end of the path. Other patterns are applied to the file name.
 READ_FILE_PATTERN = r"([^/]+)_R([12])[.](fastq|fq)[.]gz$"
 
+# The names that sequencers give: sample, its number, lane and mate.
+INSTRUMENT_PATTERN = r"^(.+)_S[0-9]+_L[0-9]{3}_R([12])_001[.](fastq|fq)[.]gz$"
+
 # Glob for the same suffixes, used to narrow a folder listing.
 READ_FILE_GLOB = "*.{fastq,fq}.gz"
 

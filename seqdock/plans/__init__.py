@@ -8,32 +8,43 @@ from seqdock.plans.processing import (
     process_pending_samples,
     retry_until_drained,
     run_selected_samples,
+    serve_run_requests,
 )
 from seqdock.plans.registration import (
     ensure_registry,
     intake_counts,
+    intake_instrument_files,
+    intake_with_sheets,
     pending_after_delivery,
+    register_all_sheets,
     register_clean_lines,
     register_new_samples,
     register_samples,
     registry_after_delivery,
     snapshot_stage,
 )
+from seqdock.plans.upkeep import refresh_registry, repair_registry_paths
 
 __all__ = [
     "enqueue_pending",
     "ensure_registry",
     "intake_counts",
+    "intake_instrument_files",
+    "intake_with_sheets",
     "new_run_id",
     "pending_after_delivery",
     "process_backlog_in_waves",
     "process_pending_samples",
+    "refresh_registry",
+    "register_all_sheets",
     "register_clean_lines",
     "register_new_samples",
     "register_samples",
     "registry_after_delivery",
+    "repair_registry_paths",
     "retry_until_drained",
     "run_intake",
     "run_selected_samples",
+    "serve_run_requests",
     "snapshot_stage",
 ]

@@ -17,7 +17,7 @@ from seqdock.operators.checks import unlisted_files
 from seqdock.operators.pairing import discover_samples
 from seqdock.operators.processing import DEFAULT_PROGRAM
 from seqdock.operators.registry import pending_samples
-from seqdock.plans.processing import STEP_SAMPLES, new_run_id, process_pending_samples
+from seqdock.plans.processing import TASK_SAMPLES, new_run_id, process_pending_samples
 from seqdock.plans.registration import register_new_samples
 from seqdock.session import qualified_path
 from seqdock.sources.listing import list_read_files
@@ -44,13 +44,13 @@ def run_intake(
     program: Sequence[str] = DEFAULT_PROGRAM,
     root: str | None = None,
     pattern: str = READ_FILE_PATTERN,
-    step_samples: int = STEP_SAMPLES,
+    task_samples: int = TASK_SAMPLES,
 ) -> DataFrame:
     """One intake run over file observations (see :func:`seqdock.sources.observe_folder`).
 
     ``root`` is the folder the observations were listed under, if any; hidden names are then
     only looked for below it. ``pattern`` names the sample (group 1) and mate (group 2) in a file name.
-    Outcomes are stored after every ``step_samples`` samples or so.
+    Tasks of about ``task_samples`` samples store their outcomes as they end.
 
     Steps: quarantine the files discovery ignores; pair the listed read files; write the sheet
     to ``manifest_path`` (replacing the last one) and register its unseen samples from the sheet
@@ -73,7 +73,7 @@ def run_intake(
     n_inserted = inserted.count()
 
     totals = process_pending_samples(
-        store, processor, run_id, timeout, parallelism, outdir, program, step_samples
+        store, processor, run_id, timeout, parallelism, outdir, program, task_samples
     ).first()
     n_pending_after = pending_samples(store.registry()).count()
     row = Row(

@@ -17,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seqdock.functions import INSTRUMENT_PATTERN, is_int_text
 from seqdock.operators.checks import manifest_line_errors
+from seqdock.operators.pairing import discover_samples
 from seqdock.operators.registry import (
     conform_samples,
     new_samples,
@@ -26,6 +28,7 @@ from seqdock.operators.registry import (
     require_unique_keys,
 )
 from seqdock.schemas import REGISTRY_COLUMNS, REGISTRY_SCHEMA
+from seqdock.sources.manifest import read_manifest, write_manifest
 from seqdock.sources.store import Store
 
 
@@ -104,6 +107,55 @@ def register_clean_lines(store: Store, lines: DataFrame) -> DataFrame:
     )
 
 
+def _append_new(store: Store, rows: DataFrame) -> DataFrame:
+    """Append registry rows with one new name each; returns them."""
+    staged, n_new = store.snapshot_counted("new", rows.select(*REGISTRY_COLUMNS))
+    if n_new:
+        store.append("samples", staged)
+    return staged
+
+
+def register_all_sheets(store: Store, lines: DataFrame) -> DataFrame:
+    """Register the samples of all delivered sheet lines at once; returns the rows appended.
+
+    Lines with a problem (see :func:`seqdock.operators.manifest_line_errors`) are kept in the table
+    ``quarantine/lines`` and stop no other line; their names can still come from another sheet. Of
+    several good lines of a new name the earliest (least ``row_id``) counts.
+    """
+    store.create_registry()
+    problems = store.replace("quarantine/lines", manifest_line_errors(lines))
+    clean = lines.join(problems.select("row_id"), "row_id", "left_anti")
+    new = new_samples(clean, store.samples())
+    earliest = new.groupBy("sample").agg(F.min("row_id").alias("row_id"))
+    return _append_new(store, conform_samples(new.join(earliest, ["sample", "row_id"], "left_semi")))
+
+
+def intake_instrument_files(store: Store, listed: DataFrame, manifest_path: str, pattern: str = INSTRUMENT_PATTERN) -> DataFrame:
+    """Register the samples whose read files carry the sequencer's own names; returns the rows appended.
+
+    The sample's number and lane aren't part of its identity, so a sample with files from several
+    lanes is ambiguous and left out. All pairs found are written to a sheet first.
+    """
+    store.create_registry()
+    write_manifest(discover_samples(listed, pattern=pattern), manifest_path)
+    found = read_manifest(store.spark, manifest_path)
+    return _append_new(store, conform_samples(new_samples(found, store.samples())))
+
+
+def intake_with_sheets(store: Store, listed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Register the samples that are paired on disk and have a sheet line with a usable genome size;
+    returns the rows appended.
+
+    Paths come from the files found, species, genome size and extra from the sample's earliest such
+    line. Samples that lack either wait without holding up others.
+    """
+    store.create_registry()
+    usable = lines.where(F.col("sample").isNotNull() & (F.col("genome_size").isNull() | is_int_text("genome_size")))
+    told = usable.groupBy("sample").agg(F.min_by(F.struct("genome_size", "species", "extra"), "row_id").alias("told"))
+    found = new_samples(discover_samples(listed), store.samples()).drop("genome_size", "species", "extra")
+    return _append_new(store, conform_samples(found.join(told, "sample").select(*found.columns, "told.*")))
+
+
 def register_samples(store: Store, lines: DataFrame) -> DataFrame:
     """Register the sheet and return the whole registry after the append (stored rows).
 

@@ -67,4 +67,7 @@ OUTCOME_COLUMNS = [f.name for f in OUTCOME_SCHEMA.fields]
 
 WORK_KEY_SCHEMA = T.StructType([T.StructField("sample", T.StringType())])
 
+# A run asked for a single sample.
+REQUEST_SCHEMA = T.StructType([T.StructField("sample", T.StringType()), T.StructField("run_id", T.StringType())])
+
 PAIR_STATUSES = ("paired", "incomplete", "ambiguous")

@@ -3,7 +3,10 @@
 | table        | written by                        | mode      |
 | ------------ | --------------------------------- | --------- |
 | samples      | registration (first registration) | append    |
+| versions/<version> | corrections of the registry | once; the latest complete one replaces ``samples`` |
 | outcomes     | processing runs                   | append    |
+| outcomes-since/<number> | processing runs after successes were folded into the registry | append |
+| run_requests | single-sample runs that were asked for | append |
 | marks        | the outcome stream                | per batch |
 | seen_files   | the folder watcher                | per batch |
 | work_keys    | enqueueing                        | append    |
@@ -13,7 +16,9 @@
 
 Parquet tables have no keys and no in-place update, so the registry a user sees is a view:
 the stored samples with the flag set for every sample whose success is recorded. Nothing is
-ever rewritten from itself, and a flag can never go back to false. A stop while Spark commits
+ever rewritten from itself, and a flag can never go back to false. A correction writes the whole
+registry to a new folder, which counts from the moment it is complete; readers of the version
+before keep their files. A stop while Spark commits
 an append can leave part of its rows, so resuming compares rows, not whole runs. One writer per
 store is assumed.
 """
@@ -27,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seqdock.schemas import OUTCOME_SCHEMA, REGISTRY_COLUMNS, REGISTRY_SCHEMA, WORK_KEY_SCHEMA
-from seqdock.session import path_exists
+from seqdock.session import complete_outputs, path_exists
 
 MARK_SCHEMA = T.StructType([T.StructField("sample", T.StringType())])
 
@@ -41,8 +46,22 @@ class Store:
 
     # -- locations -------------------------------------------------------------------------
     def path(self, table: str) -> str:
+        """Where a table lies; for the registry and the outcomes, where new rows go."""
+        if table in ("samples", "outcomes"):
+            version, folds = self._version()
+            if table == "samples" and version:
+                table = f"versions/{version}"
+            elif table == "outcomes" and folds:
+                table = f"outcomes-since/{folds:06d}"
         return f"{self.root}/{table}"
 
+    def _version(self) -> tuple[str | None, int]:
+        """The current version of the registry (none: as first created), and how often successes
+        were folded in."""
+        done = complete_outputs(self.spark, f"{self.root}/versions")
+        name = done[-1].rsplit("/", 1)[-1] if done else None
+        return name, int(name.split("-")[1]) if name else 0
+
     def exists(self, table: str) -> bool:
         return path_exists(self.spark, self.path(table))
 
@@ -56,6 +75,11 @@ class Store:
     def append(self, table: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(table))
 
+    def append_by_task(self, table: str, df: DataFrame) -> None:
+        """Append each task's rows as soon as the task ends, so that a stop keeps those of all tasks
+        that ended before. A repeated task replaces nothing: it only adds what it failed to add."""
+        df.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(self.path(table))
+
     def replace(self, table: str, df: DataFrame) -> DataFrame:
         """Overwrite the table with ``df`` and return the rows read back.
 
@@ -85,8 +109,24 @@ class Store:
         """Registry rows as stored (flags as first registered)."""
         return self.read("samples", REGISTRY_SCHEMA).select(*REGISTRY_COLUMNS)
 
-    def outcomes(self) -> DataFrame:
-        return self.read("outcomes", OUTCOME_SCHEMA)
+    def rewrite_registry(self, rows: DataFrame, folded: bool = False) -> DataFrame:
+        """Store ``rows`` as the next version of the registry and return them. ``folded`` says that their
+        flags hold every success recorded so far, so that the view only reads later outcomes. No
+        processing run may be under way then."""
+        version, folds = self._version()
+        number = 1 + (int(version.split("-")[0]) if version else 0)
+        name = f"{number:06d}-{folds + folded:06d}-{uuid.uuid4().hex[:8]}"
+        rows.select(*REGISTRY_COLUMNS).write.parquet(f"{self.root}/versions/{name}")
+        return self.samples()
+
+    def outcomes(self, since: int = 0) -> DataFrame:
+        """Recorded attempts, all or those ``since`` successes were folded in that often."""
+        folds = self._version()[1]
+        paths = [f"{self.root}/outcomes-since/{n:06d}" if n else f"{self.root}/outcomes" for n in range(since, folds + 1)]
+        held = [p for p in paths if path_exists(self.spark, p)]
+        if not held:
+            return self.spark.createDataFrame([], OUTCOME_SCHEMA)
+        return self.spark.read.schema(OUTCOME_SCHEMA).parquet(*held)
 
     def marks(self) -> DataFrame:
         return self.read("marks", MARK_SCHEMA)
@@ -98,7 +138,7 @@ class Store:
         """The registry view: stored rows, flag set where a success is recorded."""
         from seqdock.operators.registry import mark_processed
 
-        success_keys = self.outcomes().filter(F.col("success")).select("sample")
+        success_keys = self.outcomes(since=self._version()[1]).filter(F.col("success")).select("sample")
         if self.exists("marks"):
             success_keys = success_keys.unionByName(self.marks().select("sample"))
         return mark_processed(self.samples(), success_keys.withColumn("success", F.lit(True)))

@@ -1,6 +1,7 @@
 """Processing: argument lists, child processes, once-per-sample calls, waves and retries."""
 
 import os
+import time
 import zlib
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from seqdock import plans
 from seqdock.operators import CommandProcessor, build_invocations, process_samples
 from seqdock.operators.reports import run_summary
-from seqdock.schemas import REGISTRY_SCHEMA
+from seqdock.schemas import REGISTRY_SCHEMA, REQUEST_SCHEMA
 from seqdock.sources import Store
 from seqdock.streaming.watch import register_batch
 
@@ -170,12 +171,13 @@ def test_enqueue_serves_one_run_per_new_key(spark, tmp_path):
     store.append("work_keys", spark.createDataFrame([("s001",)], "sample string"))
     added = plans.enqueue_pending(store, fails_on_multiples_of_seven, run_id="q1", parallelism=3)
     assert sorted(r["sample"] for r in added.collect()) == [f"s{i:03d}" for i in range(8) if i != 1]
-    runs = store.outcomes().filter(F.col("run_id") == "q1").collect()
+    runs = store.outcomes().filter(F.col("run_id").startswith("q1-")).collect()
+    assert len({r["run_id"] for r in runs}) == len(runs)
     assert sorted(r["sample"] for r in runs) == [f"s{i:03d}" for i in range(8) if i != 1]
     assert {r["sample"] for r in runs if not r["success"]} == {"s000", "s007"}
     # Successes are marked; failures stay pending and are not queued again.
     assert plans.enqueue_pending(store, fails_on_multiples_of_seven, run_id="q2").count() == 0
-    assert store.outcomes().filter(F.col("run_id") == "q2").count() == 0
+    assert store.outcomes().filter(F.col("run_id").startswith("q2")).count() == 0
 
 
 def test_half_written_plan_is_not_trusted_and_sizes_must_match(spark, tmp_path):
@@ -206,7 +208,6 @@ def test_wave_prefixes_that_share_a_start_stay_apart(spark, tmp_path):
 
 
 def test_bool_results_and_timeouts_stop_the_process_tree(spark, tmp_path):
-    import time
 
     from seqdock.operators.processing import _as_outcome
 
@@ -223,28 +224,54 @@ def test_bool_results_and_timeouts_stop_the_process_tree(spark, tmp_path):
     assert not flag.exists()
 
 
-def test_a_stopped_run_keeps_the_outcomes_of_its_finished_steps(spark, tmp_path, monkeypatch):
+def test_a_stopped_run_keeps_the_outcomes_of_its_finished_tasks(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     store.create_registry()
     store.append("samples", spark.createDataFrame(registry_rows(30), REGISTRY_SCHEMA))
-    append, writes = store.append, []
+    last = registry_rows(30)[-1][0]
 
-    def stops_at_the_second(table, df):
-        writes.append(table)
-        if len(writes) == 2:
-            raise RuntimeError("stopped")
-        append(table, df)
+    def stops(argv):
+        if last in argv:
+            time.sleep(3)
+            os._exit(1)  # takes the worker, and with it the run, down
+        return 0
 
-    monkeypatch.setattr(store, "append", stops_at_the_second)
-    with pytest.raises(RuntimeError, match="stopped"):
-        plans.process_pending_samples(store, lambda argv: 0, "run-1", parallelism=2, step_samples=10)
+    with pytest.raises(Exception):
+        plans.process_pending_samples(store, stops, "run-1", task_samples=1)
     kept = store.outcomes().count()
     assert 0 < kept < 30
-    rest = plans.process_pending_samples(store, lambda argv: 0, "run-2", parallelism=2, step_samples=10).first()
+    rest = plans.process_pending_samples(store, lambda argv: 0, "run-2", task_samples=1).first()
     assert (rest["attempted"], rest["succeeded"]) == (30 - kept, 30 - kept)
     assert store.outcomes().select("sample").distinct().count() == 30
 
 
+def test_requests_keep_their_runs_over_a_stop(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    store.append("samples", spark.createDataFrame(registry_rows(12), REGISTRY_SCHEMA))
+    names = [r[0] for r in registry_rows(12)]
+    store.append("work_keys", spark.createDataFrame([(names[0],), ("unknown",)], "sample string"))
+
+    def stops(argv):
+        if names[-1] in argv:
+            time.sleep(3)
+            os._exit(1)
+        return 1 if names[2] in argv else 0
+
+    with pytest.raises(Exception):
+        plans.serve_run_requests(store, stops)
+    before = {r["sample"]: r for r in store.outcomes().collect()}
+    asked = {r["sample"]: r["run_id"] for r in store.read("run_requests", REQUEST_SCHEMA).collect()}
+    assert 0 < len(before) < 12 and names[2] in before and set(asked) == set(names)
+    rows = {r["sample"]: r for r in plans.serve_run_requests(store, lambda argv: 0).collect()}
+    assert set(rows) == set(names) - set(before) | {names[2]}
+    assert rows[names[-1]]["run_id"] == asked[names[-1]] and rows[names[2]]["run_id"] != asked[names[2]]
+    assert plans.serve_run_requests(store, lambda argv: 0).count() == 0
+    runs = store.outcomes().select("run_id")
+    assert runs.distinct().count() == runs.count() == 13
+    assert store.registry().where("processed").count() == 12
+    assert sorted(r["sample"] for r in store.work_keys().collect()) == sorted([*names, "unknown"])
+
+
 def test_other_file_name_patterns_reach_the_registry(spark, tmp_path):
     names = [f"file:/in/{s}_S1_L001_R{m}_001.fastq.gz" for s in ("a", "b") for m in (1, 2)]
     seen = spark.createDataFrame([(n, 9) for n in names], "path string, length long").withColumn(
