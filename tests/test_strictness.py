@@ -24,6 +24,16 @@ def test_a_line_with_surplus_fields_is_refused(spark, tmp_path):
     assert [r.species for r in read_manifest(spark, str(sheet)).orderBy("sample").collect()] == ["E", None]
 
 
+def test_a_value_far_beyond_the_header_is_refused(spark, tmp_path):
+    sheet = tmp_path / "sheet.tsv"
+    sheet.write_text("sample\tspecies\na\tE\nb\tE" + "\t" * 30 + "lost\n")
+    with pytest.raises(ValueError, match=r"sheet\.tsv, line 3 has more fields"):
+        read_manifest(spark, str(sheet))
+    quoted = '"' + "x\t" * 30 + '"'
+    sheet.write_text("sample\tspecies\na\t" + quoted + "\nb\tE" + "\t" * 30 + "\n")
+    assert [r.species for r in read_manifest(spark, str(sheet)).orderBy("sample").collect()] == ["x\t" * 30, "E"]
+
+
 def test_a_bad_size_fails_a_count_but_not_for_registered_names(spark):
     lines = spark.createDataFrame([("a", "4.8e6"), ("b", "5")], "sample string, genome_size string")
     for check in (registration.pending_after_delivery, registration.intake_counts):
