@@ -18,11 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StructType
 
 from seqdock.llm.batches import add_columns, by_position, text_slices
 from seqdock.llm.components import connected_components
-from seqdock.llm.ngram_join import lowest_reached, share_work, similar
+from seqdock.llm.ngram_join import linked_classes, lowest_reached, share_work, similar
 from seqdock.llm.words import split_words, windows
 from seqdock.session import remove_scratch, scratch_path
 
@@ -184,12 +184,17 @@ def _compare(table: pa.Table) -> pa.Table:
         partner[group] = group[lowest_reached(alike)]
         first = np.where(alike.any(axis=1), alike.argmax(axis=1), len(group))
         earliest[group] = group[np.minimum(first, np.arange(len(group)))]
+    by_key = np.argsort(key.to_numpy())
+    least = np.full(len(sets), len(sets))
+    np.minimum.at(least, partner[by_key], np.arange(len(sets)))
+    partner = by_key[least[partner]]  # the line that stands for others has the smallest key
     none = earliest == np.arange(len(sets))
     common = np.array([0 if e == k else len(np.intersect1d(sets[k], sets[e], True)) for k, e in enumerate(earliest)])
     return pa.table({
         "key": key, "partner": key.take(pa.array(partner)), "links": links,
         "earliest": place.take(pa.array(earliest, mask=none)),
         "similarity": pa.array(common / (sizes + sizes[earliest] - common), mask=none),
+        "alone": table.column("alone"),
     })
 
 
@@ -201,9 +206,9 @@ def _edited(lines: DataFrame, candidates: DataFrame) -> DataFrame:
     ).checkpoint()
     work = share_work(texts.withColumn("size", F.octet_length("line")))
     schema = StructType().add("key", LongType()).add("partner", LongType()).add("links", LongType())
-    schema = schema.add("earliest", texts.schema["place"].dataType).add("similarity", DoubleType())
+    schema = schema.add("earliest", texts.schema["place"].dataType).add("similarity", DoubleType()).add("alone", BooleanType())
     found = texts.select("key", "place", "line").join(work, "key").groupBy("work", "alone", "i", "j").applyInArrow(_compare, schema).checkpoint()
-    roots = connected_components(found.select(F.col("key").alias("a"), F.col("partner").alias("b")))
+    roots = linked_classes(found)
     match = F.when(F.col("similarity").isNotNull(), F.struct(F.col("earliest").alias("first"), "similarity"))
     links = found.groupBy("key").agg(F.sum("links").alias("links"), F.min(match).alias("edited"))
     return links.join(roots.withColumnRenamed("node", "key"), "key")

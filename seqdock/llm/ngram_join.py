@@ -105,6 +105,7 @@ def share_work(candidates: DataFrame, keep: Sequence[str] = ("key", "copies")) -
 def _compare(table: pa.Table) -> pa.Table:
     """Compare the texts of each group in one piece of work. Per text: its ``links`` to others, with
     their copies, and ``partner``, a text that it is connected with by links found here."""
+    table = table.sort_by("key")  # so the text that stands for others has the smallest key
     hashes, counts = windows(split_words(table.column("text").combine_chunks()), WORDS)
     root, block, copies = (table.column(c).to_numpy() for c in ("root", "block", "copies"))
     across = table.column("i")[0].as_py() != table.column("j")[0].as_py()
@@ -120,7 +121,14 @@ def _compare(table: pa.Table) -> pa.Table:
         links[group] = alike @ copies[group]
         partner[group] = group[lowest_reached(alike)]
     key = table.column("key").combine_chunks()
-    return pa.table({"key": key, "partner": key.take(pa.array(partner)), "links": links})
+    return pa.table({"key": key, "partner": key.take(pa.array(partner)), "links": links, "alone": table.column("alone")})
+
+
+def linked_classes(found: DataFrame) -> DataFrame:
+    """``node`` and ``root`` of its class for the compared texts. In a group that was compared at once all
+    texts of a class have the same ``partner``; only groups cut into blocks need to be joined up."""
+    cut = connected_components(found.where("alone").select(F.col("key").alias("a"), F.col("partner").alias("b")))
+    return cut.union(found.where("not alone").select("key", "partner"))
 
 
 def similar(sets: list[np.ndarray], threshold: float = SIMILARITY) -> np.ndarray:
@@ -167,10 +175,10 @@ def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     whole = docs.select(text_key().alias("key"), "text").where("key is not null").groupBy("key").agg(F.first("text").alias("text"))
     found = (
         whole.join(work, "key").groupBy("work", "alone", "i", "j")
-        .applyInArrow(_compare, "key binary, partner binary, links long").checkpoint()
+        .applyInArrow(_compare, "key binary, partner binary, links long, alone boolean").checkpoint()
     )
     links = found.groupBy("key").agg(F.sum("links").alias("links"))
-    roots = connected_components(found.select(F.col("key").alias("a"), F.col("partner").alias("b")))
+    roots = linked_classes(found)
     member = (
         texts.select("key", "copies", "first_id").join(links, "key", "left")
         .join(roots.withColumnRenamed("node", "key"), "key", "left")
