@@ -29,7 +29,7 @@ from seqdock.session import remove_scratch, scratch_path
 WORDS = 5
 SIMILARITY = 0.8
 BUCKET_BITS = 16  # tokens are counted in 2**16 buckets by their hash, at any size of the input
-SMALL_ROWS = 250_000  # of a few numbers each: up to this a table is sent to all tasks, beyond it joined by shuffle
+SMALL_ROWS = 1_000_000  # of a few numbers each: up to this a table is sent to all tasks, beyond it joined by shuffle
 
 _WORD = r"[^\x09-\x0D\x20]"
 
@@ -154,7 +154,8 @@ def _propose(table: pa.Table) -> pa.Table:
 def _candidates(sketches: DataFrame) -> DataFrame:
     """``key`` and ``root`` of the lines that can match others, directly or in turn."""
     entries = sketches.select("key", "size", "bits", F.posexplode("prefix").alias("at", "root"))
-    held = entries.groupBy("root").count().where("count > 1").select("root").checkpoint()
+    ends = entries.groupBy("root").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+    held = ends.where("low != high").select("root").checkpoint()  # copies of one line don't count
     shared = entries.join(_checked(held), "root").distinct().checkpoint()
     work = share_work(shared, keep=["key", "at", "size", "bits"])
     edges = work.groupBy("work", "alone", "i", "j").applyInArrow(_propose, "a long, b long").checkpoint()
@@ -198,12 +199,12 @@ def _compare(table: pa.Table) -> pa.Table:
     })
 
 
-def _edited(lines: DataFrame, candidates: DataFrame) -> DataFrame:
+def _edited(lines: DataFrame, candidates: DataFrame, copied: DataFrame) -> DataFrame:
     """Per distinct line that matches others: ``key``, ``root`` of its class, ``links`` to other lines,
     copies included, and its earliest match before it (``edited``)."""
     texts = lines.join(_checked(candidates), "key").groupBy("key").agg(
-        *(F.first(c).alias(c) for c in ("place", "line", "copies", "root"))
-    ).checkpoint()
+        F.min("place").alias("place"), F.first("line").alias("line"), F.first("root").alias("root")
+    ).join(_checked(copied.select("key", "copies")), "key", "left").na.fill(1, ["copies"]).checkpoint()
     work = share_work(texts.withColumn("size", F.octet_length("line")))
     schema = StructType().add("key", LongType()).add("partner", LongType()).add("links", LongType())
     schema = schema.add("earliest", texts.schema["place"].dataType).add("similarity", DoubleType()).add("alone", BooleanType())
@@ -230,11 +231,9 @@ def line_links(docs: DataFrame) -> DataFrame:
     lines.select("key", "place").distinct().write.parquet(f"{path}/places")
     places = spark.read.parquet(f"{path}/places")
     copied = places.groupBy("key").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1").checkpoint()
-    once = lines.join(_checked(copied), "key", "left").where("first is null or place = first").select(
-        "key", "place", "line", F.coalesce("copies", F.lit(1)).alias("copies")
-    )
-    _with_prefixes(once, _frequencies(docs)).write.parquet(f"{path}/prefixes")
-    edited = _edited(once, _candidates(spark.read.parquet(f"{path}/prefixes")))
+    # Copies get prefixes too: leaving them out would take a shuffle of all lines.
+    _with_prefixes(lines, _frequencies(docs)).write.parquet(f"{path}/prefixes")
+    edited = _edited(lines, _candidates(spark.read.parquet(f"{path}/prefixes")), copied)
     linked = copied.join(edited, "key", "full").where("copies is not null or links > 0").checkpoint()
     match = F.when(F.col("place") != F.col("first"), F.struct("first", F.lit(1.0).alias("similarity"))).otherwise(F.col("edited"))
     found = places.join(_checked(linked), "key").select(
