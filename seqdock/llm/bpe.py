@@ -24,7 +24,7 @@ CHUNK = 20_000  # characters after which a long text may be cut
 _SAFE = regex.compile(r"(?<=\p{L})(?= \p{L})")
 
 
-CACHED = 300_000  # pieces whose ids a worker remembers
+CACHED = 200_000  # pieces whose ids a worker remembers
 
 
 class Encoder(dict):
@@ -94,12 +94,26 @@ def decode_tokens(encoded: DataFrame, ranks: str, keep: list[str] | None = None)
     return add_columns(encoded, "tokens", compute, "decoded binary", keep=keep)
 
 
+def round_trip(docs: DataFrame, ranks: str, keep: list[str] | None = None) -> DataFrame:
+    """``docs`` with ``tokens`` and ``decoded``, as from ``encode_texts`` and ``decode_tokens``, by a single
+    worker process for each task instead of two."""
+    table = _ranks(docs, ranks)
+
+    def compute(texts: pa.Array) -> list:
+        encoder = load_encoder(table.value)
+        ids = [encoder.encode(t or "") for t in texts.to_pylist()]
+        ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+        decoded = pa.array([encoder.library.decode_bytes(x.tolist()) for x in ids], pa.binary())
+        return [pa.ListArray.from_arrays(ends, np.concatenate(ids)), decoded]
+
+    return add_columns(docs, "text", compute, "tokens array<int>, decoded binary", keep=keep)
+
+
 def encoding_digests(docs: DataFrame, ranks: str) -> DataFrame:
     """One row per document: its number of tokens, and digests of its ids and of the bytes that
     they decode to."""
-    encoded = encode_texts(docs, ranks, keep=["doc_id"])
     ids = F.concat_ws(",", F.col("tokens").cast("array<string>"))
-    return decode_tokens(encoded, ranks).select(
+    return round_trip(docs, ranks, keep=["doc_id"]).select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
@@ -110,8 +124,7 @@ def encoding_digests(docs: DataFrame, ranks: str) -> DataFrame:
 def encode_corpus(docs: DataFrame, ranks: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``tokens`` and ``exact``: whether the ids decode to the text, byte for
     byte (a null text is an empty one)."""
-    encoded = encode_texts(docs.select("doc_id", "text"), ranks)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decode_tokens(encoded, ranks).select(
+    return round_trip(docs.select("doc_id", "text"), ranks).select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", same.alias("exact")
     )
