@@ -442,3 +442,14 @@ def archivable_read_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.archivable_read_files(
         listed_files(spark, tables_dir), registry_view(spark, tables_dir), attempts(spark, tables_dir)
     )
+
+
+def renamed_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample names that share read files, so that one sample would be analysed under several names."""
+    lines = _t(spark, tables_dir, "manifest_rows")
+    return ops.renamed_samples(listed_files(spark, tables_dir), lines, stored_registry(spark, tables_dir))
+
+
+def balance_pending_load(spark: SparkSession, tables_dir: str, workers: int = 16) -> DataFrame:
+    """The pending samples divided among workers so that each reads about the same volume."""
+    return ops.balance_load(ops.pending_samples(registry_view(spark, tables_dir)), listed_files(spark, tables_dir), workers)

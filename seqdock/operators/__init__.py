@@ -11,6 +11,7 @@ from seqdock.operators.attempts import (
     retry_queue,
     unmarked_successes,
 )
+from seqdock.operators.balancing import balance_load
 from seqdock.operators.checks import (
     case_collisions,
     duplicate_listings,
@@ -22,6 +23,7 @@ from seqdock.operators.checks import (
     unlisted_files,
     unsheeted_samples,
 )
+from seqdock.operators.components import connected_components
 from seqdock.operators.pairing import (
     ambiguous_samples,
     discover_samples,
@@ -66,6 +68,6 @@ from seqdock.operators.timelines import (
     peak_parallel_attempts,
     sheet_delivery_lag,
 )
-from seqdock.operators.tracing import archivable_read_files, trace_samples
+from seqdock.operators.tracing import archivable_read_files, renamed_samples, stale_samples, trace_samples
 
 __all__ = [name for name in dir() if not name.startswith("_")]

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqdock.functions import strip_scheme
-from seqdock.operators.pairing import pair_reads
+from seqdock.operators.components import connected_components
+from seqdock.operators.pairing import discover_samples, pair_reads
 from seqdock.operators.reports import distinct_attempts
 
 #: What each table tells of a sample.
@@ -63,3 +64,40 @@ def archivable_read_files(listed: DataFrame, view: DataFrame, outcomes: DataFram
     )
     files = listed.select("path", "length", strip_scheme("path").alias("local_path"))
     return files.join(users.where("finished"), "local_path").select("path", "length", "last_success")
+
+
+def _named_files(rows: DataFrame) -> DataFrame:
+    """``sample`` and ``local_path`` of each read file that ``rows`` name, each pair once."""
+    named = rows.select("sample", F.explode(F.array("r1", "r2")).alias("local_path"))
+    return named.where("sample is not null and local_path is not null").distinct()
+
+
+def renamed_samples(listed: DataFrame, lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """Names that share read files with another name, directly or through further names: ``sample``,
+    ``group_name`` (the least name of its group), ``n_names`` and ``registered``.
+
+    Each name of a file is linked to the file's least name only, so a file that very many samples
+    name gives one link for each of them rather than one for each pair.
+    """
+    named = _named_files(lines.select("sample", "r1", "r2")).union(_named_files(registry)).union(_named_files(discover_samples(listed)))
+    least = named.groupBy("local_path").agg(F.min("sample").alias("b"), F.max("sample").alias("last")).where("b < last")
+    groups = connected_components(named.join(least, "local_path").select(F.col("sample").alias("a"), "b"))
+    sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("n_names"))
+    stored = registry.select(F.col("sample").alias("node"), F.lit(True).alias("stored")).distinct()
+    return groups.join(sizes, "root").join(stored, "node", "left").select(
+        F.col("node").alias("sample"), F.col("root").alias("group_name"), "n_names", F.coalesce("stored", F.lit(False)).alias("registered")
+    )
+
+
+def stale_samples(registry: DataFrame, outcomes: DataFrame, listed: DataFrame) -> DataFrame:
+    """Registered samples with a read file that changed after their last successful analysis began:
+    ``sample``, ``analysed_at`` (when that began) and ``changed_at`` (when a file last changed).
+
+    A sample without a recorded success or without a listed file isn't stale.
+    """
+    analysed = outcomes.where("success").groupBy("sample").agg(F.max("started_at").alias("analysed_at"))
+    times = listed.select(strip_scheme("path").alias("local_path"), "modification_time")
+    changed = _named_files(registry.join(analysed, "sample", "left_semi")).join(times, "local_path").groupBy("sample").agg(
+        F.max("modification_time").alias("changed_at")
+    )
+    return analysed.join(changed, "sample").where("changed_at > analysed_at")

@@ -6,6 +6,7 @@ from seqdock.plans.processing import (
     new_run_id,
     process_backlog_in_waves,
     process_pending_samples,
+    reanalyse_stale_samples,
     retry_until_drained,
     run_selected_samples,
     serve_run_requests,
@@ -35,6 +36,7 @@ __all__ = [
     "pending_after_delivery",
     "process_backlog_in_waves",
     "process_pending_samples",
+    "reanalyse_stale_samples",
     "refresh_registry",
     "register_all_sheets",
     "register_clean_lines",

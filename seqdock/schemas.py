@@ -70,4 +70,13 @@ WORK_KEY_SCHEMA = T.StructType([T.StructField("sample", T.StringType())])
 # A run asked for a single sample.
 REQUEST_SCHEMA = T.StructType([T.StructField("sample", T.StringType()), T.StructField("run_id", T.StringType())])
 
+# The change of a sample's read files that a repeated analysis answers.
+REANALYSIS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("sample", T.StringType()),
+        T.StructField("changed_at", T.TimestampType()),
+    ]
+)
+
 PAIR_STATUSES = ("paired", "incomplete", "ambiguous")

@@ -7,6 +7,7 @@
 | outcomes     | processing runs                   | append    |
 | outcomes-since/<number> | processing runs after successes were folded into the registry | append |
 | run_requests | single-sample runs that were asked for | append |
+| reanalyses   | repeated analyses of samples whose files changed | append |
 | marks        | the outcome stream                | per batch |
 | seen_files   | the folder watcher                | per batch |
 | work_keys    | enqueueing                        | append    |
