@@ -46,12 +46,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def touch_file(spark: SparkSession, path: str) -> None:
-    """Create an empty file (a marker), replacing any file of that name."""
-    fs, hpath = _fs_and_path(spark, path)
-    fs.create(hpath, True).close()
-
-
 def qualified_path(spark: SparkSession, path: str) -> str:
     """``path`` made absolute with its file system's scheme (e.g. ``file:/abs/dir``)."""
     fs, hpath = _fs_and_path(spark, path)

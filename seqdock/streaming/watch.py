@@ -5,18 +5,17 @@ Mates can land in different micro-batches, so a batch is never paired alone. Eac
 1. stores its observations as ``seen_files/stream=<key>/batch_id=<id>`` (overwritten on a
    replay, so a replayed batch adds nothing; the key comes from the checkpoint location, so
    streams sharing a store never overwrite each other);
-2. folds them into the *open files*: the latest observation of every read-file path whose
-   sample is not registered yet, and pairs the open files with the discovery rules;
+2. pairs the names that it brought files for, with all their files so far, by the discovery
+   rules; no other name can have changed;
 3. registers the paired names the registry does not hold (the anti join makes this
    idempotent), and optionally processes them at once.
 
 A sample is registered at the first batch end at which it is paired; later files never undo or
-change it, so files of registered names leave the open set. A batch therefore costs in
-proportion to the open files, not to everything ever seen. The open set is written to one of
-two slots (``open_files/stream=<key>/slot=<id % 2>``) with a marker naming the batch; batch
-``N`` reads slot ``(N - 1) % 2`` and writes the other, so a replayed batch finds its input
-intact. When the marker of the previous batch is missing (first batch, or a stop between the
-write and the marker), the open set is rebuilt from the stream's seen files.
+change it. Every ``FOLD_BATCHES`` batches, the latest observation of each file whose sample isn't
+registered yet is written to ``waiting_files/stream=<key>/through=<id>``, in buckets by sample name.
+Later batches read the buckets of their own names there, and the few batches since. So no batch
+rewrites what others brought, and what is read doesn't grow with the stream's history. A fold counts
+once it is complete, and only for later batches, so a stop or a replay finds its input intact.
 
 The checkpoint lets a restarted query resume without losing or repeating a batch. There is no
 watermark or state store: the tables are the state, on shared storage that survives executor
@@ -39,7 +38,7 @@ from seqdock.plans.processing import run_selected_samples
 from seqdock.plans.registration import validated_new_rows
 from seqdock.schemas import REGISTRY_COLUMNS, REGISTRY_SCHEMA
 from seqdock.sources.listing import list_read_files
-from seqdock.session import path_exists, qualified_path, stream_key, touch_file
+from seqdock.session import path_exists, qualified_path, stream_key
 from seqdock.sources.store import Store
 
 BINARY_FILE_SCHEMA = T.StructType(
@@ -88,46 +87,57 @@ def folder_stream(
     )
 
 
-# The seen-files table as read back, with its partition column.
-SEEN_TABLE_SCHEMA = T.StructType([*SEEN_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+WAITING_SCHEMA = T.StructType([*SEEN_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
 
-OPEN_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("sample", T.StringType()),
-        T.StructField("length", T.LongType()),
-        T.StructField("modification_time", T.TimestampType()),
-    ]
-)
+FOLD_BATCHES = 32
+BUCKETS = 256
 
 
-def _seen_root(store: Store, stream: str) -> str:
-    return store.path(f"seen_files/stream={stream}")
+def _seen(store: Store, stream: str, batch_id: int) -> str:
+    return store.path(f"seen_files/stream={stream}/batch_id={batch_id}")
 
 
-def _open_slot(store: Store, stream: str, batch_id: int) -> str:
-    return store.path(f"open_files/stream={stream}/slot={batch_id % 2}")
+def _with_bucket(files: DataFrame) -> DataFrame:
+    return files.withColumn("bucket", F.pmod(F.xxhash64("sample"), F.lit(BUCKETS)).cast("int"))
 
 
-def _marker(store: Store, stream: str, batch_id: int) -> str:
-    return f"{_open_slot(store, stream, batch_id)}/_batch_{batch_id}"
+def _waiting(store: Store, stream: str, end: int) -> str:
+    return store.path(f"waiting_files/stream={stream}/through={end}")
 
 
-def _previous_open_files(store: Store, stream: str, batch_id: int) -> DataFrame:
-    """Open files as of the end of the previous batch: its slot when the marker shows it is
-    complete, else rebuilt from every earlier seen batch of the stream."""
+def _last_fold(store: Store, stream: str, batch_id: int) -> int:
+    """The last batch in the latest complete fold of the batches before this one; -1 if there is none."""
+    for end in range(batch_id // FOLD_BATCHES * FOLD_BATCHES - 1, -1, -FOLD_BATCHES):
+        if path_exists(store.spark, f"{_waiting(store, stream, end)}/_SUCCESS"):
+            return end
+    return -1
+
+
+def _files_so_far(store: Store, stream: str, batch_id: int, buckets: list[int] | None = None) -> DataFrame:
+    """Observations of the files of samples that may be unregistered, up to this batch. With ``buckets``,
+    those of other buckets may be missing."""
     spark = store.spark
-    if batch_id > 0 and path_exists(spark, _marker(store, stream, batch_id - 1)):
-        return spark.read.schema(OPEN_SCHEMA).parquet(_open_slot(store, stream, batch_id - 1))
-    seen_root = _seen_root(store, stream)
-    if not path_exists(spark, seen_root):
-        return spark.createDataFrame([], OPEN_SCHEMA)
-    return (
-        spark.read.schema(SEEN_TABLE_SCHEMA)
-        .parquet(seen_root)
-        .filter((F.col("batch_id") < batch_id) & F.col("sample").isNotNull())
-        .select(*OPEN_SCHEMA.fieldNames())
-    )
+    end = _last_fold(store, stream, batch_id)
+    since = [_seen(store, stream, n) for n in range(end + 1, batch_id + 1)]
+    files = spark.read.schema(SEEN_SCHEMA).parquet(*(p for p in since if path_exists(spark, p)))
+    if end >= 0:
+        waiting = spark.read.schema(WAITING_SCHEMA).parquet(_waiting(store, stream, end))
+        files = files.union((waiting if buckets is None else waiting.where(F.col("bucket").isin(buckets))).drop("bucket"))
+    return files.where("sample is not null")
+
+
+def _fold_waiting_files(store: Store, stream: str, batch_id: int) -> None:
+    """After every ``FOLD_BATCHES`` batches, keep the latest observation of each file whose sample isn't
+    registered, unless that was done before."""
+    target = _waiting(store, stream, batch_id)
+    if (batch_id + 1) % FOLD_BATCHES or path_exists(store.spark, f"{target}/_SUCCESS"):
+        return
+    latest = _files_so_far(store, stream, batch_id).groupBy("path", "sample").agg(
+        F.max(F.struct("modification_time", "length")).alias("latest")
+    ).select("path", "latest.length", "latest.modification_time", "sample")
+    waiting = _with_bucket(latest.join(store.samples().select("sample"), "sample", "left_anti").select(*SEEN_SCHEMA.fieldNames()))
+    # Rebalancing gives each bucket few files, and splits that of a very common name.
+    waiting.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
 
 
 def register_batch(
@@ -143,39 +153,14 @@ def register_batch(
     """Handle one micro-batch of observations; returns the rows registered by it.
 
     ``root`` is the watched folder (hidden names are looked for below it); ``stream`` names
-    the query, so that streams sharing a store keep their own seen files and open files.
+    the query, so that streams sharing a store keep their own seen and waiting files.
     """
     spark = store.spark
-    current = f"{_seen_root(store, stream)}/batch_id={batch_id}"
+    current = _seen(store, stream, batch_id)
     batch.select(
         "path", "length", "modification_time", read_sample("path", pattern).alias("sample")
     ).write.mode("overwrite").parquet(current)
 
-    arrived = (
-        spark.read.schema(SEEN_SCHEMA)
-        .parquet(current)
-        .filter(F.col("sample").isNotNull())
-        .select(*OPEN_SCHEMA.fieldNames())
-    )
-    # Latest state per path (a partial aggregate, so a hot name is combined map-side), keeping
-    # only names the registry does not hold yet.
-    latest = (
-        _previous_open_files(store, stream, batch_id)
-        .unionByName(arrived)
-        .groupBy("path", "sample")
-        .agg(F.max(F.struct("modification_time", "length")).alias("_latest"))
-        .join(store.samples().select("sample"), "sample", "left_anti")
-        .select(
-            "path",
-            "sample",
-            F.col("_latest.length").alias("length"),
-            F.col("_latest.modification_time").alias("modification_time"),
-        )
-    )
-    slot = _open_slot(store, stream, batch_id)
-    latest.write.mode("overwrite").parquet(slot)
-    touch_file(spark, _marker(store, stream, batch_id))
-
     # The rows this batch registers are decided once and kept under the batch's own folder
     # before anything is appended. A replay reuses that decision and appends only what the
     # registry still lacks, so a stop anywhere between deciding, appending and processing
@@ -186,9 +171,12 @@ def register_batch(
         missing = decided.join(store.samples().select("sample"), "sample", "left_anti")
         if missing.limit(1).count() > 0:
             store.append("samples", missing.select(*REGISTRY_COLUMNS))
+        _fold_waiting_files(store, stream, batch_id)
         return decided
-    open_files = spark.read.schema(OPEN_SCHEMA).parquet(slot).drop("sample")
-    paired = discover_samples(list_read_files(open_files, root), species, genome_size, pattern=pattern)
+    names = spark.read.schema(SEEN_SCHEMA).parquet(current).where("sample is not null").select("sample").distinct()
+    buckets = [r["bucket"] for r in _with_bucket(names).select("bucket").distinct().collect()]
+    files = _files_so_far(store, stream, batch_id, buckets).join(names, "sample", "left_semi").drop("sample")
+    paired = discover_samples(list_read_files(files, root), species, genome_size, pattern=pattern)
     # Pairing output has one non-NULL name per row, so no key check is needed.
     written = Observation(f"decided_{stream}_{batch_id}")
     validated_new_rows(paired, store.samples()).observe(
@@ -197,6 +185,7 @@ def register_batch(
     decided = spark.read.schema(REGISTRY_SCHEMA).parquet(decided_path)
     if written.get["n"] > 0:
         store.append("samples", decided.select(*REGISTRY_COLUMNS))
+    _fold_waiting_files(store, stream, batch_id)
     return decided
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from seqdock.operators import mark_processed
 from seqdock.schemas import FILE_SCHEMA, OUTCOME_SCHEMA, REGISTRY_SCHEMA
 from seqdock.sources import Store
-from seqdock.streaming import register_batch, stream_mark_processed, watch_folder
+from seqdock.streaming import register_batch, stream_mark_processed, watch, watch_folder
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -76,30 +76,40 @@ def test_stream_mark_processed_equals_batch_marking(spark, tmp_path):
     assert {r["sample"] for r in store.registry().filter(F.col("processed")).collect()} == {"s0", "s1", "s2"}
 
 
-def test_open_files_rebuilt_when_marker_missing(spark, tmp_path):
-    store = Store(spark, str(tmp_path / "store"))
-    store.create_registry()
-    b0 = obs(spark, [("file:/in/a_R1.fastq.gz", 10, T0), ("file:/in/b_R1.fastq.gz", 10, T0)])
-    assert register_batch(store, b0, 0).count() == 0
-    # A stop between the open-files write and its marker: the next batch rebuilds the open
-    # files from the seen-files table and still pairs the earlier mates.
-    marker = tmp_path / "store" / "open_files" / "stream=default" / "slot=0" / "_batch_0"
-    assert marker.exists()
-    marker.unlink()
-    b1 = obs(spark, [("file:/in/a_R2.fastq.gz", 10, T0), ("file:/in/b_R2.fastq.gz", 10, T0)])
-    assert sorted(r["sample"] for r in register_batch(store, b1, 1).collect()) == ["a", "b"]
+def pair(spark, name, mates=(1, 2), folder="in", length=10):
+    return obs(spark, [(f"file:/{folder}/{name}_R{m}.fastq.gz", length, T0) for m in mates])
+
 
+def waiting_paths(store, end):
+    return sorted(r["path"] for r in store.spark.read.parquet(store.path(f"waiting_files/stream=default/through={end}")).collect())
 
-def test_registered_names_leave_the_open_files(spark, tmp_path):
+
+def test_mates_meet_across_folds_whether_complete_or_not(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(watch, "FOLD_BATCHES", 2)
     store = Store(spark, str(tmp_path / "store"))
     store.create_registry()
-    b0 = obs(spark, [("file:/in/a_R1.fastq.gz", 10, T0), ("file:/in/a_R2.fastq.gz", 10, T0),
-                     ("file:/in/c_R1.fastq.gz", 10, T0)])
-    assert [r["sample"] for r in register_batch(store, b0, 0).collect()] == ["a"]
-    b1 = obs(spark, [("file:/in/x/a_R1.fastq.gz", 10, T0)])
-    assert register_batch(store, b1, 1).count() == 0
-    left = store.spark.read.parquet(store.path("open_files/stream=default/slot=1"))
-    assert sorted(r["path"] for r in left.collect()) == ["file:/in/c_R1.fastq.gz"]
+    register_batch(store, pair(spark, "a", [1]).union(pair(spark, "b", [1])), 0)
+    register_batch(store, pair(spark, "c", [1]), 1)
+    assert waiting_paths(store, 1) == [f"file:/in/{s}_R1.fastq.gz" for s in "abc"]
+    assert [r["sample"] for r in register_batch(store, pair(spark, "a", [2]), 2).collect()] == ["a"]
+    # A stop while a fold is written leaves it without its marker; the batches are read themselves then.
+    (tmp_path / "store" / "waiting_files" / "stream=default" / "through=1" / "_SUCCESS").unlink()
+    assert [r["sample"] for r in register_batch(store, pair(spark, "b", [2]), 3).collect()] == ["b"]
+    assert waiting_paths(store, 3) == ["file:/in/c_R1.fastq.gz"]
+    # A replay makes up for a missing fold and registers nothing again.
+    (tmp_path / "store" / "waiting_files" / "stream=default" / "through=3" / "_SUCCESS").unlink()
+    register_batch(store, pair(spark, "b", [2]), 3)
+    assert waiting_paths(store, 3) == ["file:/in/c_R1.fastq.gz"] and store.samples().count() == 2
+    assert [r["sample"] for r in register_batch(store, pair(spark, "c", [2]), 4).collect()] == ["c"]
+
+
+def test_registered_names_leave_the_waiting_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(watch, "FOLD_BATCHES", 1)
+    store = Store(spark, str(tmp_path / "store"))
+    store.create_registry()
+    assert [r["sample"] for r in register_batch(store, pair(spark, "a").union(pair(spark, "c", [1])), 0).collect()] == ["a"]
+    assert register_batch(store, pair(spark, "a", [1], "in/x"), 1).count() == 0
+    assert waiting_paths(store, 1) == ["file:/in/c_R1.fastq.gz"]
 
 
 def test_file_emptied_later_makes_a_sample_paired(spark, tmp_path):
