@@ -55,6 +55,23 @@ def test_scores_only_fall_along_a_constrained_feature():
         assert (np.diff(forest.margin(np.column_stack([grid, np.full(200, other)]))) <= 1e-9).all()
 
 
+def test_scores_equal_a_plain_walk_of_each_tree():
+    rnd = np.random.default_rng(2)
+    x = rnd.integers(0, 9, (800, 3)).astype(float)  # many ties with the thresholds
+    forest = fit_forest(x, (x[:, 0] * x[:, 1] > x[:, 2] * 4).astype(float), np.array([1, 0, -1]))
+
+    def walk(row):
+        total = forest.base
+        for node in forest.roots:
+            while forest.left[node] != node:
+                node = (forest.left if row[forest.feature[node]] <= forest.threshold[node] else forest.right)[node]
+            total += forest.value[node]
+        return total
+
+    assert len(set(forest.left)) > len(forest.roots)
+    np.testing.assert_allclose(forest.margin(x[:200]), [walk(row) for row in x[:200]])
+
+
 def test_dropping_keeps_good_rows_and_clashing_columns(spark, data_dir):
     docs, labels = tables(spark, data_dir)
     given = docs.selectExpr("doc_id", "text", "n_chars as score", "lang as features").limit(300)

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from seqdock.llm import sharding
@@ -17,6 +18,32 @@ def test_permutes_every_number(spark, n):
     assert n < 50 or sum(a == b for a, b in enumerate(got)) < n / 10
 
 
+def plain_position(p, number):
+    """The same permutation, one number at a time."""
+
+    def draw(half, key, size):
+        h = 42
+        for value, width in ((key, 4), (p.seed, 4), (half, 8)):
+            h = xxhash.xxh64_intdigest(value.to_bytes(width, "little", signed=True), h)
+        return (h - (h >> 63 << 64)) % size
+
+    while True:
+        row, col = divmod(number, p.cols)
+        for key in range(1, sharding.ROUNDS + 1):
+            row = (row + draw(col, key, p.rows)) % p.rows
+            col = (col + draw(row, -key, p.cols)) % p.cols
+        number = row * p.cols + col
+        if number < p.n:
+            return number
+
+
+@pytest.mark.parametrize("n", [3, 101, 991])
+def test_equals_a_plain_walk(spark, n):
+    p = sharding.permutation(spark, n, seed=7)
+    got = spark.range(n).select("id", p.position(F.col("id")).alias("place")).collect()
+    assert {r.id: r.place for r in got} == {i: plain_position(p, i) for i in range(n)}
+
+
 def test_shards_hold_equal_rows(spark):
     texts = ["é" * 5, "", None, "long " * 9000]
     rows = [(i if i % 7 else None, texts[i % 4], i) for i in range(500)] + [(5, "same", 0)] * 200
