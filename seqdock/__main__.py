@@ -5,12 +5,20 @@
     python -m seqdock intake --folder DIR --store DIR --sheet PATH [--species S] [--genome-size N]
                              [--outdir DIR] [--timeout SECONDS] [--parallelism N] [--pattern REGEX]
                              [--dry-run]
+    python -m seqdock discover --folder DIR --sheet PATH [--species S] [--genome-size N] [--pattern REGEX]
+    python -m seqdock register --store DIR --sheet PATH
+    python -m seqdock process --store DIR [--sample NAME ...] [--outdir DIR] [--timeout SECONDS]
+                              [--parallelism N]
+    python -m seqdock reanalyse --folder DIR --store DIR [--outdir DIR] [--timeout SECONDS]
+                                [--parallelism N]
     python -m seqdock watch --folder DIR --store DIR --checkpoint DIR [--every MINUTES]
                             [--process] [--outdir DIR] [--timeout SECONDS] [--pattern REGEX]
 
 ``job`` runs one report or check of :mod:`seqdock.jobs` over the service's tables and writes
 the result (or shows its first rows). ``intake`` discovers, registers and processes one folder
-and prints the run's counts. ``watch`` starts the folder watcher and blocks. The analysis is
+and prints the run's counts. ``discover``, ``register`` and ``process`` are its steps, each on its own:
+write the sheet of the paired samples, register a sheet's unseen samples, and analyse all pending
+samples or only those named. ``reanalyse`` analyses samples again whose files changed since. ``watch`` starts the folder watcher and blocks. The analysis is
 the default command run as a child process on the executors; ``intake --dry-run`` only prints
 the commands of the store's pending samples, discovering and running nothing.
 """
@@ -66,6 +74,27 @@ def _parser() -> argparse.ArgumentParser:
     intake.add_argument("--pattern", default=READ_FILE_PATTERN, help=PATTERN_HELP)
     intake.add_argument("--dry-run", action="store_true")
 
+    discover = sub.add_parser("discover", help="write the sheet of the samples paired in a folder")
+    discover.add_argument("--folder", required=True)
+    discover.add_argument("--sheet", required=True, help="where the sample sheet is written")
+    discover.add_argument("--species")
+    discover.add_argument("--genome-size", type=int)
+    discover.add_argument("--pattern", default=READ_FILE_PATTERN, help=PATTERN_HELP)
+
+    register = sub.add_parser("register", help="register the unseen samples of a sheet")
+    register.add_argument("--store", required=True)
+    register.add_argument("--sheet", required=True)
+
+    process = sub.add_parser("process", help="analyse pending samples")
+    process.add_argument("--sample", action="append", help="only this pending sample; may be repeated")
+    reanalyse = sub.add_parser("reanalyse", help="analyse samples again whose read files changed")
+    reanalyse.add_argument("--folder", required=True)
+    for step in (process, reanalyse):
+        step.add_argument("--store", required=True)
+        step.add_argument("--outdir")
+        step.add_argument("--timeout", type=float)
+        step.add_argument("--parallelism", type=int)
+
     watch = sub.add_parser("watch", help="register (and process) samples as files arrive")
     watch.add_argument("--folder", required=True)
     watch.add_argument("--store", required=True)
@@ -97,6 +126,36 @@ def _emit(df: DataFrame, output: str | None, fmt: str) -> None:
         df.show(50, truncate=False)
 
 
+def _discover(spark: SparkSession, args: argparse.Namespace) -> None:
+    from seqdock.operators import discover_samples
+    from seqdock.session import qualified_path
+    from seqdock.sources import list_read_files, observe_folder, write_manifest
+
+    files = list_read_files(observe_folder(spark, args.folder), qualified_path(spark, args.folder))
+    write_manifest(discover_samples(files, args.species, args.genome_size, pattern=args.pattern), args.sheet)
+
+
+def _run_step(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """One step of an intake on the store; the rows it registered or the outcomes of its analyses."""
+    from seqdock import plans
+    from seqdock.operators import CommandProcessor
+    from seqdock.session import qualified_path
+    from seqdock.sources import Store, list_read_files, observe_folder, read_manifest
+
+    store = Store(spark, args.store)
+    if args.command == "register":
+        return plans.register_new_samples(store, read_manifest(spark, args.sheet))
+    run = {"timeout": args.timeout, "parallelism": args.parallelism, "outdir": args.outdir}
+    processor = CommandProcessor(timeout=args.timeout)
+    if args.command == "reanalyse":
+        files = list_read_files(observe_folder(spark, args.folder), qualified_path(spark, args.folder))
+        return plans.reanalyse_stale_samples(store, files, processor, **run)
+    if args.sample:
+        names = spark.createDataFrame([(s,) for s in args.sample], "sample string")
+        return plans.run_selected_samples(store, names, processor, **run)
+    return plans.process_pending_samples(store, processor, **run)
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "jobs":
@@ -119,6 +178,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         _emit(found[args.name](spark, args.tables_dir), args.output, args.format)
         return 0
 
+    if args.command == "discover":
+        _discover(spark, args)
+        return 0
+    if args.command in ("register", "process", "reanalyse"):
+        _run_step(spark, args).show(50, truncate=False)
+        return 0
+
     store = Store(spark, args.store)
     if args.command == "intake":
         if args.dry_run:

@@ -29,6 +29,27 @@ def test_intake_dry_run_on_an_empty_store(spark, tmp_path, capsys):
     assert "argv" in capsys.readouterr().out
 
 
+def test_single_steps_of_an_intake(spark, tmp_path, capsys):
+    from seqdock.sources import Store
+
+    folder, store, sheet = (str(tmp_path / name) for name in ("in", "store", "sheet"))
+    os.mkdir(folder)
+    for name in ("a_R1", "a_R2", "b_R1", "b_R2", "c_R1"):
+        (tmp_path / "in" / f"{name}.fastq.gz").write_bytes(b"made up")
+    assert main(["discover", "--folder", folder, "--sheet", sheet, "--species", "E. coli"], spark) == 0
+    for _ in range(2):  # the second time finds nothing new
+        assert main(["register", "--store", store, "--sheet", sheet], spark) == 0
+    assert {(r["sample"], r["species"]) for r in Store(spark, store).samples().collect()} == {("a", "E. coli"), ("b", "E. coli")}
+    # The analysis isn't installed where the tests run, so every attempt fails and stays pending.
+    assert main(["process", "--store", store, "--sample", "b", "--sample", "c", "--parallelism", "1"], spark) == 0
+    assert [r["sample"] for r in Store(spark, store).outcomes().collect()] == ["b"]
+    assert main(["process", "--store", store, "--parallelism", "1"], spark) == 0
+    assert sorted(r["sample"] for r in Store(spark, store).outcomes().collect()) == ["a", "b", "b"]
+    assert main(["reanalyse", "--folder", folder, "--store", store], spark) == 0
+    assert Store(spark, store).outcomes().count() == 3  # nothing succeeded before
+    assert "E. coli" in capsys.readouterr().out
+
+
 def test_watch_trigger_is_accepted_by_spark(spark):
     from seqdock.__main__ import every_minutes
 
