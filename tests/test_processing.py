@@ -285,3 +285,42 @@ def test_other_file_name_patterns_reach_the_registry(spark, tmp_path):
     watched = Store(spark, str(tmp_path / "watched"))
     watched.create_registry()
     assert {r["sample"] for r in register_batch(watched, seen, 0, pattern=pattern).collect()} == {"a", "b"}
+
+
+def backlog(spark, path, n):
+    store = Store(spark, str(path))
+    store.append("samples", spark.createDataFrame(registry_rows(n), REGISTRY_SCHEMA))
+    return store
+
+
+def tasks_of(outcomes):
+    """How many tasks stored these outcomes: each writes one file."""
+    return outcomes.select(F.input_file_name()).distinct().count()
+
+
+def test_short_analyses_of_a_long_backlog_share_tasks(spark, tmp_path):
+    store = backlog(spark, tmp_path / "store", 300)
+    totals = plans.process_pending_samples(store, fails_on_multiples_of_seven, "run", timeout=60, task_samples=1).first()
+    assert (totals["attempted"], totals["failed"]) == (300, 43)
+    assert store.outcomes().select("sample").distinct().count() == store.outcomes().count() == 300
+    assert tasks_of(store.outcomes()) < 60
+
+
+def test_long_analyses_keep_their_tasks(spark, tmp_path):
+    from seqdock.plans.processing import run_tasks
+
+    store = backlog(spark, tmp_path / "store", 40)
+    run_tasks(store, store.samples(), 40, lambda argv: 0, "run", task_samples=2, seconds=3600)
+    assert tasks_of(store.outcomes()) > 10  # dealt at random, so some of the 20 tasks may get none
+
+
+def test_a_timeout_leaves_the_next_samples_a_free_thread(spark):
+    df = spark.createDataFrame(registry_rows(4), REGISTRY_SCHEMA)
+
+    def hangs(argv):
+        if "s001" in argv:
+            time.sleep(3)
+        return 0
+
+    out = {r["sample"]: r["success"] for r in process_samples(df, hangs, "r", 1, timeout=1).collect()}
+    assert out == {"s000": True, "s001": False, "s002": True, "s003": True}
