@@ -324,3 +324,10 @@ def test_a_timeout_leaves_the_next_samples_a_free_thread(spark):
 
     out = {r["sample"]: r["success"] for r in process_samples(df, hangs, "r", 1, timeout=1).collect()}
     assert out == {"s000": True, "s001": False, "s002": True, "s003": True}
+
+
+def test_chosen_samples_share_tasks(spark, tmp_path):
+    store = backlog(spark, tmp_path / "store", 900)
+    keys = store.samples().where("sample != 's005'").select("sample")
+    assert plans.run_selected_samples(store, keys, fails_on_multiples_of_seven, "sel").count() == 899
+    assert tasks_of(store.outcomes()) < 60
