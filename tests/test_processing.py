@@ -331,3 +331,10 @@ def test_chosen_samples_share_tasks(spark, tmp_path):
     keys = store.samples().where("sample != 's005'").select("sample")
     assert plans.run_selected_samples(store, keys, fails_on_multiples_of_seven, "sel").count() == 899
     assert tasks_of(store.outcomes()) < 60
+
+
+def test_short_requested_runs_share_tasks(spark, tmp_path):
+    store = backlog(spark, tmp_path / "store", 300)
+    rows = plans.serve_run_requests(store, fails_on_multiples_of_seven).collect()
+    assert len({r["sample"] for r in rows}) == len({r["run_id"] for r in rows}) == len(rows) == 300
+    assert tasks_of(store.outcomes()) < 60
