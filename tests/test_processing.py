@@ -338,3 +338,10 @@ def test_short_requested_runs_share_tasks(spark, tmp_path):
     rows = plans.serve_run_requests(store, fails_on_multiples_of_seven).collect()
     assert len({r["sample"] for r in rows}) == len({r["run_id"] for r in rows}) == len(rows) == 300
     assert tasks_of(store.outcomes()) < 60
+
+
+def test_later_waves_know_the_pace(spark, tmp_path):
+    store = backlog(spark, tmp_path / "store", 500)
+    waves = plans.process_backlog_in_waves(store, fails_on_multiples_of_seven, 200, "bk").collect()
+    assert sorted((r["wave"], r["n_attempted"]) for r in waves) == [(1, 200), (2, 200), (3, 100)]
+    assert tasks_of(store.outcomes().where("run_id = 'bk-w000002'")) <= spark.sparkContext.defaultParallelism
