@@ -345,3 +345,11 @@ def test_later_waves_know_the_pace(spark, tmp_path):
     waves = plans.process_backlog_in_waves(store, fails_on_multiples_of_seven, 200, "bk").collect()
     assert sorted((r["wave"], r["n_attempted"]) for r in waves) == [(1, 200), (2, 200), (3, 100)]
     assert tasks_of(store.outcomes().where("run_id = 'bk-w000002'")) <= spark.sparkContext.defaultParallelism
+
+
+def test_later_retries_know_the_pace(spark, tmp_path):
+    store = backlog(spark, tmp_path / "store", 200)
+    rounds = plans.retry_until_drained(store, lambda argv: 1, 2, "rt").collect()
+    assert sorted((r["round"], r["attempted"], r["n_pending_after"]) for r in rounds) == [(1, 200, 200), (2, 200, 200)]
+    last = max(r["run_id"] for r in rounds)
+    assert tasks_of(store.outcomes().where(F.col("run_id") == last)) <= spark.sparkContext.defaultParallelism
