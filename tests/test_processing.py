@@ -353,3 +353,12 @@ def test_later_retries_know_the_pace(spark, tmp_path):
     assert sorted((r["round"], r["attempted"], r["n_pending_after"]) for r in rounds) == [(1, 200, 200), (2, 200, 200)]
     last = max(r["run_id"] for r in rounds)
     assert tasks_of(store.outcomes().where(F.col("run_id") == last)) <= spark.sparkContext.defaultParallelism
+
+
+def test_an_intake_of_many_samples_shares_tasks(spark, tmp_path):
+    names = spark.range(900).selectExpr("format_string('s%03d', id) AS sample", "explode(array(1, 2)) AS mate")
+    seen = names.selectExpr("concat('/in/', sample, '_R', mate, '.fastq.gz') AS path", "9L AS length", "timestamp'2024-01-01' AS modification_time")
+    store = Store(spark, str(tmp_path / "store"))
+    counts = plans.run_intake(store, seen, str(tmp_path / "sheet"), fails_on_multiples_of_seven).first()
+    assert (counts["n_inserted"], counts["attempted"], counts["n_pending_after"]) == (900, 900, 129)
+    assert tasks_of(store.outcomes()) < 60
