@@ -100,3 +100,16 @@ def test_analyses_changed_samples_again(spark, tmp_path):
     assert [r["sample"] for r in plans.reanalyse_stale_samples(store, listed, needs_size).collect()] == ["bad"]
     later = listed.withColumn("modification_time", F.when(F.col("path") == "file:/ahead1", F.lit("2999-01-02").cast("timestamp")).otherwise(F.col("modification_time")))
     assert {r["sample"] for r in plans.reanalyse_stale_samples(store, later, needs_size).collect()} == {"bad", "ahead"}
+
+
+def test_short_repeated_analyses_share_tasks(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    names = [f"s{i:03d}" for i in range(600)]
+    store.append("samples", registry(spark, [(s, 5, f"/in/{s}", None) for s in names]))
+    ran = spark.range(600).selectExpr("'old' AS run_id", "format_string('s%03d', id) AS sample", "true AS success", "0 AS exit_code",
+                                      "CAST(NULL AS STRING) AS error", "timestamp'2024-01-01' AS started_at", "timestamp'2024-01-01' AS finished_at")
+    store.append("outcomes", ran)
+    listed = files(spark, [(f"file:/in/{s}", 1, "2024-02-01") for s in names])
+    again = plans.reanalyse_stale_samples(store, listed, lambda argv: 0, "new", task_samples=1)
+    assert again.count() == again.where("success").count() == 600
+    assert store.outcomes().where("run_id = 'new'").select(F.input_file_name()).distinct().count() < 60
