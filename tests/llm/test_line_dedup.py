@@ -4,6 +4,8 @@ import random
 
 import pyarrow as pa
 
+from pyspark.sql import functions as F
+
 from seqdock.llm import line_dedup as d
 from seqdock.llm import ngram_join
 
@@ -93,6 +95,23 @@ def test_order_is_that_of_the_places(spark, monkeypatch):
         assert sorted(r.doc_id for r in got) == list(range(1, 20)) and all(r.first_doc_id < r.doc_id for r in got)
 
 
+def test_few_rows_without_a_match_are_shuffled(spark, monkeypatch):
+    table = spark.range(20_000).select("id", F.xxhash64("id").alias("key"))
+    found = table.where("id % 10 = 0").select("key", F.col("id").alias("match"))
+    near = d._sift(table, found, "key", 2_000)
+    assert near.where("id % 10 = 0").count() == 2_000 and near.count() < 5_000
+    monkeypatch.setattr(d, "SMALL_ROWS", 0)
+    joined = d._join_found(table, found, "key")
+    assert joined.columns == ["key", "id", "match"] and joined.where("id = match").count() == joined.count() == 2_000
+
+
+def test_large_tables_give_the_same_links(spark, monkeypatch):
+    docs = spark.createDataFrame(invented(), "doc_id long, text string")
+    small = set(d.line_report(docs).collect())
+    monkeypatch.setattr(d, "SMALL_ROWS", 0)
+    assert set(d.line_report(docs).collect()) == small and len(small) > 50
+
+
 def test_texts_lose_their_repeated_lines(spark):
     long = "this line is long enough to count as a repeat"
     rows = [
