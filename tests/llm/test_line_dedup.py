@@ -126,6 +126,16 @@ def test_texts_lose_their_repeated_lines(spark):
     )
 
 
+def test_large_corpora_lose_the_same_lines(spark, monkeypatch):
+    docs = spark.createDataFrame(invented(), "doc_id long, text string")
+    small = set(d.drop_repeated_lines(docs).collect())
+    sifted, sift = [], d._sift
+    monkeypatch.setattr(d, "_sift", lambda table, found, key, n: sifted.append(key) or sift(table, found, key, n))
+    monkeypatch.setattr(d, "SMALL_ROWS", 0)
+    assert set(d.drop_repeated_lines(docs).collect()) == small and small != set(docs.collect())
+    assert sifted == ["root", "key", "key"]  # tokens, texts and places of lines
+
+
 def test_a_row_repeated_many_times_is_one_document(spark):
     words = [f"w{i}" for i in range(60)]
     rows = [(1, " ".join(words))] * 500 + [(2, " ".join([*words[:-1], "other"]))]
