@@ -362,3 +362,10 @@ def test_an_intake_of_many_samples_shares_tasks(spark, tmp_path):
     counts = plans.run_intake(store, seen, str(tmp_path / "sheet"), fails_on_multiples_of_seven).first()
     assert (counts["n_inserted"], counts["attempted"], counts["n_pending_after"]) == (900, 900, 129)
     assert tasks_of(store.outcomes()) < 60
+
+
+def test_waves_run_from_their_plan(spark, tmp_path):
+    store = backlog(spark, tmp_path / "store", 7)
+    waves = plans.process_backlog_in_waves(store, fails_on_multiples_of_seven, 3, "bk").collect()
+    assert sorted((r["wave"], r["n_attempted"]) for r in waves) == [(1, 3), (2, 3), (3, 1)]
+    assert not (tmp_path / "store" / "stage" / "runs").exists()  # their input isn't stored twice
