@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -16,11 +17,12 @@ from seqdock.functions import READ_FILE_PATTERN
 from seqdock.operators.checks import unlisted_files
 from seqdock.operators.pairing import discover_samples
 from seqdock.operators.processing import DEFAULT_PROGRAM
-from seqdock.operators.registry import pending_samples
-from seqdock.plans.processing import TASK_SAMPLES, new_run_id, process_pending_samples
+from seqdock.operators.registry import mark_processed, pending_samples
+from seqdock.plans.processing import TASK_SAMPLES, new_run_id, process_pending_samples, run_outcomes
 from seqdock.plans.registration import register_new_samples
+from seqdock.schemas import REGISTRY_SCHEMA
 from seqdock.session import qualified_path
-from seqdock.sources.listing import list_read_files
+from seqdock.sources.listing import latest_observations, list_read_files
 from seqdock.sources.manifest import read_manifest, write_manifest
 from seqdock.sources.store import Store
 
@@ -60,22 +62,27 @@ def run_intake(
     run_id = run_id or new_run_id()
     store.create_registry()
     root = qualified_path(spark, root) if root else None
-    store.replace("quarantine/files", unlisted_files(observations, pattern, root))
+    # The quarantine and the listing both start from each file's latest observation, so it's kept until both
+    # are stored. Spark finds it again inside unlisted_files; kept by path, it needs no shuffle to be listed.
+    latest = latest_observations(observations).persist(StorageLevel.DISK_ONLY)
+    try:
+        store.replace("quarantine/files", unlisted_files(observations, pattern, root))
+        states = latest.select("path", "latest.length", "latest.modification_time")
+        discovered = discover_samples(list_read_files(states, root), species, genome_size, pattern=pattern)
+        write_manifest(discovered, manifest_path)
+    finally:
+        latest.unpersist()
+    sheet, n_paired = store.snapshot_counted("discovered", read_manifest(spark, manifest_path))
 
-    discovered = discover_samples(
-        list_read_files(observations, root), species, genome_size, pattern=pattern
-    )
-    write_manifest(discovered, manifest_path)
-    sheet = read_manifest(spark, manifest_path)
-    n_paired = sheet.count()
-
-    inserted = register_new_samples(store, sheet)
+    inserted = register_new_samples(store, sheet, snapshot_lines=False)
     n_inserted = inserted.count()
 
+    # Registration has just stored the pending samples; only this run's successes change them.
+    pending = store.read_stage("pending", REGISTRY_SCHEMA)
     totals = process_pending_samples(
-        store, processor, run_id, timeout, parallelism, outdir, program, task_samples
+        store, processor, run_id, timeout, parallelism, outdir, program, task_samples, pending
     ).first()
-    n_pending_after = pending_samples(store.registry()).count()
+    n_pending_after = pending_samples(mark_processed(pending, run_outcomes(store, run_id))).count()
     row = Row(
         n_paired=n_paired,
         n_inserted=n_inserted,

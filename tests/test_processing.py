@@ -1,5 +1,6 @@
 """Processing: argument lists, child processes, once-per-sample calls, waves and retries."""
 
+import datetime as dt
 import os
 import time
 import zlib
@@ -8,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqdock import plans
-from seqdock.operators import CommandProcessor, build_invocations, process_samples
+from seqdock.operators import CommandProcessor, build_invocations, pending_samples, process_samples
 from seqdock.operators.reports import run_summary
-from seqdock.schemas import REGISTRY_SCHEMA, REQUEST_SCHEMA
+from seqdock.schemas import OUTCOME_SCHEMA, REGISTRY_SCHEMA, REQUEST_SCHEMA
 from seqdock.sources import Store
 from seqdock.streaming.watch import register_batch
 
@@ -364,6 +365,37 @@ def test_an_intake_of_many_samples_shares_tasks(spark, tmp_path):
     assert tasks_of(store.outcomes()) < 60
 
 
+def test_an_intake_reads_its_observations_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(row):
+        reads.add(1)
+        return row
+
+    day = dt.datetime(2024, 1, 1)
+    rows = [(f"/in/{name}.fastq.gz", n, day) for name, n in (("a_R1", 5), ("a_R1", 5), ("a_R2", 5), ("b_R1", 0), ("b_R1", 0), ("notes", 1))]
+    seen = spark.createDataFrame(
+        spark.sparkContext.parallelize(rows, 2).map(read), "path string, length long, modification_time timestamp"
+    )
+    store = Store(spark, str(tmp_path / "store"))
+    assert plans.run_intake(store, seen, str(tmp_path / "sheet"), lambda argv: 0).first()["n_paired"] == 1
+    assert reads.value == len(rows)
+    left_out = spark.read.parquet(store.path("quarantine/files"))
+    assert {tuple(r) for r in left_out.collect()} == {("/in/b_R1.fastq.gz", "empty", 2), ("/in/notes.fastq.gz", "not_read_file", 1)}
+
+
+def test_an_intake_counts_what_waits_as_the_view_does(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    flags = [("open", False), ("twice", False), ("twice", False), ("fails", False), ("fails", False), ("unknown", None), ("done", True), ("unmarked", False)]
+    registered = [(name, "paired-end", None, None, "/r1", "/r2", flag, None) for name, flag in flags]
+    store.append("samples", spark.createDataFrame(registered, REGISTRY_SCHEMA))
+    at = dt.datetime(2024, 1, 1)
+    store.append("outcomes", spark.createDataFrame([("old", "unmarked", True, 0, None, at, at), ("old", "fails", False, 1, "x", at, at)], OUTCOME_SCHEMA))
+    none = spark.createDataFrame([], "path string, length long, modification_time timestamp")
+    counts = plans.run_intake(store, none, str(tmp_path / "sheet"), lambda argv: int("fails" in argv)).first()
+    assert counts["n_pending_after"] == pending_samples(store.registry()).count() == 2
+
+
 def test_waves_run_from_their_plan(spark, tmp_path):
     store = backlog(spark, tmp_path / "store", 7)
     waves = plans.process_backlog_in_waves(store, fails_on_multiples_of_seven, 3, "bk").collect()
