sheet_delivery_lag: sort and join files without their paths

Symptom: To find when half of a run folder's files had landed, every file's full path was shuffled and sorted once more after the listing, and folder names were shuffled again to pick the middle file.
Evidence: Over 0.07 GB of tables sheet_delivery_lag wrote 124 MB of shuffle and read 172 MB; the sort by folder, time and path alone wrote 38 MB.
Fix: Break ties between files of the same time by a hash of the path, join the middle file by its number alone, and group sheet lines by sheet, which already names the folder.
Effect: at 1 GB of input CPU 421 -> 414 s, shuffle 1.65 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 1618 -> 1232 s, shuffle 10.90 -> 8.44 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 456 -> 390 s, shuffle 1.65 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -102,14 +102,17 @@ def sheet_delivery_lag(listed: DataFrame, lines: DataFrame, ingests: DataFrame)
     last. That time is read off the files' order, which is worked out without gathering a folder.
     Folders without a sheet and sheets without a folder have rows with NULLs.
     """
-    files = listed.select(run_folder("path").alias("run_folder"), "modification_time", "path").where("run_folder is not null")
-    numbered = global_row_number(files, [F.col("run_folder"), F.col("modification_time"), F.col("path")], "number")
+    # The hash only deals out files of the same time, whose order doesn't matter; a path would take far more room.
+    files = listed.select(
+        run_folder("path").alias("run_folder"), "modification_time", F.hash("path").alias("spread")
+    ).where("run_folder is not null")
+    numbered = global_row_number(files, [F.col("run_folder"), F.col("modification_time"), F.col("spread")], "number")
     middle = numbered.groupBy("run_folder").agg((F.min("number") + F.ceil(F.count(F.lit(1)) / 2) - 1).alias("number"))
-    landed = numbered.join(middle, ["run_folder", "number"]).select("run_folder", F.col("modification_time").alias("landed"))
+    landed = numbered.select("number", F.col("modification_time").alias("landed")).join(middle, "number").drop("number")
     sheet_folder = F.regexp_extract("sheet", "(?:^|/)sheets/([^/]+)/", 1)
-    sheets = _arrivals(lines.select("row_id", "sheet"), ingests).where(sheet_folder != "").groupBy(
-        sheet_folder.alias("run_folder"), "sheet"
-    ).agg(F.max("arrived").alias("arrived"), F.count_if(F.col("arrived").isNull()).alias("n_missing"))
+    sheets = _arrivals(lines.select("row_id", "sheet"), ingests).where(sheet_folder != "").groupBy("sheet").agg(
+        F.max("arrived").alias("arrived"), F.count_if(F.col("arrived").isNull()).alias("n_missing")
+    ).withColumn("run_folder", sheet_folder)
     return landed.join(sheets, "run_folder", "full").select(
         "run_folder", "sheet", "landed", "arrived", F.coalesce("n_missing", F.lit(0)).cast("long").alias("n_missing"),
         hours_between("landed", "arrived").alias("hours"),
