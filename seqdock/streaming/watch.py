@@ -8,14 +8,16 @@ Mates can land in different micro-batches, so a batch is never paired alone. Eac
 2. pairs the names that it brought files for, with all their files so far, by the discovery
    rules; no other name can have changed;
 3. registers the paired names the registry does not hold (the anti join makes this
-   idempotent), and optionally processes them at once.
+   idempotent), and optionally processes them at once;
+4. stores its files whose samples still aren't registered as ``open_files/stream=<key>/batch_id=<id>``.
 
 A sample is registered at the first batch end at which it is paired; later files never undo or
-change it. Every ``FOLD_BATCHES`` batches, the latest observation of each file whose sample isn't
-registered yet is written to ``waiting_files/stream=<key>/through=<id>``, in buckets by sample name.
-Later batches read the buckets of their own names there, and the few batches since. So no batch
-rewrites what others brought, and what is read doesn't grow with the stream's history. A fold counts
-once it is complete, and only for later batches, so a stop or a replay finds its input intact.
+change it. So of earlier batches only the open files are read. Every ``FOLD_BATCHES`` batches, the
+latest observation of each file whose sample isn't registered yet is written to
+``waiting_files/stream=<key>/through=<id>``, in buckets by sample name. Later batches read the buckets
+of their own names there, and the open files of the few batches since. So no batch rewrites what
+others brought, and what is read doesn't grow with the stream's history. A fold counts once it is
+complete, and only for later batches, so a stop or a replay finds its input intact.
 
 The checkpoint lets a restarted query resume without losing or repeating a batch. There is no
 watermark or state store: the tables are the state, on shared storage that survives executor
@@ -26,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,6 +100,10 @@ def _seen(store: Store, stream: str, batch_id: int) -> str:
     return store.path(f"seen_files/stream={stream}/batch_id={batch_id}")
 
 
+def _open(store: Store, stream: str, batch_id: int) -> str:
+    return store.path(f"open_files/stream={stream}/batch_id={batch_id}")
+
+
 def _with_bucket(files: DataFrame) -> DataFrame:
     return files.withColumn("bucket", F.pmod(F.xxhash64("sample"), F.lit(BUCKETS)).cast("int"))
 
@@ -113,19 +120,34 @@ def _last_fold(store: Store, stream: str, batch_id: int) -> int:
     return -1
 
 
-def _files_so_far(store: Store, stream: str, batch_id: int, buckets: list[int] | None = None) -> DataFrame:
-    """Observations of the files of samples that may be unregistered, up to this batch. With ``buckets``,
-    those of other buckets may be missing."""
+def _files_so_far(store: Store, stream: str, batch_id: int, names: DataFrame | None = None) -> DataFrame:
+    """Observations of the files of samples that may be unregistered, up to this batch. With ``names``,
+    those of other samples may be missing."""
     spark = store.spark
     end = _last_fold(store, stream, batch_id)
-    since = [_seen(store, stream, n) for n in range(end + 1, batch_id + 1)]
-    files = spark.read.schema(SEEN_SCHEMA).parquet(*(p for p in since if path_exists(spark, p)))
+    since = []
+    for n in range(end + 1, batch_id + 1):  # a batch without complete open files is read whole
+        left, seen = _open(store, stream, n), _seen(store, stream, n)
+        since += [left] if path_exists(spark, f"{left}/_SUCCESS") else [seen] if path_exists(spark, seen) else []
+    files = spark.read.schema(SEEN_SCHEMA).parquet(*since)
     if end >= 0:
         waiting = spark.read.schema(WAITING_SCHEMA).parquet(_waiting(store, stream, end))
-        files = files.union((waiting if buckets is None else waiting.where(F.col("bucket").isin(buckets))).drop("bucket"))
+        if names is not None:
+            buckets = [r["bucket"] for r in _with_bucket(names).select("bucket").distinct().collect()]
+            waiting = waiting.where(F.col("bucket").isin(buckets))
+        files = files.union(waiting.drop("bucket"))
     return files.where("sample is not null")
 
 
+def _keep_open_files(store: Store, stream: str, batch_id: int, registered: DataFrame) -> None:
+    """Store the batch's files whose samples aren't among the ``registered`` ones, unless that was done before."""
+    target = _open(store, stream, batch_id)
+    if not path_exists(store.spark, f"{target}/_SUCCESS"):
+        files = store.spark.read.schema(SEEN_SCHEMA).parquet(_seen(store, stream, batch_id)).where("sample is not null")
+        left = files.join(registered.select("sample"), "sample", "left_anti").select(*SEEN_SCHEMA.fieldNames())
+        left.write.mode("overwrite").parquet(target)
+
+
 def _fold_waiting_files(store: Store, stream: str, batch_id: int) -> None:
     """After every ``FOLD_BATCHES`` batches, keep the latest observation of each file whose sample isn't
     registered, unless that was done before."""
@@ -171,18 +193,25 @@ def register_batch(
         missing = decided.join(store.samples().select("sample"), "sample", "left_anti")
         if missing.limit(1).count() > 0:
             store.append("samples", missing.select(*REGISTRY_COLUMNS))
+        _keep_open_files(store, stream, batch_id, store.samples())
         _fold_waiting_files(store, stream, batch_id)
         return decided
     names = spark.read.schema(SEEN_SCHEMA).parquet(current).where("sample is not null").select("sample").distinct()
-    buckets = [r["bucket"] for r in _with_bucket(names).select("bucket").distinct().collect()]
-    files = _files_so_far(store, stream, batch_id, buckets).join(names, "sample", "left_semi").drop("sample")
-    paired = discover_samples(list_read_files(files, root), species, genome_size, pattern=pattern)
-    # Pairing output has one non-NULL name per row, so no key check is needed.
-    written = Observation(f"decided_{stream}_{batch_id}")
-    validated_new_rows(paired, store.samples()).observe(
-        written, F.count(F.lit(1)).alias("n")
-    ).write.mode("overwrite").parquet(decided_path)
-    decided = spark.read.schema(REGISTRY_SCHEMA).parquet(decided_path)
+    # The registry is read once: all that matters of it is which of the batch's names it holds.
+    known = store.samples().select("sample").join(names, "sample", "left_semi").persist(StorageLevel.DISK_ONLY)
+    try:
+        files = _files_so_far(store, stream, batch_id, names).join(names, "sample", "left_semi").drop("sample")
+        paired = discover_samples(list_read_files(files, root), species, genome_size, pattern=pattern)
+        # Pairing output has one non-NULL name per row, so no key check is needed.
+        written = Observation(f"decided_{stream}_{batch_id}")
+        validated_new_rows(paired, known).observe(
+            written, F.count(F.lit(1)).alias("n")
+        ).write.mode("overwrite").parquet(decided_path)
+        decided = spark.read.schema(REGISTRY_SCHEMA).parquet(decided_path)
+        # Before the append, after which Spark would read the known names anew.
+        _keep_open_files(store, stream, batch_id, known.union(decided.select("sample")))
+    finally:
+        known.unpersist()
     if written.get["n"] > 0:
         store.append("samples", decided.select(*REGISTRY_COLUMNS))
     _fold_waiting_files(store, stream, batch_id)

@@ -1,7 +1,9 @@
 """The folder watcher and the outcome-stream marker: split mates, replays, restarts."""
 
 import datetime as dt
+import functools
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqdock.operators import mark_processed
@@ -103,6 +105,32 @@ def test_mates_meet_across_folds_whether_complete_or_not(spark, tmp_path, monkey
     assert [r["sample"] for r in register_batch(store, pair(spark, "c", [2]), 4).collect()] == ["c"]
 
 
+def test_later_batches_read_only_files_of_unregistered_names(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    known = [(s, None, None, None, None, None, flag, None) for s, flag in (("old", True), ("old", True), ("asked", None))]
+    store.append("samples", spark.createDataFrame(known, REGISTRY_SCHEMA))
+    came = [pair(spark, "a"), pair(spark, "old"), pair(spark, "asked", [1]), pair(spark, "b", [1]), pair(spark, "b", [1]), pair(spark, "c", [1])]
+    came.append(obs(spark, [("file:/in/notes.txt", 1, T0)]))
+    assert [r["sample"] for r in register_batch(store, functools.reduce(DataFrame.union, came), 0).collect()] == ["a"]
+    assert {r["path"] for r in watch._files_so_far(store, "default", 0).collect()} == {"file:/in/b_R1.fastq.gz", "file:/in/c_R1.fastq.gz"}
+    # A sample that was registered by other means meanwhile isn't registered again.
+    store.append("samples", spark.createDataFrame([("c", None, None, None, None, None, False, None)], REGISTRY_SCHEMA))
+    later = pair(spark, "b", [2]).union(pair(spark, "c", [2])).union(pair(spark, "asked", [2]))
+    assert [r["sample"] for r in register_batch(store, later, 1).collect()] == ["b"]
+
+
+def test_batches_without_open_files_are_read_whole(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    store.create_registry()
+    first = pair(spark, "a").union(pair(spark, "b", [1]))
+    register_batch(store, first, 0)
+    marker = tmp_path / "store" / "open_files" / "stream=default" / "batch_id=0" / "_SUCCESS"
+    marker.unlink()  # as after a stop while they were written
+    assert [r["sample"] for r in register_batch(store, pair(spark, "b", [2]), 1).collect()] == ["b"]
+    register_batch(store, first, 0)  # a replay makes up for them
+    assert marker.exists() and store.samples().count() == 2
+
+
 def test_registered_names_leave_the_waiting_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(watch, "FOLD_BATCHES", 1)
     store = Store(spark, str(tmp_path / "store"))
